@@ -1,0 +1,22 @@
+"""Joins against small reference tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count a reference side may have to be broadcast. A country-level
+# table (one row per country and region) stays far below it at any data size.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_bounded(small: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint ``small`` for broadcast if it has at most ``row_limit`` rows.
+
+    The row count is checked with one cheap job (a count of a reference table
+    or an aggregate of one). Beyond the limit the frame is returned unhinted and
+    Spark falls back to a shuffled join, so a reference table that unexpectedly
+    grows never gets shipped whole to every executor.
+    """
+    n = small.limit(row_limit + 1).count()
+    return F.broadcast(small) if n <= row_limit else small
