@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epistats.plans import checks, models, reports
+from epistats.plans import checks, county, models, quality, reports, trends
 from epistats.sources import tables
 
 
@@ -122,3 +122,203 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot rows whose population is NULL."""
     return checks.check_not_null(tables.country_snapshot(spark, folder), "Population")
+
+
+def null_profile_all_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and NULL count per column of each of the five extracts."""
+    parts = [checks.null_profile(tables.read_table(spark, folder, t), t) for t in tables.DATASET_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# --- daily trends -------------------------------------------------------------
+
+
+def _daily(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.daily_country(spark, folder)
+
+
+def rolling_7day_new_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day trailing sum and mean of new cases per country and day."""
+    return trends.rolling_7day_new_cases(_daily(spark, folder))
+
+
+def week_over_week_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly new cases per country and their change from the week before."""
+    return trends.week_over_week_change(_daily(spark, folder))
+
+
+def peak_day_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """The day each country reported its most new cases."""
+    return trends.peak_day_per_country(_daily(spark, folder))
+
+
+def first_case_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """First case date and first date with 100 cases per country."""
+    return trends.first_case_dates(_daily(spark, folder))
+
+
+def epidemic_curve_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Country curves aligned on the day their total first reached 100."""
+    return trends.epidemic_curve_alignment(_daily(spark, folder))
+
+
+def doubling_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Days each country's total took to double, per report date."""
+    return trends.doubling_time(_daily(spark, folder))
+
+
+def new_case_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Days whose new cases jump far above the country's recent level."""
+    return trends.new_case_anomalies(_daily(spark, folder))
+
+
+def case_fatality_by_region_month(spark: SparkSession, folder: str) -> DataFrame:
+    """New deaths over new cases per region and month."""
+    return trends.case_fatality_by_region_month(_daily(spark, folder))
+
+
+def weekly_region_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """New cases, deaths and recoveries per region and week."""
+    return trends.weekly_region_totals(_daily(spark, folder))
+
+
+def area_latest_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest report of every reporting area."""
+    return trends.area_latest_report(_daily(spark, folder))
+
+
+def death_ratio_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Death ratio per country from its areas' latest running totals."""
+    return trends.death_ratio_by_country(_daily(spark, folder))
+
+
+def approx_new_cases_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated quantiles of daily new cases per region."""
+    return reports.approx_new_cases_quantiles(_daily(spark, folder))
+
+
+def approx_heavy_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries sending at least one percent of the daily rows."""
+    return reports.approx_heavy_countries(_daily(spark, folder))
+
+
+# --- data quality -------------------------------------------------------------
+
+
+def daily_exact_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rows that arrived more than once."""
+    return quality.daily_exact_repeats(_daily(spark, folder))
+
+
+def cumulative_drops(spark: SparkSession, folder: str) -> DataFrame:
+    """Sub-national reports whose running total fell."""
+    return quality.cumulative_drops(_daily(spark, folder))
+
+
+def new_vs_total_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Sub-national reports whose new cases differ from the change in the total."""
+    return quality.new_vs_total_mismatch(_daily(spark, folder))
+
+
+def active_identity_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rows where Active differs from Confirmed - Deaths - Recovered."""
+    return quality.active_identity_violations(_daily(spark, folder))
+
+
+def missing_report_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Days a sub-national area skipped between its first and last report."""
+    return quality.missing_report_days(_daily(spark, folder))
+
+
+def fill_missing_report_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Sub-national series completed to one row per day."""
+    return quality.fill_missing_report_days(_daily(spark, folder))
+
+
+def unmatched_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily country names without an exact snapshot match."""
+    return quality.unmatched_countries(_daily(spark, folder), tables.country_snapshot(spark, folder))
+
+
+def country_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Country names spelled several ways across the three country extracts."""
+    return quality.country_name_variants(
+        _daily(spark, folder), tables.country_snapshot(spark, folder), tables.country_latest(spark, folder)
+    )
+
+
+def region_label_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Countries whose daily rows carry several region labels."""
+    return quality.region_label_conflicts(_daily(spark, folder))
+
+
+def world_vs_country_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Global extract vs. world totals built from the daily feed."""
+    return quality.world_vs_country_reconcile(tables.world_daily(spark, folder), _daily(spark, folder))
+
+
+def latest_vs_snapshot_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest-summary extract vs. snapshot, confirmed totals per country."""
+    return quality.latest_vs_snapshot_reconcile(
+        tables.country_latest(spark, folder), tables.country_snapshot(spark, folder)
+    )
+
+
+# --- county feed ----------------------------------------------------------------
+
+
+def _county(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.county_daily(spark, folder)
+
+
+def county_new_from_cumulative(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily new cases and deaths per county from running totals."""
+    return county.county_new_from_cumulative(_county(spark, folder))
+
+
+def state_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Running totals per state and day."""
+    return county.state_daily_rollup(_county(spark, folder))
+
+
+def county_weekly_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Counties ranked within their state by weekly new cases."""
+    return county.county_weekly_ranking(_county(spark, folder))
+
+
+def state_weekly_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """States ranked by weekly new cases."""
+    return county.state_weekly_ranking(_county(spark, folder))
+
+
+def county_hotspots_14day(spark: SparkSession, folder: str) -> DataFrame:
+    """Five counties per state with the most new cases over the last 14 days."""
+    return county.county_hotspots_14day(_county(spark, folder))
+
+
+def unassigned_share_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each state's latest total not assigned to a county."""
+    return county.unassigned_share_by_state(_county(spark, folder))
+
+
+def county_geo_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest county totals on a one-degree grid."""
+    return county.county_geo_grid(_county(spark, folder))
+
+
+def county_first_case(spark: SparkSession, folder: str) -> DataFrame:
+    """First case date per county."""
+    return county.county_first_case(_county(spark, folder))
+
+
+def approx_distinct_counties_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct counties per state."""
+    return county.approx_distinct_counties_by_state(_county(spark, folder))
+
+
+def county_vs_country_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """County-level vs. country-level confirmed totals of the federal country, per day."""
+    return county.county_vs_country_reconcile(_county(spark, folder), _daily(spark, folder))

@@ -42,3 +42,26 @@ def test_failures(df: DataFrame, column: str, test: str) -> DataFrame:
     if test == "not_null":
         return check_not_null(df, column).agg(F.count(F.lit(1)).alias("failures"))
     raise ValueError(f"unknown column test {test!r}")
+
+
+def null_profile(df: DataFrame, table: str) -> DataFrame:
+    """Rows and NULL count of every column of ``df``, one output row per column.
+
+    One aggregate pass computes all counts; the single result row is then
+    unpivoted. NaN and infinities are values, not NULLs; empty strings too.
+    Column names are reported exactly as stored.
+    """
+    names = df.columns
+    aggs = [F.count(F.lit(1)).alias("_rows")] + [
+        F.count_if(F.col(f"`{c}`").isNull()).alias(f"_n{i}") for i, c in enumerate(names)
+    ]
+    one = df.agg(*aggs)
+    per_column = F.explode(
+        F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"_n{i}").alias("nulls")) for i, c in enumerate(names)])
+    )
+    return one.select(F.col("_rows"), per_column.alias("_c")).select(
+        F.lit(table).alias("table"),
+        F.col("_c.column").alias("column"),
+        F.col("_rows").alias("rows"),
+        F.col("_c.nulls").alias("nulls"),
+    )

@@ -158,6 +158,8 @@ def ratio_population_regression(profile: DataFrame) -> DataFrame:
 
 
 __all__ = [
+    "approx_heavy_countries",
+    "approx_new_cases_quantiles",
     "confirmed_share",
     "continent_totals",
     "death_ratio",
@@ -169,3 +171,41 @@ __all__ = [
     "top_ratio",
     "weekly_top_k",
 ]
+
+
+QUANTILE_ACCURACY = 10_000
+
+
+def approx_new_cases_quantiles(daily: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Estimated median, 90th and 99th percentile of daily new cases per region.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per region on each
+    task, so the per-region state is bounded by ``accuracy`` and the rank error
+    is at most n / ``accuracy``.
+    """
+    q = F.percentile_approx("New_cases", [0.5, 0.9, 0.99], accuracy)
+    return daily.groupBy("WHO_Region").agg(q.alias("_q")).select(
+        "WHO_Region",
+        F.col("_q")[0].cast("long").alias("q50"),
+        F.col("_q")[1].cast("long").alias("q90"),
+        F.col("_q")[2].cast("long").alias("q99"),
+    )
+
+
+def approx_heavy_countries(daily: DataFrame, share: float = 0.01) -> DataFrame:
+    """Countries sending at least ``share`` of all daily report rows, with their row counts.
+
+    The per-country counts come from one partial/final aggregate, which is
+    exact and already as cheap as a sketch: the map side emits one row per
+    country and task. The threshold is compared against the total of those
+    counts, taken over the per-country result (one row per country).
+    """
+    counts = daily.groupBy(F.col("Country_region").alias("Country")).agg(
+        F.count(F.lit(1)).alias("rows_estimate")
+    )
+    total = F.sum("rows_estimate").over(Window.partitionBy())
+    return (
+        counts.withColumn("_n", total)
+        .where(F.col("rows_estimate").cast("double") >= F.lit(share) * F.col("_n").cast("double"))
+        .select("Country", "rows_estimate")
+    )
