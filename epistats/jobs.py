@@ -11,8 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epistats.plans import checks, county, models, quality, reports, trends
-from epistats.sources import tables
+
+from epistats.functions import month_start
+from epistats.plans import checks, county, models, quality, reports, runs, trends
+from epistats.session import work_folder
+from epistats.sources import lake, tables
 
 
 def _view(df: DataFrame, name: str) -> DataFrame:
@@ -322,3 +325,28 @@ def approx_distinct_counties_by_state(spark: SparkSession, folder: str) -> DataF
 def county_vs_country_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """County-level vs. country-level confirmed totals of the federal country, per day."""
     return county.county_vs_country_reconcile(_county(spark, folder), _daily(spark, folder))
+
+
+# --- stored results and whole runs ------------------------------------------------
+
+
+def country_day_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """One clean row per country and day, stored as a lake table partitioned by month.
+
+    The table is written below the session's shared folder (a new folder per
+    run) and returned read back; filters on Date prune whole months.
+    """
+    totals = trends.country_day_totals(_daily(spark, folder))
+    location = f"{work_folder(spark, 'country-day-totals')}/country_day_totals"
+    stored = lake.write_table(
+        totals.withColumn("Month", month_start("Date")), location, partition_by=["Month"]
+    )
+    return stored.select(*totals.columns)
+
+
+def run_models_and_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the models in dependency order, store the starter table, run the column tests."""
+    location = f"{work_folder(spark, 'models')}/starter_first"
+    return runs.run_models_and_tests(
+        spark, _daily(spark, folder), tables.country_snapshot(spark, folder), location
+    )

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epistats.functions import week_start
+from epistats.functions import day_number, week_start
 from epistats.operators.joins import broadcast_if_bounded
 from epistats.operators.ranking import number_within, order_key, top_k_within
 from epistats.operators.rows import distinct_rows, one_row_per_key
@@ -193,3 +193,24 @@ def county_vs_country_reconcile(county: DataFrame, daily: DataFrame) -> DataFram
         "country_confirmed",
         (F.col("county_confirmed") - F.col("country_confirmed")).alias("difference"),
     )
+
+
+def county_surge_alerts(county: DataFrame, min_cases: int = 50, factor: int = 2) -> DataFrame:
+    """County-days whose last-7-day new cases reach ``min_cases`` and ``factor`` x the week before.
+
+    Batch form of the streaming alert job. Sums of daily new cases telescope
+    to differences of running totals, so each needs only the total as of 7
+    and 14 days earlier: the last value of a range frame ending that many
+    days before, over the county's series (one row per day).
+    """
+    days = county_days(county).select("UID", "Date", "Confirmed")
+    order = day_number("Date")
+    upto7 = Window.partitionBy("UID").orderBy(order).rangeBetween(Window.unboundedPreceding, -7)
+    upto14 = Window.partitionBy("UID").orderBy(order).rangeBetween(Window.unboundedPreceding, -14)
+    zero = F.lit(0).cast("long")
+    c7 = F.coalesce(F.last("Confirmed").over(upto7), zero)
+    c14 = F.coalesce(F.last("Confirmed").over(upto14), zero)
+    scored = days.select("UID", "Date", (F.col("Confirmed") - c7).alias("new_7d"), (c7 - c14).alias("prev_7d"))
+    return scored.where(
+        (F.col("new_7d") >= min_cases) & (F.col("new_7d") >= F.lit(factor) * F.col("prev_7d"))
+    )
