@@ -124,6 +124,39 @@ def expand_members(members: DataFrame, landing: str) -> DataFrame:
     )
 
 
+def _land_members(spark: SparkSession, members: list[tuple[str, str]], out: str) -> DataFrame:
+    """Convert each CSV member (name, landed URI) to ``<out>/<table>``; write the manifest last."""
+    manifest = []
+    for member, uri in sorted(members):
+        table = csv_table_name(member)
+        if table is None:
+            manifest.append((member, None, "skipped", None, None))
+            continue
+        target = f"{out}/{table}"
+        read_csv(spark, uri).write.mode("overwrite").parquet(target)
+        landed = spark.read.parquet(target)
+        manifest.append((member, table, "loaded", landed.count(), len(landed.columns)))
+    manifest_path = f"{out}/_manifest"
+    spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
+        manifest_path
+    )
+    return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
+
+
+def land_folder(spark: SparkSession, folder: str, lake: str, dataset: str) -> DataFrame:
+    """Land every CSV file of ``folder`` as its own Parquet table, once.
+
+    Each CSV file becomes ``<lake>/<dataset>/<stem>`` with its own schema
+    (the files are never read as one table: their columns differ). Other
+    files are reported as skipped. The inputs are only read.
+    """
+    out = f"{lake.rstrip('/')}/{dataset}"
+    if path_exists(f"{out}/_manifest/_SUCCESS"):
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{out}/_manifest")
+    listed = list_files(spark, folder).select("path", "name").collect()
+    return _land_members(spark, [(r["name"], r["path"]) for r in listed], out)
+
+
 def land_archive(
     spark: SparkSession,
     archive: str,
@@ -156,20 +189,7 @@ def land_archive(
     wanted = members.where(F.col("member").endswith(".csv"))
     expand_members(wanted, landing).agg(F.sum("bytes")).collect()
 
-    manifest = []
-    for member in sorted(r["member"] for r in listed):
-        table = csv_table_name(member)
-        if table is None:
-            manifest.append((member, None, "skipped", None, None))
-            continue
-        target = f"{out}/{table}"
-        read_csv(spark, f"{landing}/{member}").write.mode("overwrite").parquet(target)
-        landed = spark.read.parquet(target)
-        manifest.append((member, table, "loaded", landed.count(), len(landed.columns)))
-    spark.createDataFrame(manifest, MANIFEST_SCHEMA).coalesce(1).write.mode("overwrite").parquet(
-        manifest_path
-    )
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
+    return _land_members(spark, [(r["member"], f"{landing}/{r['member']}") for r in listed], out)
 
 
 def land_csv(
@@ -222,6 +242,17 @@ def rewrite_renamed(spark: SparkSession, source: str, target: str, old: str = ".
     return spark.read.parquet(target)
 
 
+def load_once(df: DataFrame, location: str, partition_by=()) -> DataFrame:
+    """Write ``df`` to ``location`` unless a complete table is already there.
+
+    A folder without the ``_SUCCESS`` marker of a finished write (a load that
+    stopped part way) is overwritten rather than kept.
+    """
+    if path_exists(f"{location.rstrip('/')}/_SUCCESS"):
+        return df.sparkSession.read.parquet(location)
+    return write_table(df, location, "overwrite", partition_by)
+
+
 def write_table(df: DataFrame, location: str, mode: str = "overwrite", partition_by=()) -> DataFrame:
     """Write ``df`` as a Parquet lake table and return it read back.
 
