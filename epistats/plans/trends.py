@@ -11,6 +11,9 @@ input size, and the windows below run over it.
 
 from __future__ import annotations
 
+import bisect
+
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -117,31 +120,56 @@ def epidemic_curve_alignment(daily: DataFrame, threshold: int = 100) -> DataFram
     )
 
 
+def _doubling_days(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Per country: days back to the latest earlier day whose total was at most half.
+
+    Scans the days in order keeping a stack of earlier (day, total) pairs with
+    strictly increasing totals: an older day with a total at least as large
+    as a newer one can never be the latest qualifying day, so it is dropped.
+    The qualifying pairs then form a prefix of the stack, found by bisection:
+    O(n log n) per country.
+    """
+    pdf = pdf.sort_values("day")
+    stack_days: list[int] = []
+    stack_twice: list[int] = []
+    stack_totals: list[int] = []
+    result = []
+    for day, total in zip(pdf["day"].tolist(), pdf["Confirmed"].tolist()):
+        k = bisect.bisect_right(stack_twice, total) if total > 0 else 0
+        result.append(day - stack_days[k - 1] if k > 0 else None)
+        while stack_totals and stack_totals[-1] >= total:
+            stack_totals.pop()
+            stack_twice.pop()
+            stack_days.pop()
+        stack_days.append(day)
+        stack_totals.append(total)
+        stack_twice.append(2 * total)
+    return pd.DataFrame(
+        {
+            "Country": pdf["Country"].to_numpy(),
+            "day": pdf["day"].to_numpy(),
+            "Confirmed": pdf["Confirmed"].to_numpy(),
+            "doubling_days": pd.array(result, dtype="Int32"),
+        }
+    )
+
+
 def doubling_time(daily: DataFrame) -> DataFrame:
     """Days since the country's total was last at most half of today's.
 
     For each country and date d with total T(d) > 0: d minus the latest
     earlier date d' with 2 * T(d') <= T(d). Totals can fall after
-    corrections, so this is not a running minimum; each row looks back over
-    the country's earlier (date, total) pairs, collected by a window over the
-    country-day series (at most one entry per calendar day) and searched with
-    JVM higher-order functions.
+    corrections, so this is not a running minimum. The country-day series
+    (one row per country and date, bounded by the calendar, not by the input
+    size) is grouped by country and searched with a monotonic stack.
     """
-    cd = country_days(daily).select("Country", "Date", F.col("confirmed").alias("Confirmed"))
-    earlier = Window.partitionBy("Country").orderBy("Date").rowsBetween(Window.unboundedPreceding, -1)
-    history = F.collect_list(F.struct("Date", "Confirmed")).over(earlier)
-    t = F.col("Confirmed")
-    halves = F.filter(F.col("_hist"), lambda x: x["Confirmed"] * 2 <= t)
-    last_half = F.array_max(F.transform(halves, lambda x: x["Date"]))
-    return (
-        cd.withColumn("_hist", history)
-        .select(
-            "Country",
-            "Date",
-            "Confirmed",
-            F.when(t > 0, F.datediff(F.col("Date"), last_half)).cast("int").alias("doubling_days"),
-        )
+    cd = country_days(daily).select(
+        "Country", day_number("Date").alias("day"), F.col("confirmed").alias("Confirmed")
+    )
+    out = cd.groupBy("Country").applyInPandas(
+        _doubling_days, "Country string, day int, Confirmed long, doubling_days int"
     )
+    return out.select("Country", F.date_from_unix_date("day").alias("Date"), "Confirmed", "doubling_days")
 
 
 ANOMALY_WINDOW = 28
@@ -159,14 +187,19 @@ def new_case_anomalies(daily: DataFrame, window_days: int = ANOMALY_WINDOW, fact
     """
     filled = fill_days(country_days(daily).select("Country", "Date", "new_cases"), ["Country"], ["new_cases"])
     w = Window.partitionBy("Country").orderBy("Date").rowsBetween(-window_days, -1)
-    hist = F.array_sort(F.collect_list("new_cases").over(w))
+    hist = F.sort_array(F.collect_list(F.col("new_cases").cast("double")).over(w))
     with_hist = filled.withColumn("_hist", hist).where(F.size("_hist") == window_days)
-    m = median_of_sorted(F.col("_hist"), window_days)
-    with_m = with_hist.withColumn("baseline_median", m)
-    deviations = F.array_sort(
-        F.transform("_hist", lambda x: F.abs(x.cast("double") - F.col("baseline_median")))
+    with_m = with_hist.withColumn("baseline_median", median_of_sorted(F.col("_hist"), window_days))
+    # Deviations pair each value with a copy of the median, so the lambda has
+    # no outer reference and the median is computed once per row.
+    deviations = F.sort_array(
+        F.zip_with(
+            "_hist",
+            F.array_repeat(F.col("baseline_median"), window_days),
+            lambda x, m: F.abs(x - m),
+        )
     )
-    with_mad = with_m.withColumn("mad", median_of_sorted(deviations, window_days))
+    with_mad = with_m.withColumn("_dev", deviations).withColumn("mad", median_of_sorted(F.col("_dev"), window_days))
     limit = F.col("baseline_median") + F.lit(float(factor)) * F.greatest(F.col("mad"), F.lit(1.0))
     return with_mad.where(F.col("new_cases").cast("double") > limit).select(
         "Country", "Date", F.col("new_cases").cast("long").alias("new_cases"), "baseline_median", "mad"
