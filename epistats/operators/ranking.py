@@ -58,3 +58,61 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int, name: str = "rank")
     """
     best = df.orderBy(*order_by).limit(k)
     return number_within(best, [], order_by, name)
+
+
+def number_within_large_groups(
+    df: DataFrame,
+    partition_by: Sequence[str],
+    order_by: Sequence[Column],
+    name: str = "rn",
+    slices: int | None = None,
+) -> DataFrame:
+    """``number_within`` for groups that can outgrow a task.
+
+    A window numbers each group inside one task, so a group holding a large
+    share of the rows becomes one long sort on one executor. Here the rows
+    are instead range-partitioned on (group keys, order keys): every task
+    holds a contiguous slice of the global order, and a hot group is spread
+    over as many slices as its size needs. Within a slice, rows are sorted
+    and given increasing ids; a small table with one row per (slice, group)
+    (at most groups + slices rows) yields how many rows of each group lie in
+    earlier slices. The number is that offset plus the row's place in its
+    slice.
+
+    ``order_by`` together with ``partition_by`` should order rows totally
+    (include a unique tie-break key) so numbers are reproducible.
+    """
+    from epistats.operators.joins import broadcast_if_bounded
+    from epistats.session import shared_folder
+
+    keys = [F.col(c).asc_nulls_last() for c in partition_by] + list(order_by)
+    n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    with_id = ordered.withColumn("_rid", F.monotonically_increasing_id()).withColumn(
+        "_slice", F.shiftright("_rid", 33)
+    )
+    # Range bounds come from sampling, so two evaluations could cut different
+    # slices. The sliced rows are written once to the shared checkpoint folder
+    # and both uses below read that copy, which also survives lost executors.
+    shared_folder(df.sparkSession)
+    with_id = with_id.checkpoint(eager=True)
+    per_slice = with_id.groupBy("_slice", *partition_by).agg(
+        F.min("_rid").alias("_first"), F.count(F.lit(1)).alias("_rows")
+    )
+    earlier = Window.partitionBy(*partition_by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0).cast("long")))
+    offsets = offsets.select(
+        F.col("_slice").alias("_o_slice"),
+        *[F.col(c).alias(f"_o_{c}") for c in partition_by],
+        "_first",
+        "_before",
+    )
+    offsets = broadcast_if_bounded(offsets)
+    cond = F.col("_slice") == F.col("_o_slice")
+    for c in partition_by:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
+    joined = with_id.join(offsets, cond, "inner")
+    number = (F.col("_before") + F.col("_rid") - F.col("_first") + F.lit(1)).cast("long")
+    return joined.withColumn(name, number).drop(
+        "_rid", "_slice", "_o_slice", "_first", "_before", *[f"_o_{c}" for c in partition_by]
+    )

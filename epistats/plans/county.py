@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from epistats.functions import day_number, week_start
 from epistats.operators.joins import broadcast_if_bounded
-from epistats.operators.ranking import number_within, order_key, top_k_within
+from epistats.operators.ranking import (
+    number_within,
+    number_within_large_groups,
+    order_key,
+    top_k_within,
+)
 from epistats.operators.rows import distinct_rows, one_row_per_key
 
 COUNTY_KEYS = ("UID", "Date")
@@ -61,12 +66,17 @@ def state_daily_rollup(county: DataFrame) -> DataFrame:
 
 
 def county_weekly_ranking(county: DataFrame) -> DataFrame:
-    """Counties ranked within their state by new cases of each Sunday-start week."""
+    """Counties ranked within their state by new cases of each Sunday-start week.
+
+    The number of counties per state grows with the data and one state holds
+    a large share of them, so the numbering uses range-partitioned slices
+    rather than one window task per state-week.
+    """
     daily_new = with_daily_new(county_days(county))
     weekly = daily_new.groupBy(
         week_start("Date").alias("Week_date"), "Province_State", "UID"
     ).agg(F.sum("new_confirmed").alias("new_confirmed"))
-    ranked = number_within(
+    ranked = number_within_large_groups(
         weekly, ["Week_date", "Province_State"], [order_key("new_confirmed", True), order_key("UID")]
     )
     return ranked.select("Week_date", "Province_State", "UID", "new_confirmed", "rn")
