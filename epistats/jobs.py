@@ -322,6 +322,16 @@ def approx_distinct_counties_by_state(spark: SparkSession, folder: str) -> DataF
     return county.approx_distinct_counties_by_state(_county(spark, folder))
 
 
+def county_rolling_7day_new_cases(spark: SparkSession, folder: str) -> DataFrame:
+    """Seven-day trailing new cases per county and calendar day."""
+    return county.county_rolling_7day_new_cases(_county(spark, folder))
+
+
+def area_reporting_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of calendar days each sub-national area reported, first to last report."""
+    return quality.area_reporting_completeness(_daily(spark, folder))
+
+
 def county_vs_country_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """County-level vs. country-level confirmed totals of the federal country, per day."""
     return county.county_vs_country_reconcile(_county(spark, folder), _daily(spark, folder))

@@ -224,3 +224,25 @@ def county_surge_alerts(county: DataFrame, min_cases: int = 50, factor: int = 2)
     return scored.where(
         (F.col("new_7d") >= min_cases) & (F.col("new_7d") >= F.lit(factor) * F.col("prev_7d"))
     )
+
+
+def county_rolling_7day_new_cases(county: DataFrame) -> DataFrame:
+    """Seven-day trailing new cases per county and calendar day.
+
+    Daily new cases are changes of the county's running total between
+    consecutive reports; days without a report between a county's first and
+    last report are added with 0, so the window spans seven calendar days.
+    Everything runs per county after one clustering by UID.
+    """
+    from epistats.operators.series import fill_days
+
+    daily_new = with_daily_new(county_days(county)).select("UID", "Date", "new_confirmed")
+    filled = fill_days(daily_new, ["UID"], ["new_confirmed"])
+    w = Window.partitionBy("UID").orderBy(day_number("Date")).rangeBetween(-6, 0)
+    return filled.select(
+        "UID",
+        "Date",
+        F.col("new_confirmed").cast("long").alias("new_confirmed"),
+        F.sum("new_confirmed").over(w).cast("long").alias("new_confirmed_7d"),
+        (F.sum("new_confirmed").over(w) / F.lit(7.0)).alias("avg_7d"),
+    )

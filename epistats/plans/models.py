@@ -177,15 +177,17 @@ def monthly_country_grain(daily: DataFrame, profile: DataFrame) -> DataFrame:
 STARTER_SCHEMA = StructType([StructField("id", LongType(), True)])
 
 
-def starter_first(spark: SparkSession) -> DataFrame:
+def starter_first(spark: SparkSession, drop_null_ids: bool = False) -> DataFrame:
     """The two-row starter table: id 1 and a NULL id, by a bag union.
 
-    The not-null filter of the original starter model is disabled there, so
-    the NULL row stays and its not_null test fails with one row.
+    The not-null filter of the original starter model is disabled there, so by
+    default the NULL row stays and its not_null test fails with one row;
+    ``drop_null_ids`` switches the filter on.
     """
     one = spark.range(1).select(F.lit(1).cast("long").alias("id"))
     null = spark.range(1).select(F.lit(None).cast("long").alias("id"))
-    return one.unionAll(null)
+    first = one.unionAll(null).select("*")
+    return first.where(F.col("id").isNotNull()) if drop_null_ids else first
 
 
 def starter_second(first: DataFrame) -> DataFrame:

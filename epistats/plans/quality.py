@@ -227,3 +227,27 @@ def latest_vs_snapshot_reconcile(latest: DataFrame, snapshot: DataFrame) -> Data
         "snapshot_cases",
         (F.col("latest_confirmed") - F.col("snapshot_cases")).alias("difference"),
     )
+
+
+def area_reporting_completeness(daily: DataFrame) -> DataFrame:
+    """How completely each sub-national area reported between its first and last report.
+
+    One row per area: first and last report date, calendar days in between
+    (inclusive), days with at least one report and their ratio. A single
+    partial/final aggregate per area; distinct days are counted with Spark's
+    distinct-aggregate expansion, so no row is shuffled twice.
+    """
+    g = daily.where(F.col("Province_State").isNotNull()).groupBy(*AREA_KEYS).agg(
+        F.min("Date").alias("first_date"),
+        F.max("Date").alias("last_date"),
+        F.countDistinct("Date").alias("reported_days"),
+    )
+    span = (F.datediff("last_date", "first_date") + F.lit(1)).cast("long")
+    return g.select(
+        *AREA_KEYS,
+        "first_date",
+        "last_date",
+        span.alias("calendar_days"),
+        "reported_days",
+        (F.col("reported_days").cast("double") / span.cast("double")).alias("completeness"),
+    )

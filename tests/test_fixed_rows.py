@@ -183,6 +183,7 @@ def test_starter_models_and_column_tests(spark):
     second = models.starter_second(first)
     assert sorted((r["id"] is None, r["id"]) for r in first.collect()) == [(False, 1), (True, None)]
     assert [r["id"] for r in second.collect()] == [1]
+    assert [r["id"] for r in models.starter_first(spark, drop_null_ids=True).collect()] == [1]
     assert checks.test_failures(first, "id", "unique").collect()[0][0] == 0
     assert checks.test_failures(first, "id", "not_null").collect()[0][0] == 1
     assert checks.test_failures(second, "id", "not_null").collect()[0][0] == 0
