@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistats.functions import day_number, month_start, week_start
-from epistats.operators.joins import broadcast_if_bounded
 from epistats.operators.rows import distinct_rows
 from epistats.operators.series import fill_days, median_of_sorted
 from epistats.schemas import AREA_KEYS
@@ -250,20 +249,15 @@ def country_day_totals(daily: DataFrame) -> DataFrame:
 def _latest_area_rows(daily: DataFrame) -> DataFrame:
     """Distinct rows dated on their area's latest date (several if the area sent several).
 
-    The latest date per area comes from a partial/final aggregate, so a hot
-    area (a country reporting many country-level rows a day) costs one
-    partial row per task. The daily rows are then cut to those (area, date)
-    pairs with a semi join keyed by area and date, and only the survivors are
-    de-duplicated; the full table is never clustered by area.
+    A ``rank() = 1`` filter per area, ordered by date descending, keeps every
+    row of the latest date. Spark plans it with a partial group limit before
+    the shuffle, so each task forwards only its own latest-date rows per area:
+    a hot area (a country reporting many country-level rows a day) never
+    reaches one task whole. Only the survivors are de-duplicated.
     """
-    latest = daily.groupBy(*AREA_KEYS).agg(F.max("Date").alias("_latest"))
-    latest = broadcast_if_bounded(
-        latest.select(*[F.col(c).alias(f"_l_{c}") for c in AREA_KEYS], "_latest")
-    )
-    cond = F.col("Date") == F.col("_latest")
-    for c in AREA_KEYS:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_l_{c}"))
-    return distinct_rows(daily.join(latest, cond, "left_semi"))
+    newest_first = Window.partitionBy(*AREA_KEYS).orderBy(F.col("Date").desc())
+    latest = daily.withColumn("_rank", F.rank().over(newest_first)).where(F.col("_rank") == 1)
+    return distinct_rows(latest.drop("_rank"))
 
 
 def area_latest_report(daily: DataFrame) -> DataFrame:
