@@ -332,6 +332,21 @@ def area_reporting_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return quality.area_reporting_completeness(_daily(spark, folder))
 
 
+def state_case_fatality_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """New deaths over new cases per state and month, from the county feed."""
+    return county.state_case_fatality_by_month(_county(spark, folder))
+
+
+def county_reporting_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported days over calendar days per county."""
+    return county.county_reporting_completeness(_county(spark, folder))
+
+
+def region_weekly_growth_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Regions ranked each week by growth of new cases over the previous week."""
+    return trends.region_weekly_growth_rank(_daily(spark, folder))
+
+
 def county_vs_country_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """County-level vs. country-level confirmed totals of the federal country, per day."""
     return county.county_vs_country_reconcile(_county(spark, folder), _daily(spark, folder))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epistats.functions import day_number, week_start
+from epistats.functions import day_number, month_start, week_start
 from epistats.operators.joins import broadcast_if_bounded
 from epistats.operators.ranking import (
     number_within,
@@ -22,6 +22,7 @@ from epistats.operators.ranking import (
     top_k_within,
 )
 from epistats.operators.rows import distinct_rows, one_row_per_key
+from epistats.operators.series import fill_days
 
 COUNTY_KEYS = ("UID", "Date")
 
@@ -234,8 +235,6 @@ def county_rolling_7day_new_cases(county: DataFrame) -> DataFrame:
     last report are added with 0, so the window spans seven calendar days.
     Everything runs per county after one clustering by UID.
     """
-    from epistats.operators.series import fill_days
-
     daily_new = with_daily_new(county_days(county)).select("UID", "Date", "new_confirmed")
     filled = fill_days(daily_new, ["UID"], ["new_confirmed"])
     w = Window.partitionBy("UID").orderBy(day_number("Date")).rangeBetween(-6, 0)
@@ -246,3 +245,44 @@ def county_rolling_7day_new_cases(county: DataFrame) -> DataFrame:
         F.sum("new_confirmed").over(w).cast("long").alias("new_confirmed_7d"),
         (F.sum("new_confirmed").over(w) / F.lit(7.0)).alias("avg_7d"),
     )
+
+
+def state_case_fatality_by_month(county: DataFrame) -> DataFrame:
+    """New deaths over new cases per state and month, from the counties' running totals.
+
+    Daily new cases and deaths are changes of each county's running totals
+    (as in ``county_new_from_cumulative``); they are summed per state and
+    month with map-side partial sums, so the hot state costs one partial row
+    per task. ``cfr_pct`` is NULL unless the month's new cases are above 0.
+    """
+    daily_new = with_daily_new(county_days(county))
+    g = daily_new.groupBy("Province_State", month_start("Date").alias("Month_date")).agg(
+        F.sum("new_confirmed").alias("new_confirmed"), F.sum("new_deaths").alias("new_deaths")
+    )
+    cfr = F.when(
+        F.col("new_confirmed") > 0,
+        F.lit(100.0) * F.col("new_deaths").cast("double") / F.col("new_confirmed").cast("double"),
+    )
+    return g.select("Province_State", "Month_date", "new_confirmed", "new_deaths", cfr.alias("cfr_pct"))
+
+
+def county_reporting_completeness(county: DataFrame) -> DataFrame:
+    """Reported days over calendar days per county, first to last report.
+
+    One aggregate per UID; repeated reports of a day count once because days
+    are counted distinct.
+    """
+    g = county.groupBy("UID").agg(
+        F.min("Date").alias("first_date"),
+        F.max("Date").alias("last_date"),
+        F.countDistinct("Date").alias("reported_days"),
+    )
+    span = (F.datediff("last_date", "first_date") + F.lit(1)).cast("long")
+    return g.select(
+        "UID",
+        "first_date",
+        "last_date",
+        span.alias("calendar_days"),
+        "reported_days",
+        (F.col("reported_days").cast("double") / span.cast("double")).alias("completeness"),
+    )

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from epistats.functions import month_start, population_band, safe_ratio, week_start
 from epistats.operators.joins import broadcast_if_bounded
@@ -174,9 +173,6 @@ def monthly_country_grain(daily: DataFrame, profile: DataFrame) -> DataFrame:
     return ranked.select(*MONTHLY_COLUMNS)
 
 
-STARTER_SCHEMA = StructType([StructField("id", LongType(), True)])
-
-
 def starter_first(spark: SparkSession, drop_null_ids: bool = False) -> DataFrame:
     """The two-row starter table: id 1 and a NULL id, by a bag union.
 

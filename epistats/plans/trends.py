@@ -275,3 +275,37 @@ def death_ratio_by_country(daily: DataFrame) -> DataFrame:
         F.lit(100.0) * F.col("Deaths").cast("double") / F.col("Confirmed").cast("double"),
     )
     return g.select("Country", "Confirmed", "Deaths", ratio.alias("death_ratio_pct"))
+
+
+def region_weekly_growth_rank(daily: DataFrame) -> DataFrame:
+    """Regions ranked each week by the growth of their new cases over the week before.
+
+    New cases per region and Sunday-start week come from the distinct rows;
+    ``prev_new_cases`` is the same sum for the week exactly seven days
+    earlier, ``growth_pct`` the percent change (NULL without a previous week
+    or when it had no cases above 0). ``rn`` numbers the regions of each week
+    by growth, highest first, NULL growth last, then region name.
+    """
+    weekly = distinct_rows(daily).groupBy(week_start("Date").alias("Week_date"), "WHO_Region").agg(
+        F.sum("New_cases").alias("new_cases")
+    )
+    prev_week = Window.partitionBy("WHO_Region").orderBy(day_number("Week_date")).rangeBetween(-7, -7)
+    with_prev = weekly.withColumn("prev_new_cases", F.sum("new_cases").over(prev_week))
+    growth = F.when(
+        F.col("prev_new_cases") > 0,
+        F.lit(100.0)
+        * (F.col("new_cases") - F.col("prev_new_cases")).cast("double")
+        / F.col("prev_new_cases").cast("double"),
+    )
+    scored = with_prev.withColumn("growth_pct", growth)
+    by_growth = Window.partitionBy("Week_date").orderBy(
+        F.col("growth_pct").desc_nulls_last(), F.col("WHO_Region").asc_nulls_last()
+    )
+    return scored.select(
+        "Week_date",
+        "WHO_Region",
+        "new_cases",
+        "prev_new_cases",
+        "growth_pct",
+        F.row_number().over(by_growth).cast("long").alias("rn"),
+    )

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from epistats.sources.csv import read_csv
-from epistats.sources.files import _copy_stream, filesystem, list_files
+from epistats.sources.files import copy_files, copy_stream, filesystem, list_files
 
 MANIFEST_SCHEMA = StructType(
     [
@@ -105,7 +105,7 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             dst_fs.create_dir(posixpath.dirname(dst_path), recursive=True)
             with src_fs.open_input_file(src_path) as handle, zipfile.ZipFile(handle) as archive:
                 with archive.open(member) as src, dst_fs.open_output_stream(dst_path) as dst:
-                    sizes.append(_copy_stream(src, dst))
+                    sizes.append(copy_stream(src, dst))
         yield pd.DataFrame({"member": pdf["member"], "target": pdf["target"], "bytes": sizes})
 
 
@@ -205,8 +205,6 @@ def land_csv(
     ``<lake>/parquet/<name>``, replacing any earlier load. Returns the raw and
     Parquet locations.
     """
-    from epistats.sources.files import copy_files
-
     stem = name or csv_table_name(csv_file) or posixpath.splitext(posixpath.basename(csv_file))[0]
     base = lake.rstrip("/")
     raw = f"{base}/raw/{stem}.csv"
