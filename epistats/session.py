@@ -41,3 +41,36 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     never overwritten underneath its reader.
     """
     return f"{shared_folder(spark)}/epistats/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+# Target bytes per task for scans and shuffles: large enough to amortise task
+# overhead, small enough for a sort or aggregate to stay mostly in memory.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, cores: int, partition_bytes: int = TARGET_PARTITION_BYTES) -> dict[str, str]:
+    """Spark settings sized for a run over ``input_bytes`` of Parquet on ``cores`` cores.
+
+    Shuffle partitions are chosen so each holds about ``partition_bytes`` of
+    the input (at least two waves of tasks over the cluster); AQE then
+    coalesces small ones and splits skewed join partitions at run time. Split
+    size for scans matches the same target. The result is a plain dict so the
+    caller decides whether to apply it (a shared session's owner may not want
+    its settings changed).
+    """
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.parquet.filterPushdown": "true",
+    }
+
+
+def apply_settings(spark: SparkSession, settings: dict[str, str]) -> None:
+    """Set each SQL setting of ``settings`` on the session."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)

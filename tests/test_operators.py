@@ -85,3 +85,13 @@ def test_previous_report_takes_largest_value_of_previous_date(spark):
         ("a", D(2020, 1, 5), 4, D(2020, 1, 1), 9),
         ("b", D(2020, 1, 2), 1, None, None),
     ]
+
+
+def test_scale_settings_size_partitions():
+    from epistats.session import TARGET_PARTITION_BYTES, scale_settings
+
+    hundred_tb = 100 * 1024**4
+    s = scale_settings(hundred_tb, cores=8000)
+    assert int(s["spark.sql.shuffle.partitions"]) == hundred_tb // TARGET_PARTITION_BYTES
+    assert int(scale_settings(10 * 1024**2, cores=8)["spark.sql.shuffle.partitions"]) == 16
+    assert s["spark.sql.adaptive.skewJoin.enabled"] == "true"
