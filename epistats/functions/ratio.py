@@ -22,8 +22,8 @@ def _col(c: Column | str) -> Column:
 def round_to_int64(x: Column | str) -> Column:
     """Cast to a 64-bit integer, rounding fractions half away from zero.
 
-    A bare Spark cast truncates (2.5 -> 2); ``round`` first gives 3, which is
-    how warehouse ``CAST(x AS INTEGER)`` behaves.
+    A bare Spark cast truncates (2.5 -> 2); ``round`` first gives 3, the
+    rounding SQL engines apply when casting a fraction to an integer.
     """
     return F.round(_col(x)).cast("long")
 
@@ -32,8 +32,8 @@ def safe_ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """``numerator / denominator`` to 5 decimal places, exactly.
 
     The quotient is computed in decimal arithmetic, rounded half away from zero
-    to 9 places and then to 5, the way a warehouse divides an integer by a
-    NUMERIC and rounds. It is NULL when either input is NULL or the
+    to 9 places and then to 5: an integer divided by a NUMERIC(38,9)
+    quotient, then rounded. It is NULL when either input is NULL or the
     denominator is 0. Both operands are taken as whole numbers (populations
     and case counts); a fractional numerator is rounded first.
 

@@ -1,6 +1,6 @@
 """Numbering rows within groups with a fully specified order.
 
-Warehouse ``row_number() OVER (PARTITION BY p ORDER BY m DESC)`` leaves ties
+A plain ``row_number() OVER (PARTITION BY p ORDER BY m DESC)`` leaves ties
 to chance; every ranking here takes explicit tie-break keys so that results
 are stable across runs and partitionings.
 """

@@ -1,4 +1,4 @@
--- Monthly ranking at the warehouse grain: each daily row's cases-per-head
+-- Monthly ranking at the daily-ratio grain: each daily row's cases-per-head
 -- value (its own Confirmed over the profile population) is a grouping key.
 WITH profile AS (
   SELECT WHO_Region, Country, Continent, Population,

@@ -1,13 +1,13 @@
-"""The warehouse models: country profile, weekly and monthly rankings.
+"""The country models: country profile, weekly and monthly rankings.
 
 Each model is a function from DataFrames to a DataFrame; composing them builds
 one logical plan that Catalyst optimises as a whole. ``materialize`` in
 ``epistats.sources.catalog`` stores a model as a view or a table.
 
 Summing running totals: ``Confirmed``, ``Deaths``, ``Recovered`` and ``Active``
-are running totals, yet the weekly and monthly models sum them over days, as
-the warehouse models do. The results are case-days, not people; they are kept
-that way on purpose so the rankings match the published dashboards.
+are running totals, yet the weekly and monthly models sum them over days.
+The results are case-days, not people; they are kept that way on purpose so
+the rankings match the published dashboard figures.
 """
 
 from __future__ import annotations
@@ -113,11 +113,11 @@ def _join_profile(daily: DataFrame, profile: DataFrame) -> DataFrame:
 
 
 def country_monthly(daily: DataFrame, profile: DataFrame) -> DataFrame:
-    """Monthly ranking with population attributes, at the warehouse grain.
+    """Monthly ranking with population attributes, at the daily-ratio grain.
 
-    The warehouse model computes cases per head from each *daily* Confirmed and
-    groups by it, so a country-month splits into one row per distinct daily
-    ratio. That grain is reproduced here; ``monthly_country_grain`` is the
+    Cases per head are computed from each *daily* Confirmed and used as a
+    grouping key, so a country-month splits into one row per distinct daily
+    ratio. That is the published monthly grain; ``monthly_country_grain`` is the
     one-row-per-country-month alternative. ``rn`` numbers the rows of each
     month by summed Confirmed, then Country, WHO_Region, New_Population and
     the ratio, NULLs last.
@@ -176,9 +176,9 @@ def monthly_country_grain(daily: DataFrame, profile: DataFrame) -> DataFrame:
 def starter_first(spark: SparkSession, drop_null_ids: bool = False) -> DataFrame:
     """The two-row starter table: id 1 and a NULL id, by a bag union.
 
-    The not-null filter of the original starter model is disabled there, so by
-    default the NULL row stays and its not_null test fails with one row;
-    ``drop_null_ids`` switches the filter on.
+    Its not-null filter is off by default, so the NULL row stays and the
+    not_null test on id fails with one row; ``drop_null_ids`` switches the
+    filter on.
     """
     one = spark.range(1).select(F.lit(1).cast("long").alias("id"))
     null = spark.range(1).select(F.lit(None).cast("long").alias("id"))

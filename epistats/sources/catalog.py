@@ -29,7 +29,7 @@ def register_external(
 ) -> DataFrame:
     """Register the table at ``location`` as ``name`` and return it read through the catalog.
 
-    Without ``replace`` an existing name is an error, as in the warehouse;
+    Without ``replace`` an existing name is an error;
     with it the old definition is dropped first (its data stays where it is).
     """
     if replace:
