@@ -54,15 +54,20 @@ def county_new_from_cumulative(county: DataFrame) -> DataFrame:
 
 
 def state_daily_rollup(county: DataFrame) -> DataFrame:
-    """Running totals per state and day, summed from one row per county and day."""
-    return (
-        county.dropDuplicates(list(COUNTY_KEYS))
-        .groupBy("Province_State", "Date")
-        .agg(
-            F.count(F.lit(1)).alias("counties"),
-            F.sum("Confirmed").alias("Confirmed"),
-            F.sum("Deaths").alias("Deaths"),
-        )
+    """Running totals per state and day, summed from one row per county and day.
+
+    Rows with equal (UID, Date) are copies, so grouping them together with
+    their state is the de-duplication; it stays a hash aggregate with
+    map-side partials and shuffles only the four columns it needs. The
+    second aggregate moves one partial row per task and (state, day).
+    """
+    per_county_day = county.groupBy("Province_State", "Date", "UID").agg(
+        F.max("Confirmed").alias("Confirmed"), F.max("Deaths").alias("Deaths")
+    )
+    return per_county_day.groupBy("Province_State", "Date").agg(
+        F.count(F.lit(1)).alias("counties"),
+        F.sum("Confirmed").alias("Confirmed"),
+        F.sum("Deaths").alias("Deaths"),
     )
 
 
@@ -188,9 +193,12 @@ def county_vs_country_reconcile(county: DataFrame, daily: DataFrame) -> DataFram
     de-duplicated (a semi join against the handful of names), so only those
     rows are shuffled.
     """
-    c = county.dropDuplicates(list(COUNTY_KEYS)).groupBy(
-        F.col("Country_Region").alias("Country"), "Date"
-    ).agg(F.sum("Confirmed").alias("county_confirmed"))
+    c = (
+        county.groupBy("Country_Region", "Date", "UID")
+        .agg(F.max("Confirmed").alias("Confirmed"))
+        .groupBy(F.col("Country_Region").alias("Country"), "Date")
+        .agg(F.sum("Confirmed").alias("county_confirmed"))
+    )
     names = broadcast_if_bounded(county.select(F.col("Country_Region").alias("_name")).distinct())
     mine = daily.join(names, daily["Country_region"] == names["_name"], "left_semi")
     d = distinct_rows(mine).groupBy(F.col("Country_region").alias("Country"), "Date").agg(
