@@ -347,6 +347,11 @@ def region_weekly_growth_rank(spark: SparkSession, folder: str) -> DataFrame:
     return trends.region_weekly_growth_rank(_daily(spark, folder))
 
 
+def county_doubling_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Days each county's running total took to double, per report date."""
+    return county.county_doubling_time(_county(spark, folder))
+
+
 def county_vs_country_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """County-level vs. country-level confirmed totals of the federal country, per day."""
     return county.county_vs_country_reconcile(_county(spark, folder), _daily(spark, folder))

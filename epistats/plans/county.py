@@ -22,7 +22,7 @@ from epistats.operators.ranking import (
     top_k_within,
 )
 from epistats.operators.rows import distinct_rows, one_row_per_key
-from epistats.operators.series import fill_days
+from epistats.operators.series import doubling_days_per_series, fill_days
 
 COUNTY_KEYS = ("UID", "Date")
 
@@ -294,3 +294,15 @@ def county_reporting_completeness(county: DataFrame) -> DataFrame:
         "reported_days",
         (F.col("reported_days").cast("double") / span.cast("double")).alias("completeness"),
     )
+
+
+def county_doubling_time(county: DataFrame) -> DataFrame:
+    """Days each county's running total took to double, for each report date.
+
+    For each county and date d with Confirmed C(d) > 0: d minus the latest
+    earlier report date d' with 2 * C(d') <= C(d); NULL when C(d) is not
+    above 0 or no such date exists. One row per county and day first, then
+    the same per-series stack scan as the country doubling time.
+    """
+    days = county_days(county).select("UID", "Date", "Confirmed")
+    return doubling_days_per_series(days, "UID", "long")

@@ -11,15 +11,12 @@ input size, and the windows below run over it.
 
 from __future__ import annotations
 
-import bisect
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistats.functions import day_number, month_start, week_start
 from epistats.operators.rows import distinct_rows
-from epistats.operators.series import fill_days, median_of_sorted
+from epistats.operators.series import doubling_days_per_series, fill_days, median_of_sorted
 from epistats.schemas import AREA_KEYS
 
 
@@ -120,40 +117,6 @@ def epidemic_curve_alignment(daily: DataFrame, threshold: int = 100) -> DataFram
     )
 
 
-def _doubling_days(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per country: days back to the latest earlier day whose total was at most half.
-
-    Scans the days in order keeping a stack of earlier (day, total) pairs with
-    strictly increasing totals: an older day with a total at least as large
-    as a newer one can never be the latest qualifying day, so it is dropped.
-    The qualifying pairs then form a prefix of the stack, found by bisection:
-    O(n log n) per country.
-    """
-    pdf = pdf.sort_values("day")
-    stack_days: list[int] = []
-    stack_twice: list[int] = []
-    stack_totals: list[int] = []
-    result = []
-    for day, total in zip(pdf["day"].tolist(), pdf["Confirmed"].tolist()):
-        k = bisect.bisect_right(stack_twice, total) if total > 0 else 0
-        result.append(day - stack_days[k - 1] if k > 0 else None)
-        while stack_totals and stack_totals[-1] >= total:
-            stack_totals.pop()
-            stack_twice.pop()
-            stack_days.pop()
-        stack_days.append(day)
-        stack_totals.append(total)
-        stack_twice.append(2 * total)
-    return pd.DataFrame(
-        {
-            "Country": pdf["Country"].to_numpy(),
-            "day": pdf["day"].to_numpy(),
-            "Confirmed": pdf["Confirmed"].to_numpy(),
-            "doubling_days": pd.array(result, dtype="Int32"),
-        }
-    )
-
-
 def doubling_time(daily: DataFrame) -> DataFrame:
     """Days since the country's total was last at most half of today's.
 
@@ -163,13 +126,8 @@ def doubling_time(daily: DataFrame) -> DataFrame:
     (one row per country and date, bounded by the calendar, not by the input
     size) is grouped by country and searched with a monotonic stack.
     """
-    cd = country_days(daily).select(
-        "Country", day_number("Date").alias("day"), F.col("confirmed").alias("Confirmed")
-    )
-    out = cd.groupBy("Country").applyInPandas(
-        _doubling_days, "Country string, day int, Confirmed long, doubling_days int"
-    )
-    return out.select("Country", F.date_from_unix_date("day").alias("Date"), "Confirmed", "doubling_days")
+    cd = country_days(daily).select("Country", "Date", F.col("confirmed").alias("Confirmed"))
+    return doubling_days_per_series(cd, "Country", "string")
 
 
 ANOMALY_WINDOW = 28

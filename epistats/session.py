@@ -15,12 +15,27 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+def _configured_folder(spark: SparkSession) -> str | None:
+    try:
+        return spark.conf.get("spark.checkpoint.dir", None) or None
+    except Exception:
+        return None
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, as a URI or path without a trailing '/'."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    if sc is None:
+        folder = _configured_folder(spark)
+        if not folder:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        return folder.rstrip("/")
     folder = sc.getCheckpointDir()
     if not folder:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        configured = sc.getConf().get("spark.checkpoint.dir", None) or _configured_folder(spark)
         if configured:
             sc.setCheckpointDir(configured)
             folder = sc.getCheckpointDir()

@@ -95,3 +95,23 @@ def test_scale_settings_size_partitions():
     assert int(s["spark.sql.shuffle.partitions"]) == hundred_tb // TARGET_PARTITION_BYTES
     assert int(scale_settings(10 * 1024**2, cores=8)["spark.sql.shuffle.partitions"]) == 16
     assert s["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_doubling_days_match_brute_force(spark):
+    from epistats.operators.series import doubling_days_per_series
+
+    rnd = random.Random(3)
+    rows = []
+    for key in ("a", "b", "c"):
+        total = 0
+        for day in range(80):
+            if rnd.random() < 0.2:
+                continue  # a day without a report
+            total = max(0, total + rnd.randint(-30, 60))  # corrections make totals fall
+            rows.append((key, D(2020, 3, 1) + dt.timedelta(days=day), total))
+    series = spark.createDataFrame(rows, "k string, Date date, Confirmed long")
+    got = {(r["k"], r["Date"]): r["doubling_days"] for r in doubling_days_per_series(series, "k", "string").collect()}
+    for key, day, total in rows:
+        earlier = [d for k, d, t in rows if k == key and d < day and 2 * t <= total]
+        want = (day - max(earlier)).days if total > 0 and earlier else None
+        assert got[(key, day)] == want, (key, day, total)
