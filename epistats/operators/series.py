@@ -9,7 +9,7 @@ grows with the size of the data, only with the length of the calendar.
 from __future__ import annotations
 
 import bisect
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 
@@ -116,50 +116,52 @@ def median_of_sorted(sorted_values: Column, n: int) -> Column:
     return (lo + hi) / F.lit(2.0)
 
 
-def _doubling_days(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Per series: days back to the latest earlier day whose total was at most half.
+def _doubling_scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Days back to the latest earlier day whose total was at most half, per series.
 
-    ``pdf`` holds one series (one country or county): a key column, ``day``
-    and ``Confirmed``. Scans the days in order keeping a stack of earlier
-    (day, total) pairs with strictly increasing totals: an older day with a
-    total at least as large as a newer one can never be the latest qualifying
-    day, so it is dropped. The qualifying pairs then form a prefix of the
-    stack, found by bisection: O(n log n) per series.
+    Input rows arrive clustered by series key and sorted by (key, day), split
+    into Arrow batches at arbitrary points, so the scan state is carried from
+    one batch to the next and reset when the key changes. For each series it
+    keeps a stack of earlier (day, total) pairs with strictly increasing
+    totals: an older day with a total at least as large as a newer one can
+    never be the latest qualifying day, so it is dropped. The qualifying pairs
+    form a prefix of the stack, found by bisection: O(n log n) per series.
     """
-    key = pdf.columns[0]
-    pdf = pdf.sort_values("day")
+    current = object()
     stack_days: list[int] = []
     stack_twice: list[int] = []
     stack_totals: list[int] = []
-    result = []
-    for day, total in zip(pdf["day"].tolist(), pdf["Confirmed"].tolist()):
-        k = bisect.bisect_right(stack_twice, total) if total > 0 else 0
-        result.append(day - stack_days[k - 1] if k > 0 else None)
-        while stack_totals and stack_totals[-1] >= total:
-            stack_totals.pop()
-            stack_twice.pop()
-            stack_days.pop()
-        stack_days.append(day)
-        stack_totals.append(total)
-        stack_twice.append(2 * total)
-    return pd.DataFrame(
-        {
-            key: pdf[key].to_numpy(),
-            "day": pdf["day"].to_numpy(),
-            "Confirmed": pdf["Confirmed"].to_numpy(),
-            "doubling_days": pd.array(result, dtype="Int32"),
-        }
-    )
+    for pdf in batches:
+        keys = pdf.iloc[:, 0].tolist()
+        result = []
+        for key, day, total in zip(keys, pdf["day"].tolist(), pdf["Confirmed"].tolist()):
+            if key != current:
+                current = key
+                stack_days, stack_twice, stack_totals = [], [], []
+            k = bisect.bisect_right(stack_twice, total) if total > 0 else 0
+            result.append(day - stack_days[k - 1] if k > 0 else None)
+            while stack_totals and stack_totals[-1] >= total:
+                stack_totals.pop()
+                stack_twice.pop()
+                stack_days.pop()
+            stack_days.append(day)
+            stack_totals.append(total)
+            stack_twice.append(2 * total)
+        yield pdf.assign(doubling_days=pd.array(result, dtype="Int32"))
 
 
 def doubling_days_per_series(series: DataFrame, key: str, key_type: str) -> DataFrame:
     """Add ``doubling_days`` to a (key, Date, Confirmed) series with one row per key and date.
 
-    Each series is one group of ``applyInPandas``; its size is bounded by the
-    number of report days, not by the size of the input.
+    For each key and date d with total C(d) > 0: d minus the latest earlier
+    date d' with 2 * C(d') <= C(d); NULL otherwise. Rows are clustered by key
+    and sorted by (key, day) with one exchange, then scanned once per
+    partition; a series is never split across tasks and holds at most one row
+    per calendar day.
     """
     prepared = series.select(key, day_number("Date").alias("day"), "Confirmed")
-    out = prepared.groupBy(key).applyInPandas(
-        _doubling_days, f"{key} {key_type}, day int, Confirmed long, doubling_days int"
+    ordered = prepared.repartition(key).sortWithinPartitions(key, "day")
+    out = ordered.mapInPandas(
+        _doubling_scan, f"{key} {key_type}, day int, Confirmed long, doubling_days int"
     )
     return out.select(key, F.date_from_unix_date("day").alias("Date"), "Confirmed", "doubling_days")
