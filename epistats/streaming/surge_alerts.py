@@ -115,7 +115,10 @@ def _surge_state_fn(min_cases: int, factor: int, lateness_days: int):
         ordered = sorted(known)
         state.update((ordered, [int(known[d]) for d in ordered], sorted(alerting), version))
         if ordered:
-            state.setTimeoutTimestamp((ordered[-1] + lateness_days + LOOKBACK_DAYS + 1) * DAY_MS)
+            expiry = (ordered[-1] + lateness_days + LOOKBACK_DAYS + 1) * DAY_MS
+            # The timeout must lie after the current watermark, even for a
+            # county whose newest report is already far behind it.
+            state.setTimeoutTimestamp(max(expiry, (watermark_ms or 0) + DAY_MS))
 
     return update
 
