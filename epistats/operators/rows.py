@@ -10,25 +10,22 @@ from pyspark.sql import DataFrame
 def distinct_rows(df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     """Drop exact repeats: rows equal in every column, NULL equal to NULL.
 
-    With ``cluster_by``, rows are hash-partitioned on those columns *before*
-    the de-duplication. The distinct then needs no shuffle of its own (a hash
-    partitioning on a subset of the row satisfies the clustering on all
-    columns), and later windows or aggregates keyed by the same columns reuse
-    the partitioning: one exchange for the whole job. Use it with keys whose
-    groups stay small, such as a reporting area; use the default (hash of the
-    whole row, with map-side de-duplication) when a key can be hot.
+    The de-duplication is a partial/final aggregate: each task collapses its
+    own copies before the shuffle, so even a row repeated millions of times
+    crosses the network once per task. With ``cluster_by`` the distinct rows
+    are then hash-partitioned on those columns, and later windows or
+    aggregates keyed by them reuse that exchange. Use it with keys whose
+    groups stay small once repeats are gone, such as a reporting area.
     """
-    if cluster_by:
-        df = df.repartition(*cluster_by)
-    return df.distinct()
+    deduped = df.distinct()
+    return deduped.repartition(*cluster_by) if cluster_by else deduped
 
 
 def one_row_per_key(df: DataFrame, keys: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:
     """Keep one row per ``keys`` where rows with equal keys are known copies.
 
-    ``cluster_by`` works as in ``distinct_rows`` and must be a subset of
-    ``keys`` to save the exchange.
+    Copies collapse map-side first (as in ``distinct_rows``); ``cluster_by``
+    then partitions the survivors for the windows and aggregates that follow.
     """
-    if cluster_by:
-        df = df.repartition(*cluster_by)
-    return df.dropDuplicates(list(keys))
+    deduped = df.dropDuplicates(list(keys))
+    return deduped.repartition(*cluster_by) if cluster_by else deduped

@@ -1,9 +1,9 @@
 """Analyses over the county feed of the federal country.
 
 Rows with equal (UID, Date) are copies of one report, so every job starts
-from one row per county and day. County series are clustered by UID once;
-the de-duplication, the lag that turns running totals into daily new cases
-and per-county aggregates all reuse that exchange. State-level results are
+from one row per county and day: copies collapse map-side, then the county
+series are clustered by UID once, and the lag that turns running totals into
+daily new cases and per-county aggregates all reuse that exchange. State-level results are
 aggregated with map-side partial sums, so the hot state costs one partial
 row per task rather than all of its rows in one task.
 """

@@ -1,9 +1,10 @@
 """Data-quality findings on the daily feed and across extracts.
 
 Each function returns the offending rows (an empty result is a pass) or a
-comparison table. Area-level checks cluster the distinct rows by area once;
-every window after that reuses the partitioning. Name checks aggregate first
-and work on one row per distinct name.
+comparison table. Area-level checks de-duplicate first (copies collapse
+map-side) and then cluster the distinct rows by area once; every window
+after that reuses the partitioning. Name checks aggregate first and work on
+one row per distinct name.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def active_identity_violations(daily: DataFrame) -> DataFrame:
 
 
 def _area_rows(daily: DataFrame) -> DataFrame:
-    """Distinct sub-national rows, clustered by area (one exchange)."""
+    """Distinct sub-national rows, clustered by area."""
     return distinct_rows(daily.where(F.col("Province_State").isNotNull()), cluster_by=AREA_KEYS)
 
 
@@ -93,12 +94,7 @@ def new_vs_total_mismatch(daily: DataFrame) -> DataFrame:
 
 def missing_report_days(daily: DataFrame) -> DataFrame:
     """Days between an area's first and last report on which it sent nothing."""
-    days = (
-        daily.where(F.col("Province_State").isNotNull())
-        .repartition(*AREA_KEYS)
-        .select(*AREA_KEYS, "Date")
-        .distinct()
-    )
+    days = daily.where(F.col("Province_State").isNotNull()).select(*AREA_KEYS, "Date").distinct()
     return gap_dates(days, AREA_KEYS)
 
 

@@ -42,13 +42,17 @@ def test_top_k_plans_a_group_limit_before_the_shuffle(spark):
     assert "WindowGroupLimit" in _plan(best)
 
 
-def test_distinct_rows_clustered_uses_one_exchange(spark):
-    df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), (None, 3), (None, 3)], "k string, v long")
+def test_distinct_rows_collapse_copies_before_clustering(spark):
+    # One row repeated many times stands for a hot group of copies.
+    df = spark.createDataFrame([("a", 1)] * 500 + [("b", 2), (None, 3), (None, 3)], "k string, v long")
     clustered = distinct_rows(df, cluster_by=["k"])
     w = clustered.withColumn("m", F.max("v").over(Window.partitionBy("k")))
     assert sorted((r["k"] or "", r["v"]) for r in w.collect()) == [("", 3), ("a", 1), ("b", 2)]
     final = _plan(w).split("== Initial Plan ==")[0]
-    assert final.count("Exchange hashpartitioning") == 1
+    # Partial de-duplication runs before the first exchange; the window adds no exchange of its own.
+    assert final.count("Exchange hashpartitioning") == 2
+    first_exchange = final.rsplit("Exchange hashpartitioning", 1)[1]
+    assert "HashAggregate" in first_exchange
 
 
 def test_gap_dates_and_fill_days(spark):
