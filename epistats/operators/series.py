@@ -78,29 +78,34 @@ def previous_report(
     keys: Sequence[str],
     measure: str,
     date: str = "Date",
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the series' previous report date and the largest ``measure`` on it.
+    """Distinct (keys, date, measure, *carry) with the series' previous report.
 
     ``prev_date`` is the latest date of the same series before the row's date
     (NULL on the first date); ``prev_<measure>`` is the largest ``measure``
-    among the rows of that date. Both come from one pass over a window per
-    series, ordered by day number with a range frame that ends the day
-    before: the last row of that frame belongs to the previous date, and its
-    per-date maximum is the value wanted.
+    among the rows of that date. Each (series, date) is reduced by one
+    partial/final aggregate to its largest value and the set of its distinct
+    (measure, *carry) values, so the window that looks one date back runs
+    over one row per series and date however many rows a series sends; the
+    sets are exploded afterwards. No join is needed.
     """
-    per_date = Window.partitionBy(*keys, date)
-    before = (
-        Window.partitionBy(*keys)
-        .orderBy(day_number(date))
-        .rangeBetween(Window.unboundedPreceding, -1)
+    per_date = rows.groupBy(*keys, date).agg(
+        F.max(measure).alias("_day_max"),
+        F.collect_set(F.struct(measure, *carry)).alias("_values"),
     )
-    day_max = f"_day_max_{measure}"
-    return (
-        rows.withColumn(day_max, F.max(measure).over(per_date))
-        .withColumn("prev_date", F.max(date).over(before))
-        .withColumn(f"prev_{measure}", F.last(day_max).over(before))
-        .drop(day_max)
+    w = Window.partitionBy(*keys).orderBy(date)
+    # The window is evaluated in its own projection, before the explode, so the
+    # lag looks at the previous date rather than at a sibling value.
+    with_prev = per_date.select(
+        *keys,
+        date,
+        "_values",
+        F.lag(date).over(w).alias("prev_date"),
+        F.lag("_day_max").over(w).alias(f"prev_{measure}"),
     )
+    exploded = with_prev.select(*keys, date, F.explode("_values").alias("_v"), "prev_date", f"prev_{measure}")
+    return exploded.select(*keys, date, "_v.*", "prev_date", f"prev_{measure}")
 
 
 def median_of_sorted(sorted_values: Column, n: int) -> Column:

@@ -2,9 +2,9 @@
 
 Each function returns the offending rows (an empty result is a pass) or a
 comparison table. Area-level checks de-duplicate first (copies collapse
-map-side) and then cluster the distinct rows by area once; every window
-after that reuses the partitioning. Name checks aggregate first and work on
-one row per distinct name.
+map-side) and reduce each (area, date) to one row before any window, so a
+window partition holds at most one row per calendar day of one area. Name
+checks aggregate first and work on one row per distinct name.
 """
 
 from __future__ import annotations
@@ -55,13 +55,13 @@ def active_identity_violations(daily: DataFrame) -> DataFrame:
 
 
 def _area_rows(daily: DataFrame) -> DataFrame:
-    """Distinct sub-national rows, clustered by area."""
-    return distinct_rows(daily.where(F.col("Province_State").isNotNull()), cluster_by=AREA_KEYS)
+    """Distinct sub-national rows (copies collapse map-side)."""
+    return distinct_rows(daily.where(F.col("Province_State").isNotNull()))
 
 
 def cumulative_drops(daily: DataFrame) -> DataFrame:
     """Sub-national reports whose Confirmed fell below the area's previous report."""
-    rows = _area_rows(daily).select(*AREA_KEYS, "Date", "Confirmed").distinct()
+    rows = daily.where(F.col("Province_State").isNotNull())
     with_prev = previous_report(rows, AREA_KEYS, "Confirmed")
     return with_prev.where(F.col("Confirmed") < F.col("prev_Confirmed")).select(
         *AREA_KEYS,
@@ -79,8 +79,8 @@ def new_vs_total_mismatch(daily: DataFrame) -> DataFrame:
     report date (0 before the first report); ``gap_days`` shows how far back
     that report is, so gaps after unreported days are visible.
     """
-    rows = _area_rows(daily).select(*AREA_KEYS, "Date", "Confirmed", "New_cases").distinct()
-    with_prev = previous_report(rows, AREA_KEYS, "Confirmed")
+    rows = daily.where(F.col("Province_State").isNotNull())
+    with_prev = previous_report(rows, AREA_KEYS, "Confirmed", carry=["New_cases"])
     prev = F.coalesce(F.col("prev_Confirmed"), F.lit(0).cast("long"))
     return with_prev.where(F.col("New_cases") != F.col("Confirmed") - prev).select(
         *AREA_KEYS,

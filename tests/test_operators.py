@@ -75,7 +75,8 @@ def test_gap_dates_and_fill_days(spark):
 
 def test_previous_report_takes_largest_value_of_previous_date(spark):
     rows = spark.createDataFrame(
-        [("a", D(2020, 1, 1), 5), ("a", D(2020, 1, 1), 9), ("a", D(2020, 1, 5), 3), ("a", D(2020, 1, 5), 4), ("b", D(2020, 1, 2), 1)],
+        [("a", D(2020, 1, 1), 5), ("a", D(2020, 1, 1), 9), ("a", D(2020, 1, 1), 9), ("a", D(2020, 1, 5), 3),
+         ("a", D(2020, 1, 5), 4), ("b", D(2020, 1, 2), 1)],
         "k string, Date date, Confirmed long",
     )
     got = sorted(
