@@ -12,21 +12,20 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 
 def _configured_folder(spark: SparkSession) -> str | None:
-    try:
-        return spark.conf.get("spark.checkpoint.dir", None) or None
-    except Exception:
-        return None
+    return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, as a URI or path without a trailing '/'."""
     try:
         sc = spark.sparkContext
-    except Exception:
+    except (NotImplementedError, PySparkException):
+        # Sessions without a JVM context (Spark Connect) only have the setting.
         sc = None
     if sc is None:
         folder = _configured_folder(spark)
