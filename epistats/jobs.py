@@ -50,6 +50,11 @@ def country_monthly(spark: SparkSession, folder: str) -> DataFrame:
     return _view(monthly, "country_monthly")
 
 
+def population_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily rows joined to the country profile, with the row's cases per head."""
+    return models.population_join(tables.daily_country(spark, folder), _profile(spark, folder))
+
+
 def monthly_country_grain(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly ranking at one row per country-month."""
     profile = models.country_profile(tables.country_snapshot(spark, folder))

@@ -112,6 +112,32 @@ def _join_profile(daily: DataFrame, profile: DataFrame) -> DataFrame:
     return daily.join(geo, daily["Country_region"] == geo["_geo_country"], "inner")
 
 
+POPULATION_JOIN_COLUMNS = (
+    "Date",
+    "Country_region",
+    "Province_State",
+    *DAILY_MEASURES,
+    "WHO_Region",
+    "New_Population",
+    "Population_Category",
+    "Population_COVID_ratio",
+)
+
+
+def population_join(daily: DataFrame, profile: DataFrame) -> DataFrame:
+    """Daily rows with their country's population, band and the row's cases per head.
+
+    The join the monthly model aggregates, exposed on its own: every daily
+    row meets every profile row of the same exact country name (unmatched
+    and NULL names drop out, a country in two regions fans out), and its own
+    Confirmed is divided by the profile population with ``safe_ratio``.
+    """
+    j = _join_profile(daily, profile)
+    return j.withColumn(
+        "Population_COVID_ratio", safe_ratio("Confirmed", "New_Population")
+    ).select(*POPULATION_JOIN_COLUMNS)
+
+
 def country_monthly(daily: DataFrame, profile: DataFrame) -> DataFrame:
     """Monthly ranking with population attributes, at the daily-ratio grain.
 
