@@ -120,3 +120,14 @@ def test_doubling_days_match_brute_force(spark):
         earlier = [d for k, d, t in rows if k == key and d < day and 2 * t <= total]
         want = (day - max(earlier)).days if total > 0 and earlier else None
         assert got[(key, day)] == want, (key, day, total)
+
+
+def test_null_profile_counts_only_nulls(spark):
+    from epistats.plans.checks import null_profile
+
+    df = spark.createDataFrame(
+        [(float("nan"), "", None), (float("inf"), None, 1), (None, "x", 2), (1.0, "y", None)],
+        "`a.b` double, s string, n long",
+    )
+    got = {(r["table"], r["column"]): (r["rows"], r["nulls"]) for r in null_profile(df, "t").collect()}
+    assert got == {("t", "a.b"): (4, 1), ("t", "s"): (4, 1), ("t", "n"): (4, 2)}
