@@ -167,3 +167,23 @@ def test_alert_values_telescoping():
     totals = np.array([10, 20, 50, 90], dtype=np.int64)
     new_7d, prev_7d = surge_alerts.alert_values(days, totals, np.array([9, 5]))
     assert new_7d.tolist() == [90 - 20, 50 - 0] and prev_7d.tolist() == [20 - 0, 0]
+
+
+def test_lateness_boundary(spark, scratch):
+    # Invented rows: a first batch up to day 100, then rows 44 and 45 days behind it.
+    # Spark counts a row whose event time equals the watermark as late, so with
+    # 45 days allowed a row must arrive less than 45 days behind to be kept.
+    work = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+
+    def row(day):
+        return (D0 + dt.timedelta(days=day), "Alpha", None, day, 0, 0, day, 1, 0, 0, "Europe")
+
+    batches = [[row(d) for d in range(90, 101)], [row(56), row(55)]]
+    files = _write_batches(work, DAILY_COUNTRY, batches)
+    table = f"{work}/lake"
+    _two_legs(
+        spark, DAILY_COUNTRY, files, f"{work}/inbox",
+        lambda s: lake_sink.append_to_lake(s, table, f"{work}/cp", keys=None, lateness_days=45),
+    )
+    days = sorted((r["Date"] - D0).days for r in spark.read.schema(DAILY_COUNTRY).parquet(table).collect())
+    assert days == [56] + list(range(90, 101))
