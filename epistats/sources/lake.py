@@ -124,8 +124,17 @@ def expand_members(members: DataFrame, landing: str) -> DataFrame:
     )
 
 
+def check_table_names(members: list[str]) -> None:
+    """Raise if two CSV members would land as the same table (one would replace the other)."""
+    names = [csv_table_name(m) for m in members]
+    clashes = sorted({n for n in names if n is not None and names.count(n) > 1})
+    if clashes:
+        raise ValueError(f"several CSV members land as the same table: {clashes}")
+
+
 def _land_members(spark: SparkSession, members: list[tuple[str, str]], out: str) -> DataFrame:
     """Convert each CSV member (name, landed URI) to ``<out>/<table>``; write the manifest last."""
+    check_table_names([m for m, _ in members])
     manifest = []
     for member, uri in sorted(members):
         table = csv_table_name(member)
@@ -171,8 +180,8 @@ def land_archive(
     otherwise every table is (re)written with overwrite, so a load that
     stopped part way is redone cleanly. The archive itself is only read.
 
-    Member names that are absolute or contain '..' are rejected before
-    anything is written.
+    Member names that are absolute or contain '..', and CSV members that would
+    land as the same table, are rejected before anything is written.
     """
     out = f"{lake.rstrip('/')}/{dataset}"
     manifest_path = f"{out}/_manifest"
@@ -184,6 +193,7 @@ def land_archive(
     unsafe = sorted(r["member"] for r in listed if r["unsafe"])
     if unsafe:
         raise ValueError(f"archive members escape the landing folder: {unsafe}")
+    check_table_names([r["member"] for r in listed])
 
     landing = f"{out}/_landing"
     wanted = members.where(F.col("member").endswith(".csv"))

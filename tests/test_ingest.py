@@ -205,3 +205,11 @@ def test_register_dataset_fails_on_existing_name(spark, scratch):
         catalog.register_dataset(spark, ns, f"{out}/ds")
     kept = catalog.register_dataset(spark, ns, f"{out}/ds", if_exists="keep").collect()
     assert len(kept) == 2
+
+
+def test_members_landing_as_one_table_are_rejected(spark, scratch):
+    archive = _zip(scratch, {"x/daily.csv": DAILY_CSV, "y/daily.csv": DAILY_CSV})
+    out = tempfile.mkdtemp(prefix="lake-", dir=scratch)
+    with pytest.raises(ValueError, match="same table"):
+        lake.land_archive(spark, archive, out, "ds")
+    assert not os.path.exists(os.path.join(out, "ds"))
