@@ -213,3 +213,11 @@ def test_members_landing_as_one_table_are_rejected(spark, scratch):
     with pytest.raises(ValueError, match="same table"):
         lake.land_archive(spark, archive, out, "ds")
     assert not os.path.exists(os.path.join(out, "ds"))
+
+
+def test_file_manifest_lists_and_flags_csv_files(spark, scratch):
+    from epistats.sources.files import file_manifest
+
+    src = _folder(scratch, MIXED)
+    rows = {r["name"]: (r["length"], r["accepted"]) for r in file_manifest(spark, src).collect()}
+    assert rows == {name: (len(text.encode("utf-8")), name.endswith(".csv")) for name, text in MIXED.items()}
