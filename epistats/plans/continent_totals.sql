@@ -5,8 +5,8 @@ WITH profile AS (
               WHEN Population >= 1000000 THEN 'Medium'
               ELSE 'Small' END AS Population_Category,
          TotalCases, NewCases, TotalDeaths, NewDeaths, TotalRecovered, NewRecovered, ActiveCases,
-         CAST(sign(TotalCases) * (((2 * abs(CAST(TotalCases AS HUGEINT)) * 1000000000 + Population)
-              // (2 * NULLIF(Population, 0)) + 5000) // 10000) AS DOUBLE) / 100000 AS Population_COVID_ratio
+         CAST(CAST(sign(TotalCases) * (((2 * abs(CAST(TotalCases AS HUGEINT)) * 1000000000 + Population)
+              // (2 * NULLIF(Population, 0)) + 5000) // 10000) AS DECIMAL(26,0)) * 0.00001 AS DECIMAL(26,5)) AS Population_COVID_ratio
   FROM (
     SELECT WHO_Region, Country_region AS Country, Continent,
            CAST(SUM(Population) AS BIGINT) AS Population,
