@@ -19,13 +19,3 @@ def distinct_rows(df: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
     """
     deduped = df.distinct()
     return deduped.repartition(*cluster_by) if cluster_by else deduped
-
-
-def one_row_per_key(df: DataFrame, keys: Sequence[str], cluster_by: Sequence[str] = ()) -> DataFrame:
-    """Keep one row per ``keys`` where rows with equal keys are known copies.
-
-    Copies collapse map-side first (as in ``distinct_rows``); ``cluster_by``
-    then partitions the survivors for the windows and aggregates that follow.
-    """
-    deduped = df.dropDuplicates(list(keys))
-    return deduped.repartition(*cluster_by) if cluster_by else deduped

@@ -21,15 +21,21 @@ from epistats.operators.ranking import (
     order_key,
     top_k_within,
 )
-from epistats.operators.rows import distinct_rows, one_row_per_key
+from epistats.operators.rows import distinct_rows
 from epistats.operators.series import doubling_days_per_series, fill_days
 
-COUNTY_KEYS = ("UID", "Date")
-
-
 def county_days(county: DataFrame) -> DataFrame:
-    """One row per (UID, Date), clustered by UID."""
-    return one_row_per_key(county, COUNTY_KEYS, cluster_by=["UID"])
+    """One row per (UID, Date) with its state and running totals, clustered by UID.
+
+    Rows with equal (UID, Date) are copies, so grouping them with their state
+    is the de-duplication: a hash aggregate whose partial step collapses
+    copies in each task before the shuffle. The result is then clustered by
+    county for the windows that follow.
+    """
+    per_day = county.groupBy("UID", "Date", "Province_State").agg(
+        F.max("Confirmed").alias("Confirmed"), F.max("Deaths").alias("Deaths")
+    )
+    return per_day.repartition("UID")
 
 
 def with_daily_new(days: DataFrame) -> DataFrame:
