@@ -221,3 +221,18 @@ def test_file_manifest_lists_and_flags_csv_files(spark, scratch):
     src = _folder(scratch, MIXED)
     rows = {r["name"]: (r["length"], r["accepted"]) for r in file_manifest(spark, src).collect()}
     assert rows == {name: (len(text.encode("utf-8")), name.endswith(".csv")) for name, text in MIXED.items()}
+
+
+def test_materialize_as_view_and_as_table(spark, scratch):
+    df = spark.createDataFrame([(1,), (None,)], "id long")
+    view = catalog.materialize(df, "materialized_view_test", "view")
+    assert sorted((r["id"] is None, r["id"]) for r in view.collect()) == [(False, 1), (True, None)]
+    location = tempfile.mkdtemp(prefix="table-", dir=scratch) + "/stored"
+    table = catalog.materialize(df, "materialized_table_test", "table", location)
+    assert table.count() == 2 and os.path.isdir(location)
+    # Storing again, at a new location, replaces the definition; the old files are left alone.
+    moved = tempfile.mkdtemp(prefix="table-", dir=scratch) + "/stored"
+    again = catalog.materialize(df.where("id IS NOT NULL"), "materialized_table_test", "table", moved)
+    assert again.count() == 1 and os.path.isdir(location)
+    with pytest.raises(ValueError):
+        catalog.materialize(df, "no_location", "table")
