@@ -357,6 +357,11 @@ def county_doubling_time(spark: SparkSession, folder: str) -> DataFrame:
     return county.county_doubling_time(_county(spark, folder))
 
 
+def state_hotspot_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """State-days whose weekly new cases at least double the week before."""
+    return county.state_hotspot_alerts(_county(spark, folder))
+
+
 def county_vs_country_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """County-level vs. country-level confirmed totals of the federal country, per day."""
     return county.county_vs_country_reconcile(_county(spark, folder), _daily(spark, folder))

@@ -312,3 +312,27 @@ def county_doubling_time(county: DataFrame) -> DataFrame:
     """
     days = county_days(county).select("UID", "Date", "Confirmed")
     return doubling_days_per_series(days, "UID", "long")
+
+
+def state_hotspot_alerts(county: DataFrame, min_cases: int = 50, factor: int = 2) -> DataFrame:
+    """State-days whose last-7-day new cases reach ``min_cases`` and ``factor`` x the week before.
+
+    A state's daily new cases are the sums of its counties' daily new cases
+    (changes of their running totals), taken with map-side partial sums, so
+    the state holding most counties costs one partial row per task. The two
+    seven-day sums are calendar range windows over one row per state and day.
+    """
+    daily_new = with_daily_new(county_days(county))
+    per_day = daily_new.groupBy("Province_State", "Date").agg(F.sum("new_confirmed").alias("new_confirmed"))
+    order = day_number("Date")
+    last7 = Window.partitionBy("Province_State").orderBy(order).rangeBetween(-6, 0)
+    before7 = Window.partitionBy("Province_State").orderBy(order).rangeBetween(-13, -7)
+    scored = per_day.select(
+        "Province_State",
+        "Date",
+        F.sum("new_confirmed").over(last7).alias("new_7d"),
+        F.coalesce(F.sum("new_confirmed").over(before7), F.lit(0).cast("long")).alias("prev_7d"),
+    )
+    return scored.where(
+        (F.col("new_7d") >= min_cases) & (F.col("new_7d") >= F.lit(factor) * F.col("prev_7d"))
+    )
