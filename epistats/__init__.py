@@ -17,4 +17,12 @@ Subpackages:
 * ``jobs``       one entry point per job, taking a dataset folder
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions of this package that run in Python workers are sent to them whole, so
+# that only the process that starts the jobs needs the package on its path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
