@@ -172,30 +172,31 @@ class PairModel:
                 out[order[cuts[i] : cuts[i + 1]]] = np.where(keys[at] == asked, self._map(f"pair_counts-{i}", np.uint32)[at], 0)
         return out
 
+    def chances(self, before: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The probability of each word after the one before it; ids as ``ids`` gives them."""
+        if not self.n_words:
+            return np.ones(len(ids))
+        spare, known, after_known = self._map("spare", np.float32), ids >= 0, before >= 0
+        # how many different words come before this one, against all pairs; what is taken off goes to all words alike
+        left = np.where(known, self._map("left", np.uint32)[ids], 0).astype(np.int64)
+        alone = (left - self.off_words[np.minimum(left, 3)]) / self.n_pairs + self.spare_words / (self.n_words + 1)
+        both, pair = np.flatnonzero(known & after_known), np.zeros(len(ids), np.int64)
+        pair[both] = self.pair_counts(before[both].astype(np.uint64) << np.uint64(32) | ids[both].astype(np.uint64))
+        seen = (pair - self.off_pairs[np.minimum(pair, 3)]) / self.word_counts[before]
+        return np.where(after_known, seen + spare[before] * alone, alone)
+
     def score(self, texts: pa.Array) -> pa.Array:
         w = words(texts)
         ids = self.ids(token_hashes(w))
-        end = int(self.ids(np.array([END]))[0])
-        before = np.append(end, ids[:-1])
-        known, after_known = ids >= 0, before >= 0
-        count = np.where(known, self.word_counts[ids] if self.n_words else 0, 0)
-        # how many different words come before this one, against all pairs; what is taken off goes to all words alike
-        left = np.where(known, self._map("left", np.uint32)[ids] if self.n_words else 0, 0).astype(np.int64)
-        spare = self._map("spare", np.float32)
-        chance = (left - self.off_words[np.minimum(left, 3)]) / max(self.n_pairs, 1) + self.spare_words / (self.n_words + 1)
-        both = np.flatnonzero(known & after_known)
-        pair = np.zeros(len(ids), np.int64)
-        pair[both] = self.pair_counts(before[both].astype(np.uint64) << np.uint64(32) | ids[both].astype(np.uint64))
-        context = np.where(after_known, self.word_counts[before] if self.n_words else 0, 0)
-        rest = np.where(after_known, spare[before] if self.n_words else 1, 1)
-        chance = (pair - self.off_pairs[np.minimum(pair, 3)]) / np.maximum(context, 1) + rest * chance
+        known = ids >= 0
+        count = np.where(known, self.word_counts[ids], 0) if self.n_words else np.zeros(len(ids))
         base = np.log10((count + 1) / (self.n_tokens + self.n_words + 1))
+        score = np.log10(self.chances(np.append(self.ids(np.array([END])), ids[:-1]), ids))
         of = w.first[:-1] + np.arange(len(texts))
-        sums = [np.add.reduceat(x, of) if len(of) else np.zeros(0) for x in (known.astype(np.int64), base, np.log10(chance))]
+        sums = [np.add.reduceat(x, of) if len(of) else np.zeros(0, x.dtype) for x in (known.astype(np.int64), base, score)]
         return pa.StructArray.from_arrays([pa.array(x) for x in (w.counts + 1, *sums)], ["n_tokens", "n_known", "base_score", "score"])
 
 
-
 def _write(path: str, values: np.ndarray) -> None:
     """A whole file at once: a task that is run again puts the same one in its place."""
     with open(own := f"{path}.{os.getpid()}", "wb") as f:

@@ -192,28 +192,38 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     an id belongs to the group of rows with its fingerprint, if they have ids,
     else its component_id is NULL. Repeated rows are all returned.
     """
+    prints = _prints(docs, id, text, shingle)
+    groups = _groups(prints, max_bits).select("fp", "component_id")
+    return prints.join(groups, "fp", "left").select(F.col("doc").alias(id), F.col("fp").alias("fingerprint"), "component_id")
+
+
+def _prints(docs: DataFrame, id: str, text: str, shingle: int) -> DataFrame:
     shared_folder(docs.sparkSession)
-    prints = docs.select(F.col(id).cast("long").alias("doc"), fingerprint(F.col(text), shingle).alias("fp")).checkpoint()
+    return docs.select(F.col(id).cast("long").alias("doc"), fingerprint(F.col(text), shingle).alias("fp")).checkpoint()
+
+
+def _groups(prints: DataFrame, max_bits: int) -> DataFrame:
+    """(fp, doc, component_id) for each fingerprint that a row with an id has; doc is its smallest id."""
     distinct = prints.where("doc is not null").groupBy("fp").agg(F.min("doc").alias("doc"))
     roots = connected(near_links(distinct, max_bits))
-    groups = distinct.join(roots, F.col("doc") == F.col("node"), "left").select("fp", F.coalesce("root", "doc").alias("component_id"))
-    return prints.join(groups, "fp", "left").select(F.col("doc").alias(id), F.col("fp").alias("fingerprint"), "component_id")
+    return distinct.join(roots, F.col("doc") == F.col("node"), "left").select("fp", "doc", F.coalesce("root", "doc").alias("component_id"))
 
 
 def without_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one row of each group of near-duplicates: the one with the smallest id.
 
-    Of rows that also share that id, one stays. Rows without an id whose group
-    has none are told apart by fingerprint only. All columns are kept.
+    Of rows that share that id and its fingerprint, one stays. So does one for
+    each fingerprint that only rows without an id have. All columns are kept.
     """
-    kept = near_duplicates(docs, id, text, shingle, max_bits).where(F.col(id).eqNullSafe(F.col("component_id")))
-    kept = kept.groupBy(F.col(id).alias("_id"), F.col("fingerprint").alias("_fp")).agg(F.count("*").alias("_rows")).checkpoint()
-    once = kept.where("_rows = 1 and _id is not null").select("_id")
-    out = docs.join(once, docs[id] == once["_id"], "left_semi")
-    more = kept.where("_rows > 1 or _id is null")
-    if more.isEmpty():
-        return out
-    again = docs.join(more.select("_id").distinct(), docs[id].eqNullSafe(F.col("_id")), "left_semi")
-    again = again.withColumn("_fp", fingerprint(F.col(text), shingle))
-    again = again.join(more.select("_id", "_fp"), F.col(id).eqNullSafe(F.col("_id")) & (again["_fp"] == more["_fp"]), "left_semi")
-    return out.unionByName(again.dropDuplicates([id, "_fp"]).drop("_fp"))
+    prints = _prints(docs, id, text, shingle)
+    groups = _groups(prints, max_bits).checkpoint()
+    kept = groups.where("doc = component_id").select(F.col("doc").alias("_id"), F.col("fp").alias("_fp"))
+    unclear = prints.groupBy("doc").count().where("count > 1 or doc is null").select(F.col("doc").alias("_id"))
+    if unclear.isEmpty():
+        return docs.join(kept, docs[id] == kept["_id"], "left_semi")
+    unclear = unclear.checkpoint()
+    out = docs.join(kept.join(unclear, "_id", "left_anti"), F.col(id) == F.col("_id"), "left_semi")
+    nameless = prints.where("doc is null").select(F.col("doc").alias("_id"), F.col("fp").alias("_fp")).distinct().join(groups, F.col("_fp") == F.col("fp"), "left_anti")
+    rows = docs.join(unclear, F.col(id).eqNullSafe(F.col("_id")), "left_semi").withColumn("_print", fingerprint(F.col(text), shingle))
+    rows = rows.join(kept.union(nameless), F.col(id).eqNullSafe(F.col("_id")) & (F.col("_print") == F.col("_fp")), "left_semi")
+    return out.union(rows.dropDuplicates([id, "_print"]).drop("_print"))
