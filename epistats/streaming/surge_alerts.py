@@ -11,13 +11,13 @@ looked up "as of" a date:
 
 where C_asof(x) is the total of the latest report on or before x (0 if none).
 
-Each county is a group of ``applyInPandasWithState``. Its state holds the
-(day, total) pairs still needed, the days currently alerting and a version
-counter. A batch that brings new days recomputes every alert from its
+Each county is a group of ``applyInPandasWithState``. Its state holds one
+(day, total) pair for each day reported, the days currently alerting and a
+version counter. A batch that brings new days recomputes every alert from its
 earliest new day on and emits each alert that holds, plus a retraction for
-each earlier alert that no longer does. Pairs older than the watermark minus
-14 days are evicted (keeping one anchor pair for the as-of lookup), and an
-idle county's state expires by event-time timeout, so state stays bounded.
+each earlier alert that no longer does. Nothing expires: a county that was
+silent for months goes on from its last total, and a report may come however
+late. The state grows by twelve bytes for each county and day.
 
 The sink is an append-only alert log; ``current_alerts`` keeps the newest
 version per county-day, which drops retracted alerts.
@@ -34,12 +34,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from epistats.streaming.lake_sink import COUNTY_LATENESS_DAYS, EVENT_TIME
-
 MIN_CASES = 50
 FACTOR = 2
-LOOKBACK_DAYS = 14
-DAY_MS = 86_400_000
 
 LOG_SCHEMA = "UID long, day int, new_7d long, prev_7d long, is_alert boolean, version long"
 STATE_SCHEMA = "days array<int>, totals array<long>, alerting array<int>, version long"
@@ -62,12 +58,9 @@ def alert_values(days: np.ndarray, totals: np.ndarray, targets: np.ndarray) -> t
     return now - week_ago, week_ago - two_weeks_ago
 
 
-def _surge_state_fn(min_cases: int, factor: int, lateness_days: int):
+def _surge_state_fn(min_cases: int, factor: int):
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         uid = int(key[0])
-        if state.hasTimedOut:
-            state.remove()
-            return
         if state.exists:
             days_s, totals_s, alerting_s, version = state.get
             known = dict(zip(days_s or [], totals_s or []))
@@ -102,23 +95,8 @@ def _surge_state_fn(min_cases: int, factor: int, lateness_days: int):
                         "version": np.full(int(emit.sum()), version, dtype=np.int64),
                     }
                 )
-        watermark_ms = state.getCurrentWatermarkMs()
-        if watermark_ms and watermark_ms > 0 and known:
-            cutoff = watermark_ms // DAY_MS - LOOKBACK_DAYS
-            ordered = sorted(known)
-            older = [d for d in ordered if d < cutoff]
-            keep = set(d for d in ordered if d >= cutoff)
-            if older:
-                keep.add(older[-1])
-            known = {d: known[d] for d in keep}
-            alerting = {d for d in alerting if d >= cutoff}
         ordered = sorted(known)
         state.update((ordered, [int(known[d]) for d in ordered], sorted(alerting), version))
-        if ordered:
-            expiry = (ordered[-1] + lateness_days + LOOKBACK_DAYS + 1) * DAY_MS
-            # The timeout must lie after the current watermark, even for a
-            # county whose newest report is already far behind it.
-            state.setTimeoutTimestamp(max(expiry, (watermark_ms or 0) + DAY_MS))
 
     return update
 
@@ -129,22 +107,16 @@ def start_surge_alerts(
     checkpoint: str,
     min_cases: int = MIN_CASES,
     factor: int = FACTOR,
-    lateness_days: int = COUNTY_LATENESS_DAYS,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the query that appends alert versions for the county ``stream`` to ``log_table``."""
-    timed = stream.select(
-        "UID",
-        F.unix_date("Date").alias("day"),
-        "Confirmed",
-        F.col("Date").cast("timestamp").alias(EVENT_TIME),
-    ).withWatermark(EVENT_TIME, f"{lateness_days} days")
-    alerts = timed.groupBy("UID").applyInPandasWithState(
-        _surge_state_fn(min_cases, factor, lateness_days),
+    reports = stream.select("UID", F.unix_date("Date").alias("day"), "Confirmed")
+    alerts = reports.groupBy("UID").applyInPandasWithState(
+        _surge_state_fn(min_cases, factor),
         LOG_SCHEMA,
         STATE_SCHEMA,
         "append",
-        GroupStateTimeout.EventTimeTimeout,
+        GroupStateTimeout.NoTimeout,
     )
     writer = (
         alerts.writeStream.format("parquet")

@@ -1,64 +1,49 @@
 """Weekly new cases and deaths per country, kept current from the daily feed stream.
 
-Each micro-batch is de-duplicated against earlier batches (watermark-bounded
-state, as in ``lake_sink``), summed per week and country, and stored as its
-own partial-sum file set named by the batch id. Writing a batch id again
-replaces its files, so a replayed batch after a restart is never counted
-twice. The current totals are the sum of all partials, a table bounded by
-weeks x countries however long the stream runs.
+Each micro-batch lands its distinct rows in a lake table (see ``lake_sink``),
+then the weeks that it touches are summed anew from there and replace what was
+stored for them. The stored totals are one partition for each week, however long
+the stream runs, and a batch that runs again after a stop gives the same ones.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from epistats.functions import week_start
-from epistats.streaming.lake_sink import DAILY_LATENESS_DAYS, deduplicate_reports
+from epistats.streaming import lake_sink
 
-PARTIALS = "partials"
+REPORTS, TOTALS, WEEK = "reports", "totals", "week"
+_WEEK = dt.timedelta(days=6)
 
 
-def batch_partials(batch: DataFrame) -> DataFrame:
-    """Per (week, country) sums of one batch of distinct daily rows."""
-    return batch.groupBy(
-        week_start("Date").alias("Week_date"), F.col("Country_region").alias("Country")
-    ).agg(
+def weekly_sums(reports: DataFrame) -> DataFrame:
+    """Sums of distinct daily rows per week and country; ``new_deaths`` is NULL if all values are."""
+    return reports.groupBy(week_start("Date").alias("Week_date"), F.col("Country_region").alias("Country")).agg(
         F.sum("New_cases").alias("new_cases"),
         F.sum("New_deaths").alias("new_deaths"),
         F.count(F.lit(1)).alias("rows"),
     )
 
 
-def start_weekly_totals(
-    stream: DataFrame,
-    store: str,
-    checkpoint: str,
-    lateness_days: int = DAILY_LATENESS_DAYS,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start the query that keeps the weekly partial sums under ``store`` current."""
-    deduped = deduplicate_reports(stream, None, "Date", lateness_days)
+def start_weekly_totals(stream: DataFrame, store: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Start the query that keeps the weekly totals under ``store`` current."""
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch_partials(batch).coalesce(1).write.mode("overwrite").parquet(
-            f"{store}/{PARTIALS}/batch={batch_id}"
-        )
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        lake_sink.store_batch(batch, batch_id, f"{store}/{REPORTS}", None, "Date")
+        weeks = [r[0] for r in batch.select(week_start("Date")).distinct().collect()]
+        months = {f"{day:%Y-%m}" for week in weeks if week for day in (week, week + _WEEK)}
+        landed = batch.sparkSession.read.parquet(f"{store}/{REPORTS}").where(F.col(lake_sink.MONTH).cast("string").isin(*months))
+        totals = weekly_sums(landed.where(week_start("Date").isin(*weeks))).withColumn(WEEK, F.date_format("Week_date", "yyyyMMdd"))
+        totals.repartition(WEEK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(WEEK).parquet(f"{store}/{TOTALS}")
 
-    writer = deduped.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return lake_sink.start(stream, refresh, checkpoint, available_now)
 
 
 def weekly_totals(spark: SparkSession, store: str) -> DataFrame:
-    """The current weekly totals: all batch partials summed per week and country.
-
-    ``new_deaths`` stays NULL when every contributing value was NULL.
-    """
-    partials = spark.read.parquet(f"{store}/{PARTIALS}")
-    return partials.groupBy("Week_date", "Country").agg(
-        F.sum("new_cases").alias("new_cases"),
-        F.sum("new_deaths").alias("new_deaths"),
-        F.sum("rows").alias("rows"),
-    )
+    """The current weekly totals."""
+    return spark.read.parquet(f"{store}/{TOTALS}").drop(WEEK)

@@ -100,7 +100,7 @@ def test_daily_stream_lands_each_distinct_row_once(spark, scratch):
         spark, DAILY_COUNTRY, files, f"{work}/inbox",
         lambda s: lake_sink.append_to_lake(s, table, f"{work}/cp", keys=None),
     )
-    got = spark.read.schema(DAILY_COUNTRY).parquet(table)
+    got = lake_sink.read_lake(spark, table)
     expected = _as_df(spark, DAILY_COUNTRY, batches).distinct()
     assert got.count() == expected.count() == 121
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
@@ -114,10 +114,10 @@ def test_county_stream_lands_one_row_per_county_day(spark, scratch):
     _two_legs(
         spark, COUNTY_DAILY, files, f"{work}/inbox",
         lambda s: lake_sink.append_to_lake(
-            s, table, f"{work}/cp", keys=["UID", "Date"], lateness_days=lake_sink.COUNTY_LATENESS_DAYS
+            s, table, f"{work}/cp", keys=["UID", "Date"]
         ),
     )
-    got = spark.read.schema(COUNTY_DAILY).parquet(table)
+    got = lake_sink.read_lake(spark, table)
     expected = _as_df(spark, COUNTY_DAILY, batches).distinct()
     assert got.count() == expected.count() == 58
     assert got.exceptAll(expected).count() == 0
@@ -169,21 +169,37 @@ def test_alert_values_telescoping():
     assert new_7d.tolist() == [90 - 20, 50 - 0] and prev_7d.tolist() == [20 - 0, 0]
 
 
-def test_lateness_boundary(spark, scratch):
-    # Invented rows: a first batch up to day 100, then rows 44 and 45 days behind it.
-    # Spark counts a row whose event time equals the watermark as late, so with
-    # 45 days allowed a row must arrive less than 45 days behind to be kept.
+def test_reports_of_any_lateness_are_kept(spark, scratch):
+    # Invented rows: a first batch up to day 300, then one 300 days behind it and a copy.
     work = tempfile.mkdtemp(prefix="stream-", dir=scratch)
 
     def row(day):
         return (D0 + dt.timedelta(days=day), "Alpha", None, day, 0, 0, day, 1, 0, 0, "Europe")
 
-    batches = [[row(d) for d in range(90, 101)], [row(56), row(55)]]
-    files = _write_batches(work, DAILY_COUNTRY, batches)
+    files = _write_batches(work, DAILY_COUNTRY, [[row(d) for d in range(290, 301)], [row(0), row(0), row(295)]])
     table = f"{work}/lake"
-    _two_legs(
-        spark, DAILY_COUNTRY, files, f"{work}/inbox",
-        lambda s: lake_sink.append_to_lake(s, table, f"{work}/cp", keys=None, lateness_days=45),
-    )
-    days = sorted((r["Date"] - D0).days for r in spark.read.schema(DAILY_COUNTRY).parquet(table).collect())
-    assert days == [56] + list(range(90, 101))
+    _two_legs(spark, DAILY_COUNTRY, files, f"{work}/inbox", lambda s: lake_sink.append_to_lake(s, table, f"{work}/cp", keys=None))
+    days = sorted((r["Date"] - D0).days for r in lake_sink.read_lake(spark, table).collect())
+    assert days == [0, *range(290, 301)]
+
+
+def test_a_batch_stored_again_repeats_nothing(spark, scratch):
+    table = tempfile.mkdtemp(prefix="stream-", dir=scratch) + "/lake"
+    rows = _as_df(spark, COUNTY_DAILY, _county_feed())
+    for batch_id, batch in ((0, rows.where("UID = 1")), (1, rows), (1, rows)):
+        lake_sink.store_batch(batch, batch_id, table, ["UID", "Date"], "Date")
+    assert lake_sink.read_lake(spark, table).count() == 58
+
+
+def test_a_county_silent_for_months_raises_no_false_alert(spark, scratch):
+    # Invented rows: county 1 reports 1,000 in March and the same total five months later, while county 2 goes on.
+    work = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+    template = _county_feed()[0][0]
+
+    def row(uid, day, total):
+        return (uid, *template[1:11], D0 + dt.timedelta(days=day), total, 0)
+
+    batches = [[row(1, 0, 1000), row(2, 0, 1)], [row(2, d, 1) for d in range(1, 80)], [row(2, d, 1) for d in range(80, 150)], [row(1, 150, 1000), row(2, 150, 1)]]
+    log = f"{work}/alerts"
+    _two_legs(spark, COUNTY_DAILY, _write_batches(work, COUNTY_DAILY, batches), f"{work}/inbox", lambda s: surge_alerts.start_surge_alerts(s, log, f"{work}/cp"))
+    assert [(r.UID, r.Date) for r in surge_alerts.current_alerts(spark, log).collect()] == [(1, D0)]
