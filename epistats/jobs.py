@@ -105,8 +105,7 @@ def weekly_top_k(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """The first three rows of each month of the monthly ranking."""
-    monthly = models.country_monthly(tables.daily_country(spark, folder), _profile(spark, folder))
-    return reports.monthly_top_k(monthly, 3)
+    return models.monthly_top_k(tables.daily_country(spark, folder), _profile(spark, folder))
 
 
 def region_continent_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +133,7 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
 
 def null_profile_all_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Rows and NULL count per column of each of the five extracts."""
-    parts = [checks.null_profile(tables.read_table(spark, folder, t), t) for t in tables.DATASET_TABLES]
+    parts = [checks.null_profile(tables.stored_table(spark, folder, t), t) for t in tables.DATASET_TABLES]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

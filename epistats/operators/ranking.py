@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from epistats.operators.joins import broadcast_if_bounded
 from epistats.session import shared_folder
 
 
@@ -63,6 +62,27 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int, name: str = "rank")
     return number_within(best, [], order_by, name)
 
 
+def number_by_ranges(
+    df: DataFrame, period: str, measure: str, ties: Sequence[str], name: str = "rn"
+) -> DataFrame:
+    """Number the rows of each ``period`` by descending ``measure`` (an integer), then ``ties``, NULLs last.
+
+    Fixed ranges of the measure, sixteen for each doubling, are numbered each by
+    itself; a range's numbers go on from the rows in higher ranges. Their counts
+    are a small table (periods x at most 2,000 ranges), broadcast for the join.
+    Nothing is computed before the result is read, so it can be a view.
+    """
+    value = F.col(measure)
+    size = F.floor(F.log2(F.abs(value) + 1) * 16).cast("int")
+    ranged = df.withColumn("_range", F.when(value.isNull(), -(1 << 20)).when(value < 0, -size - 1).otherwise(size))
+    higher = Window.partitionBy("_period").orderBy(F.desc("_above")).rowsBetween(Window.unboundedPreceding, -1)
+    counts = ranged.groupBy(F.col(period).alias("_period"), F.col("_range").alias("_above")).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_rows").over(higher), F.lit(0))).drop("_rows")
+    numbered = number_within(ranged, [period, "_range"], [order_key(measure, True), *map(order_key, ties)], name)
+    same = F.col(period).eqNullSafe(F.col("_period")) & (F.col("_range") == F.col("_above"))
+    return numbered.join(F.broadcast(counts), same).withColumn(name, F.col(name) + F.col("_before")).drop("_range", "_above", "_period", "_before")
+
+
 def number_within_large_groups(
     df: DataFrame,
     partition_by: Sequence[str],
@@ -83,7 +103,8 @@ def number_within_large_groups(
     slice.
 
     ``order_by`` together with ``partition_by`` should order rows totally
-    (include a unique tie-break key) so numbers are reproducible.
+    (include a unique tie-break key) so numbers are reproducible. The groups
+    themselves must be few, as weeks and states are: their offsets are broadcast.
     """
     keys = [F.col(c).asc_nulls_last() for c in partition_by] + list(order_by)
     n = slices or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -107,11 +128,10 @@ def number_within_large_groups(
         "_first",
         "_before",
     )
-    offsets = broadcast_if_bounded(offsets)
     cond = F.col("_slice") == F.col("_o_slice")
     for c in partition_by:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_o_{c}"))
-    joined = with_id.join(offsets, cond, "inner")
+    joined = with_id.join(F.broadcast(offsets), cond, "inner")
     number = (F.col("_before") + F.col("_rid") - F.col("_first") + F.lit(1)).cast("long")
     return joined.withColumn(name, number).drop(
         "_rid", "_slice", "_o_slice", "_first", "_before", *[f"_o_{c}" for c in partition_by]

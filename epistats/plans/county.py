@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistats.functions import day_number, month_start, week_start
-from epistats.operators.joins import broadcast_if_bounded
 from epistats.operators.ranking import (
     number_within,
     number_within_large_groups,
@@ -205,7 +204,7 @@ def county_vs_country_reconcile(county: DataFrame, daily: DataFrame) -> DataFram
         .groupBy(F.col("Country_Region").alias("Country"), "Date")
         .agg(F.sum("Confirmed").alias("county_confirmed"))
     )
-    names = broadcast_if_bounded(county.select(F.col("Country_Region").alias("_name")).distinct())
+    names = c.select(F.col("Country").alias("_name")).distinct()
     mine = daily.join(names, daily["Country_region"] == names["_name"], "left_semi")
     d = distinct_rows(mine).groupBy(F.col("Country_region").alias("Country"), "Date").agg(
         F.sum("Confirmed").alias("country_confirmed")

@@ -21,8 +21,10 @@ from epistats.plans import models
 
 
 def _overwrite_partitions(df: DataFrame, location: str, partition_by: Sequence[str]) -> None:
+    # one task, or as many as its size needs, for each partition: few files, and none too large
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(location)
@@ -38,7 +40,7 @@ MONTH = "Month"
 
 def store_partitioned(df: DataFrame, location: str, partition: Column, name: str = MONTH) -> DataFrame:
     """Write ``df`` as a table partitioned by ``partition`` (full overwrite) and read it back."""
-    df.withColumn(name, partition).write.mode("overwrite").partitionBy(name).parquet(location)
+    df.withColumn(name, partition).hint("rebalance", name).write.mode("overwrite").partitionBy(name).parquet(location)
     return df.sparkSession.read.parquet(location)
 
 

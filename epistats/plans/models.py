@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistats.functions import month_start, population_band, safe_ratio, week_start
-from epistats.operators.joins import broadcast_if_bounded
-from epistats.operators.ranking import number_within, order_key
+from epistats.operators.ranking import number_by_ranges, number_within, order_key, top_k_within
 from epistats.schemas import DAILY_MEASURES, SNAPSHOT_MEASURES
 
 
@@ -100,15 +99,14 @@ def _join_profile(daily: DataFrame, profile: DataFrame) -> DataFrame:
     Only the profile's Country, Population and band are kept, so the output's
     WHO_Region is the daily row's. Unmatched and NULL countries drop out; a
     country with two profile rows fans out. The profile has one row per
-    country and region, so it is broadcast after a row-count check and the
-    daily side is never shuffled for the join.
+    country and region, so Spark broadcasts it by its size in bytes and the
+    daily side is not shuffled for the join.
     """
     geo = profile.select(
         F.col("Country").alias("_geo_country"),
         F.col("Population").alias("New_Population"),
         "Population_Category",
     )
-    geo = broadcast_if_bounded(geo)
     return daily.join(geo, daily["Country_region"] == geo["_geo_country"], "inner")
 
 
@@ -138,6 +136,21 @@ def population_join(daily: DataFrame, profile: DataFrame) -> DataFrame:
     ).select(*POPULATION_JOIN_COLUMNS)
 
 
+MONTHLY_TIES = ("Country", "WHO_Region", "New_Population", "Population_COVID_ratio")
+
+
+def _monthly_sums(daily: DataFrame, profile: DataFrame) -> DataFrame:
+    """Sums per month, country, region, population and daily cases per head."""
+    return _join_profile(daily, profile).groupBy(
+        month_start("Date").alias("Month_date"),
+        F.col("Country_region").alias("Country"),
+        "WHO_Region",
+        "New_Population",
+        safe_ratio("Confirmed", "New_Population").alias("Population_COVID_ratio"),
+        "Population_Category",
+    ).agg(*_sums(DAILY_MEASURES))
+
+
 def country_monthly(daily: DataFrame, profile: DataFrame) -> DataFrame:
     """Monthly ranking with population attributes, at the daily-ratio grain.
 
@@ -146,29 +159,21 @@ def country_monthly(daily: DataFrame, profile: DataFrame) -> DataFrame:
     ratio. That is the published monthly grain; ``monthly_country_grain`` is the
     one-row-per-country-month alternative. ``rn`` numbers the rows of each
     month by summed Confirmed, then Country, WHO_Region, New_Population and
-    the ratio, NULLs last.
+    the ratio, NULLs last. The rows of a month grow with the data, so they are
+    numbered by ranges of Confirmed, each in a task of its own.
     """
-    j = _join_profile(daily, profile)
-    g = j.groupBy(
-        month_start("Date").alias("Month_date"),
-        F.col("Country_region").alias("Country"),
-        "WHO_Region",
-        "New_Population",
-        safe_ratio("Confirmed", "New_Population").alias("Population_COVID_ratio"),
-        "Population_Category",
-    ).agg(*_sums(DAILY_MEASURES))
-    ranked = number_within(
-        g,
-        ["Month_date"],
-        [
-            order_key("Confirmed", True),
-            order_key("Country"),
-            order_key("WHO_Region"),
-            order_key("New_Population"),
-            order_key("Population_COVID_ratio"),
-        ],
-    )
-    return ranked.select(*MONTHLY_COLUMNS)
+    g = _monthly_sums(daily, profile)
+    return number_by_ranges(g, "Month_date", "Confirmed", MONTHLY_TIES).select(*MONTHLY_COLUMNS)
+
+
+def monthly_top_k(daily: DataFrame, profile: DataFrame, k: int = 3) -> DataFrame:
+    """The first ``k`` rows of each month of the monthly ranking.
+
+    Numbered by one plain window, whose filter lets each task forward only its
+    own first ``k`` rows of a month.
+    """
+    order = [order_key("Confirmed", True), *map(order_key, MONTHLY_TIES)]
+    return top_k_within(_monthly_sums(daily, profile), ["Month_date"], order, k).select(*MONTHLY_COLUMNS)
 
 
 def monthly_country_grain(daily: DataFrame, profile: DataFrame) -> DataFrame:

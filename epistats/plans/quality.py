@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistats.functions import normal_name, trim_blanks
-from epistats.operators.joins import broadcast_if_bounded
 from epistats.operators.rows import distinct_rows
 from epistats.operators.series import fill_days, gap_dates, previous_report
 from epistats.schemas import AREA_KEYS
@@ -140,14 +139,12 @@ def unmatched_countries(daily: DataFrame, snapshot: DataFrame) -> DataFrame:
 
     ``near_match`` tells whether some snapshot name equals it after trimming
     surrounding white space and lower-casing. The daily names are counted
-    first (one row per name); the snapshot side is one row per name and
-    broadcast after a size check.
+    first (one row per name), so both sides of the joins are small.
     """
     counts = daily.groupBy("Country_region").agg(F.count(F.lit(1)).alias("rows"))
     names = snapshot.select(F.col("Country_region").alias("_name")).distinct()
-    names = broadcast_if_bounded(names)
     unmatched = counts.join(names, counts["Country_region"] == names["_name"], "left_anti")
-    normals = broadcast_if_bounded(names.select(normal_name("_name").alias("_normal")).distinct())
+    normals = names.select(normal_name("_name").alias("_normal")).distinct()
     return (
         unmatched.join(normals, normal_name(unmatched["Country_region"]) == normals["_normal"], "left")
         .select("Country_region", "rows", F.col("_normal").isNotNull().alias("near_match"))

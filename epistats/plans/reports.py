@@ -110,11 +110,6 @@ def weekly_top_k(weekly: DataFrame, k: int = 3) -> DataFrame:
     return weekly.where(F.col("rn") <= F.lit(k))
 
 
-def monthly_top_k(monthly: DataFrame, k: int = 3) -> DataFrame:
-    """The monthly ranking cut to its first ``k`` rows per month."""
-    return monthly.where(F.col("rn") <= F.lit(k))
-
-
 def region_continent_rollup(profile: DataFrame) -> DataFrame:
     """Profile case and death totals by (region, continent), by region and for the world.
 

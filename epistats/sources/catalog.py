@@ -8,6 +8,8 @@ explicit location, so a leftover warehouse folder can never block it.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,15 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_q(namespace)}{where}")
 
 
+def _location(spark: SparkSession, table: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_q(table)}").where("col_name = 'Location'")
+    return rows.first()["data_type"]
+
+
+def _plain(location: str) -> str:
+    return re.sub("^file:/*", "/", location).rstrip("/")
+
+
 def register_external(
     spark: SparkSession, name: str, location: str, source: str = "parquet", replace: bool = False
 ) -> DataFrame:
@@ -49,7 +60,7 @@ def register_dataset(
 
     ``if_exists`` is 'error' (any existing name fails the whole call before
     anything is registered) or 'keep' (existing tables stay as they are, which
-    makes a restarted run idempotent). Returns one row per table: namespace,
+    makes a restarted run idempotent; one that points elsewhere is an error). Returns one row per table: namespace,
     table, location and its row count read through the catalog (evaluated
     lazily as one count per table).
     """
@@ -59,6 +70,10 @@ def register_dataset(
     taken = [t for t in found if spark.catalog.tableExists(f"{namespace}.{t}")]
     if taken and if_exists == "error":
         raise ValueError(f"tables already exist in {namespace}: {taken}")
+    for t in taken:
+        kept = _location(spark, f"{namespace}.{t}")
+        if _plain(kept) != _plain(f"{base}/{t}"):
+            raise ValueError(f"{namespace}.{t} is registered at {kept}, not at {base}/{t}")
     for t in found:
         if t not in taken:
             spark.catalog.createTable(f"{namespace}.{t}", path=f"{base}/{t}", source="parquet")

@@ -13,7 +13,7 @@ from __future__ import annotations
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -124,25 +124,35 @@ def expand_members(members: DataFrame, landing: str) -> DataFrame:
     )
 
 
-def check_table_names(members: list[str]) -> None:
+def check_table_names(members: list[str], names: Mapping[str, str] = {}) -> None:
     """Raise if two CSV members would land as the same table (one would replace the other)."""
-    names = [csv_table_name(m) for m in members]
-    clashes = sorted({n for n in names if n is not None and names.count(n) > 1})
+    tables = [names.get(t, t) for t in map(csv_table_name, members) if t is not None]
+    clashes = sorted({t for t in tables if tables.count(t) > 1})
     if clashes:
         raise ValueError(f"several CSV members land as the same table: {clashes}")
 
 
-def _land_members(spark: SparkSession, members: list[tuple[str, str]], out: str) -> DataFrame:
+def _landed(spark: SparkSession, out: str) -> DataFrame | None:
+    """The manifest of a complete load: itself written, and every table that it calls loaded."""
+    if not path_exists(f"{out}/_manifest/_SUCCESS"):
+        return None
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{out}/_manifest")
+    loaded = manifest.where("status = 'loaded'").select("table").collect()
+    return manifest if all(path_exists(f"{out}/{r['table']}/_SUCCESS") for r in loaded) else None
+
+
+def _land_members(spark: SparkSession, members: list[tuple[str, str]], out: str, names: Mapping[str, str], csv_options: Mapping) -> DataFrame:
     """Convert each CSV member (name, landed URI) to ``<out>/<table>``; write the manifest last."""
-    check_table_names([m for m, _ in members])
+    check_table_names([m for m, _ in members], names)
     manifest = []
     for member, uri in sorted(members):
         table = csv_table_name(member)
+        table = names.get(table, table)
         if table is None:
             manifest.append((member, None, "skipped", None, None))
             continue
         target = f"{out}/{table}"
-        read_csv(spark, uri).write.mode("overwrite").parquet(target)
+        read_csv(spark, uri, **csv_options).write.mode("overwrite").parquet(target)
         landed = spark.read.parquet(target)
         manifest.append((member, table, "loaded", landed.count(), len(landed.columns)))
     manifest_path = f"{out}/_manifest"
@@ -152,18 +162,19 @@ def _land_members(spark: SparkSession, members: list[tuple[str, str]], out: str)
     return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
 
 
-def land_folder(spark: SparkSession, folder: str, lake: str, dataset: str) -> DataFrame:
+def land_folder(spark: SparkSession, folder: str, lake: str, dataset: str, names: Mapping[str, str] = {}, **csv_options) -> DataFrame:
     """Land every CSV file of ``folder`` as its own Parquet table, once.
 
     Each CSV file becomes ``<lake>/<dataset>/<stem>`` with its own schema
     (the files are never read as one table: their columns differ). Other
-    files are reported as skipped. The inputs are only read.
+    files are reported as skipped. The inputs are only read. ``names`` maps
+    stems to other table names; ``csv_options`` go to ``read_csv``.
     """
     out = f"{lake.rstrip('/')}/{dataset}"
-    if path_exists(f"{out}/_manifest/_SUCCESS"):
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{out}/_manifest")
+    if (landed := _landed(spark, out)) is not None:
+        return landed
     listed = list_files(spark, folder).select("path", "name").collect()
-    return _land_members(spark, [(r["name"], r["path"]) for r in listed], out)
+    return _land_members(spark, [(r["name"], r["path"]) for r in listed], out, names, csv_options)
 
 
 def land_archive(
@@ -171,35 +182,38 @@ def land_archive(
     archive: str,
     lake: str,
     dataset: str,
+    names: Mapping[str, str] = {},
+    **csv_options,
 ) -> DataFrame:
     """Land a zipped dataset of CSV extracts as one Parquet table per CSV member, once.
 
     Returns the manifest: one row per member with its table name, status
-    ('loaded' or 'skipped'), rows and columns. If the dataset's manifest is
-    already committed the load is skipped and the stored manifest returned;
+    ('loaded' or 'skipped'), rows and columns. If the dataset's manifest and all
+    its tables are there the load is skipped and the stored manifest returned;
     otherwise every table is (re)written with overwrite, so a load that
     stopped part way is redone cleanly. The archive itself is only read.
 
     Member names that are absolute or contain '..', and CSV members that would
-    land as the same table, are rejected before anything is written.
+    land as the same table, are rejected before anything is written. ``names``
+    maps stems to other table names; ``csv_options`` (schema, multiline,
+    null_tokens) go to ``read_csv``.
     """
     out = f"{lake.rstrip('/')}/{dataset}"
-    manifest_path = f"{out}/_manifest"
-    if path_exists(f"{manifest_path}/_SUCCESS"):
-        return spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
+    if (landed := _landed(spark, out)) is not None:
+        return landed
 
     members = archive_members(spark, archive)
     listed = members.select("member", "unsafe").collect()
     unsafe = sorted(r["member"] for r in listed if r["unsafe"])
     if unsafe:
         raise ValueError(f"archive members escape the landing folder: {unsafe}")
-    check_table_names([r["member"] for r in listed])
+    check_table_names([r["member"] for r in listed], names)
 
     landing = f"{out}/_landing"
     wanted = members.where(F.col("member").endswith(".csv"))
     expand_members(wanted, landing).agg(F.sum("bytes")).collect()
 
-    return _land_members(spark, [(r["member"], f"{landing}/{r['member']}") for r in listed], out)
+    return _land_members(spark, [(r["member"], f"{landing}/{r['member']}") for r in listed], out, names, csv_options)
 
 
 def land_csv(
@@ -207,21 +221,26 @@ def land_csv(
     csv_file: str,
     lake: str,
     name: str | None = None,
-) -> tuple[str, str]:
+    **csv_options,
+) -> tuple[str, str] | None:
     """Publish one CSV extract to the lake and convert it to Parquet (full refresh).
 
     The raw file is copied byte for byte to ``<lake>/raw/<name>.csv`` (blanks
     and all), then read in the extract format and written as Parquet to
     ``<lake>/parquet/<name>``, replacing any earlier load. Returns the raw and
-    Parquet locations.
+    Parquet locations, or None for a file that doesn't end in '.csv', which is
+    left alone. ``csv_options`` go to ``read_csv``.
     """
-    stem = name or csv_table_name(csv_file) or posixpath.splitext(posixpath.basename(csv_file))[0]
+    stem = csv_table_name(csv_file)
+    if stem is None:
+        return None
+    stem = name or stem
     base = lake.rstrip("/")
     raw = f"{base}/raw/{stem}.csv"
     parquet = f"{base}/parquet/{stem}"
     listing = list_files(spark, csv_file).select("path", F.lit(raw).alias("target"))
     copy_files(listing).agg(F.sum("bytes")).collect()
-    read_csv(spark, raw).write.mode("overwrite").parquet(parquet)
+    read_csv(spark, raw, **csv_options).write.mode("overwrite").parquet(parquet)
     return raw, parquet
 
 

@@ -30,14 +30,22 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Open table ``name`` of dataset ``folder``.
 
-    Tables with a declared schema are read with it, so a folder of many files
-    needs no footer merge and a column-type drift fails loudly.
+    Tables with a declared schema are read with it. A declared column that the
+    files lack, for one because it was renamed, raises; it would read as NULL.
     """
-    reader = spark.read
     declared = schemas.DECLARED.get(name)
-    if declared is not None:
-        reader = reader.schema(declared)
-    return reader.parquet(table_path(folder, name))
+    stored = stored_table(spark, folder, name)
+    if declared is None:
+        return stored
+    missing = {c.lower() for c in declared.names} - {c.lower() for c in stored.columns}
+    if missing:
+        raise ValueError(f"table {name} lacks columns {sorted(missing)}; it has {stored.columns}")
+    return spark.read.schema(declared).parquet(table_path(folder, name))
+
+
+def stored_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Table ``name`` with columns named and typed as its files have them."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def daily_country(spark: SparkSession, folder: str) -> DataFrame:

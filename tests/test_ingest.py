@@ -236,3 +236,51 @@ def test_materialize_as_view_and_as_table(spark, scratch):
     assert again.count() == 1 and os.path.isdir(location)
     with pytest.raises(ValueError):
         catalog.materialize(df, "no_location", "table")
+
+
+def test_other_extensions_are_not_converted(spark, scratch):
+    src = _folder(scratch, {"notes.txt": "a,b\n1,2\n"})
+    out = tempfile.mkdtemp(prefix="lake-", dir=scratch)
+    assert lake.land_csv(spark, os.path.join(src, "notes.txt"), out) is None
+    assert os.listdir(out) == []
+
+
+def test_a_load_that_lost_a_table_is_done_again(spark, scratch):
+    archive = _zip(scratch, {"one.csv": "a\n1\n", "two.csv": "a\n2\n"})
+    out = tempfile.mkdtemp(prefix="lake-", dir=scratch)
+    lake.land_archive(spark, archive, out, "ds")
+    os.rename(f"{out}/ds/two", f"{out}/lost")
+    lake.land_archive(spark, archive, out, "ds")
+    assert spark.read.parquet(f"{out}/ds/two").count() == 1
+
+
+def test_landing_takes_csv_options_and_table_names(spark, scratch):
+    src = _folder(scratch, {"raw extract.csv": "a,b\nNA,x\n3,y\n"})
+    out = tempfile.mkdtemp(prefix="lake-", dir=scratch)
+    manifest = lake.land_folder(spark, src, out, "ds", names={"raw extract": "clean"}, null_tokens=("NA",)).first()
+    assert (manifest["table"], manifest["rows"]) == ("clean", 2)
+    assert dict(spark.read.parquet(f"{out}/ds/clean").dtypes)["a"] == "bigint"
+
+
+def test_a_kept_table_must_point_to_the_dataset(spark, scratch):
+    out = tempfile.mkdtemp(prefix="lake-", dir=scratch)
+    for folder in ("old", "new"):
+        spark.range(2).write.parquet(f"{out}/{folder}/one")
+    ns = f"kept_{os.getpid()}"
+    catalog.register_dataset(spark, ns, f"{out}/old", namespace_location=f"{out}/{ns}.db")
+    assert catalog.register_dataset(spark, ns, f"{out}/old", if_exists="keep").first()["rows"] == 2
+    with pytest.raises(ValueError, match="is registered at"):
+        catalog.register_dataset(spark, ns, f"{out}/new", if_exists="keep")
+
+
+def test_a_renamed_column_is_reported(spark, scratch):
+    from epistats.plans import checks
+    from epistats.schemas import WORLD_DAILY
+    from epistats.sources import tables
+
+    out = tempfile.mkdtemp(prefix="lake-", dir=scratch)
+    spark.createDataFrame([], WORLD_DAILY).withColumnRenamed("Confirmed", "Cases").write.parquet(f"{out}/world_daily.parquet")
+    with pytest.raises(ValueError, match="lacks columns .*confirmed"):
+        tables.world_daily(spark, out)
+    stored = checks.null_profile(tables.stored_table(spark, out, "world_daily"), "world_daily")
+    assert "Cases" in str(stored.collect())

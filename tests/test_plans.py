@@ -58,3 +58,29 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, folder):
     assert "GreaterThan(Confirmed,0)" in first
     violations = _plan(jobs.active_identity_violations(spark, folder))
     assert "IsNotNull(Active)" in violations
+
+
+def test_monthly_ranking_is_split_by_ranges(spark, folder):
+    plan = _plan(jobs.country_monthly(spark, folder))
+    assert "hashpartitioning(Month_date" in plan
+    keys = [part.split(")")[0] for part in plan.split("hashpartitioning(Month_date")[1:]]
+    assert all("," in k.rsplit(",", 1)[0] for k in keys), keys
+
+
+def test_python_workers_need_no_package_on_their_path(data_root, scratch):
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    code = f"""
+import sys
+sys.path.insert(0, {str(Path(jobs.__file__).resolve().parents[1])!r})
+from pyspark.sql import SparkSession
+from epistats import jobs
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+print("rows", jobs.doubling_time(spark, {data_root + "/sf0.001"!r}).count())
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=scratch, env=env, capture_output=True, text=True, timeout=300)
+    assert "rows " in done.stdout, done.stderr[-2000:]
