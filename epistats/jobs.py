@@ -286,6 +286,21 @@ def county_new_from_cumulative(spark: SparkSession, folder: str) -> DataFrame:
     return county.county_new_from_cumulative(_county(spark, folder))
 
 
+def county_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest totals, population, band and cases per head of each county."""
+    return county.county_profile(_county(spark, folder), tables.county_population(spark, folder))
+
+
+def state_incidence_7day(spark: SparkSession, folder: str) -> DataFrame:
+    """New cases of the last seven days per 100,000 residents, per state and day."""
+    return county.state_incidence_7day(_county(spark, folder), tables.county_population(spark, folder))
+
+
+def clean_daily_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The repaired daily feed, written as a lake table below the session's shared folder and read back."""
+    return lake.write_table(quality.clean_daily_feed(_daily(spark, folder)), f"{work_folder(spark, 'clean-daily')}/daily_country")
+
+
 def state_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Running totals per state and day."""
     return county.state_daily_rollup(_county(spark, folder))

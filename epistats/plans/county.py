@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from epistats.functions import day_number, month_start, week_start
+from epistats.functions import day_number, month_start, population_band, safe_ratio, week_start
 from epistats.operators.ranking import (
     number_within,
     number_within_large_groups,
@@ -335,3 +335,58 @@ def state_hotspot_alerts(county: DataFrame, min_cases: int = 50, factor: int = 2
     return scored.where(
         (F.col("new_7d") >= min_cases) & (F.col("new_7d") >= F.lit(factor) * F.col("prev_7d"))
     )
+
+
+def county_profile(county: DataFrame, population: DataFrame) -> DataFrame:
+    """Each county's latest totals with its population, band and exact cases per head.
+
+    Rows are first reduced per county and its names, then to the latest of
+    them; counties without a population row have NULL there.
+    """
+    named = county.groupBy("UID", "Province_State", "Combined_Key").agg(
+        F.max("Date").alias("Date"), F.max_by("Confirmed", "Date").alias("Confirmed"), F.max_by("Deaths", "Date").alias("Deaths")
+    )
+    latest = named.groupBy("UID").agg(F.max_by(F.struct("Province_State", "Combined_Key", "Confirmed", "Deaths"), "Date").alias("_l"))
+    return latest.select("UID", "_l.*").join(population.select("UID", "Population"), "UID", "left").select(
+        "UID",
+        "Province_State",
+        "Combined_Key",
+        "Population",
+        population_band("Population").alias("Population_Category"),
+        "Confirmed",
+        "Deaths",
+        safe_ratio("Confirmed", "Population").alias("Population_COVID_ratio"),
+    )
+
+
+def state_incidence_7day(county: DataFrame, population: DataFrame) -> DataFrame:
+    """New cases of the last seven days per 100,000 residents, for each state and day with reports.
+
+    The population is that of all the state's counties, whether they report or not.
+    """
+    per_day = with_daily_new(county_days(county)).groupBy("Province_State", "Date").agg(F.sum("new_confirmed").alias("_new"))
+    last7 = Window.partitionBy("Province_State").orderBy(day_number("Date")).rangeBetween(-6, 0)
+    residents = population.groupBy("Province_State").agg(F.sum("Population").alias("Population"))
+    rows = per_day.withColumn("new_cases_7d", F.sum("_new").over(last7)).join(residents, "Province_State", "left")
+    incidence = F.when(F.col("Population") != 0, 100000 * F.col("new_cases_7d") / F.col("Population"))
+    return rows.select("Province_State", "Date", "new_cases_7d", "Population", incidence.alias("incidence_7d"))
+
+
+def compare_loads(before: DataFrame, after: DataFrame) -> DataFrame:
+    """County reports that a new load added, removed or revised, matched on (UID, Date).
+
+    Copies of a report count once. Both loads go through one aggregate, so
+    copies collapse in each task and nothing is joined.
+    """
+    sides = [df.select("UID", "Date", "Confirmed", "Deaths", F.lit(new).alias("_new")) for df, new in ((before, False), (after, True))]
+    columns = {"confirmed": "Confirmed", "deaths": "Deaths"}
+    reports = sides[0].union(sides[1]).groupBy("UID", "Date").agg(
+        F.bool_or(~F.col("_new")).alias("_was"),
+        F.bool_or("_new").alias("_is"),
+        *(F.max(F.when(F.col("_new") == new, F.col(c))).alias(f"{n}_{when}") for n, c in columns.items() for when, new in (("before", False), ("after", True))),
+    )
+    same = F.col("confirmed_before").eqNullSafe(F.col("confirmed_after")) & F.col("deaths_before").eqNullSafe(F.col("deaths_after"))
+    change = F.when(~F.col("_was"), "added").when(~F.col("_is"), "removed").when(~same, "revised")
+    return reports.withColumn("change", change).where("change is not null").select(
+        "UID", "Date", "change", "confirmed_before", "confirmed_after", "deaths_before", "deaths_after"
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from epistats.functions import normal_name, trim_blanks
 from epistats.operators.rows import distinct_rows
 from epistats.operators.series import fill_days, gap_dates, previous_report
-from epistats.schemas import AREA_KEYS
+from epistats.schemas import AREA_KEYS, DAILY_MEASURES
 
 DAILY_COLUMNS = (
     "Date",
@@ -244,3 +244,28 @@ def area_reporting_completeness(daily: DataFrame) -> DataFrame:
         "reported_days",
         (F.col("reported_days").cast("double") / span.cast("double")).alias("completeness"),
     )
+
+
+def clean_daily_feed(daily: DataFrame) -> DataFrame:
+    """The daily feed with one spelling and one region label per country, and one row per area and day.
+
+    Spellings equal but for surrounding blanks and letter case are one country;
+    it gets the spelling and the non-NULL label that most of its rows have, on
+    ties the lowest. An area's repeated reports of a day become one, with the
+    largest value of each measure. Rows without an area may be different areas,
+    so only exact repeats of them are dropped.
+    """
+    normal = normal_name("Country_region")
+    counts = daily.groupBy(normal.alias("_normal"), "Country_region", "WHO_Region").agg(F.count(F.lit(1)).alias("_rows"))
+
+    def most_common(value: str, name: str) -> DataFrame:
+        rows = counts.where(F.col(value).isNotNull()).groupBy("_normal", value).agg(F.sum("_rows").alias("_rows"))
+        return rows.groupBy("_normal").agg(F.min(F.struct(-F.col("_rows"), value))[value].alias(name))
+
+    names = most_common("Country_region", "Country").join(most_common("WHO_Region", "_region"), "_normal", "left")
+    repaired = daily.withColumn("_normal", normal).join(names, "_normal").select(
+        "Date", "Country", "Province_State", *DAILY_MEASURES, F.col("_region").alias("WHO_Region")
+    )
+    areas = repaired.where("Province_State is not null").groupBy("Date", "Country", "Province_State", "WHO_Region")
+    merged = areas.agg(*(F.max(m).alias(m) for m in DAILY_MEASURES)).select(*repaired.columns)
+    return merged.union(repaired.where("Province_State is null").distinct())

@@ -58,6 +58,11 @@ def county_daily(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, COUNTY_DAILY)
 
 
+def county_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Residents per county of the federal country."""
+    return stored_table(spark, folder, "county_population")
+
+
 def country_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Latest totals and population per country."""
     return read_table(spark, folder, COUNTRY_SNAPSHOT)

@@ -21,7 +21,7 @@ def reference_sql(name: str) -> str:
 
 def duck_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for t in DATASET_TABLES:
+    for t in (*DATASET_TABLES, "county_population"):
         path = Path(folder) / f"{t}.parquet"
         if path.exists():
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")

@@ -191,3 +191,29 @@ def test_starter_models_and_column_tests(spark):
     assert [(r["value"], r["rows"]) for r in checks.check_unique(ours, "id").collect()] == [(1, 2)]
     assert checks.check_not_null(ours, "id").count() == 2
     assert checks.test_failures(ours, "id", "unique").collect()[0][0] == 1
+
+
+def test_compare_loads_reports_each_kind_of_change(spark):
+    from epistats.plans.county import compare_loads
+
+    columns = "UID long, Date int, Confirmed long, Deaths long"
+    before = spark.createDataFrame([(1, 1, 5, 0), (1, 1, 5, 0), (1, 2, 6, 0), (2, 1, 7, None), (3, 1, 1, 1)], columns)
+    after = spark.createDataFrame([(1, 1, 5, 0), (1, 2, 6, 1), (2, 1, 7, None), (4, 1, 2, 0), (4, 1, 2, 0)], columns)
+    assert sorted(map(tuple, compare_loads(before, after).collect())) == [
+        (1, 2, "revised", 6, 6, 0, 1), (3, 1, "removed", 1, None, 1, None), (4, 1, "added", None, 2, None, 0)
+    ]
+    assert compare_loads(before, before).count() == 0
+
+
+def test_clean_daily_feed_merges_spellings_and_areas(spark):
+    from epistats.plans.quality import clean_daily_feed
+    from epistats.schemas import DAILY_COUNTRY
+
+    def row(country, area, confirmed, region):
+        return (None, country, area, confirmed, None, 1, None, None, None, None, region)
+
+    # made-up rows: three spellings of one country, an area reported twice, and two national rows of which one is repeated
+    rows = [row("Nyro", "A", 3, "Asia"), row("Nyro ", "A", 5, "asia"), row("NYRO", None, 1, None), row("Nyro", None, 1, "Asia"), row("Nyro", None, 2, "Asia")]
+    cleaned = clean_daily_feed(spark.createDataFrame(rows, DAILY_COUNTRY))
+    found = cleaned.select("Country", "Province_State", "Confirmed", "WHO_Region").collect()
+    assert sorted(map(tuple, found), key=str) == sorted([("Nyro", "A", 5, "Asia"), ("Nyro", None, 1, "Asia"), ("Nyro", None, 2, "Asia")], key=str)

@@ -8,7 +8,7 @@ import pytest
 
 from epistats import jobs
 
-STORING = {"country_day_totals", "run_models_and_tests"}
+STORING = {"clean_daily_feed", "country_day_totals", "run_models_and_tests"}
 NAMES = sorted(
     name
     for name, fn in inspect.getmembers(jobs, inspect.isfunction)
