@@ -262,15 +262,31 @@ def train(docs: DataFrame, text: str = "text", folder: str | None = None) -> Pai
     return model
 
 
+def _reached(counts: np.ndarray, aims: np.ndarray, step: int = 1 << 22) -> tuple[np.ndarray, np.ndarray]:
+    """For each aim the place where the running sum of ``counts`` reaches it, and the sum before that place.
+
+    Sums go through ``step`` counts at a time, so that mapped counts are never held whole.
+    """
+    starts = np.arange(0, len(counts), step)
+    before = np.cumsum([0, *(int(counts[i : i + step].sum()) for i in starts)])
+    piece = np.minimum(np.searchsorted(before[1:], aims), len(starts) - 1)
+    place, sums = np.zeros(len(aims), np.int64), np.zeros(len(aims), np.int64)
+    for i in np.unique(piece):
+        own, part = piece == i, counts[starts[i] : starts[i] + step]
+        through = before[i] + np.cumsum(part)
+        at = np.minimum(np.searchsorted(through, aims[own]), len(part) - 1)
+        place[own], sums[own] = starts[i] + at, through[at] - part[at]
+    return place, sums
+
+
 def _pair_bounds(model: PairModel, ranges: int) -> np.ndarray:
     """Ranges of pairs with about as many tokens each, if words followed each other by chance. A frequent word's pairs are cut by the second word."""
     if not model.n_words:
         return np.zeros(0, np.uint64)
-    through = np.cumsum(model.word_counts)
     aim = np.arange(1, ranges) * (model.n_tokens / ranges)
-    first = np.minimum(np.searchsorted(through, aim), model.n_words - 1)
-    part = (aim - (through[first] - model.word_counts[first])) / model.word_counts[first]
-    second = np.searchsorted(through, np.clip(part, 0, 1) * model.n_tokens)
+    first, before = _reached(model.word_counts, aim)
+    part = (aim - before) / model.word_counts[first]
+    second, _ = _reached(model.word_counts, np.clip(part, 0, 1) * model.n_tokens)
     return np.unique(first.astype(np.uint64) << np.uint64(32) | second.astype(np.uint64))
 
 

@@ -46,6 +46,16 @@ def test_language_model_beats_word_counts_on_held_out_texts(spark, data_root):
     assert total[1] > 0.95 * total[0]
 
 
+def test_running_sums_are_reached_piece_by_piece():
+    counts = np.array([3, 1, 4, 1, 5, 9, 2])
+    through = np.cumsum(counts)
+    aims = np.array([25, 0.5, 3, 3.5, 9, 24, 8])
+    expected = np.searchsorted(through, aims)
+    for step in (1, 2, 3, 100):
+        place, before = ngrams._reached(counts, aims, step)
+        assert (place == expected).all() and (before == (through - counts)[expected]).all()
+
+
 def test_model_of_nothing(spark):
     empty = ngrams.train(spark.createDataFrame([], "text string"))
     assert empty.score(pa.array(["a b", None])).to_pylist()[0]["score"] == 0
