@@ -301,6 +301,11 @@ def clean_daily_feed(spark: SparkSession, folder: str) -> DataFrame:
     return lake.write_table(quality.clean_daily_feed(_daily(spark, folder)), f"{work_folder(spark, 'clean-daily')}/daily_country")
 
 
+def restate_county_history(spark: SparkSession, folder: str) -> DataFrame:
+    """County totals with later corrections carried back, so that they never fall."""
+    return county.restate_county_history(_county(spark, folder))
+
+
 def state_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Running totals per state and day."""
     return county.state_daily_rollup(_county(spark, folder))
@@ -404,3 +409,9 @@ def run_models_and_tests(spark: SparkSession, folder: str) -> DataFrame:
     return runs.run_models_and_tests(
         spark, _daily(spark, folder), tables.country_snapshot(spark, folder), location
     )
+
+
+def country_model_tests(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the three country models and test every column for NULLs and the profile's countries for repeats."""
+    built = runs.build_models(spark, _daily(spark, folder), tables.country_snapshot(spark, folder))
+    return runs.column_tests(built, unique=[("country_profile", "Country")])

@@ -58,6 +58,23 @@ def county_new_from_cumulative(county: DataFrame) -> DataFrame:
     )
 
 
+def restate_county_history(county: DataFrame) -> DataFrame:
+    """Running totals with later corrections carried back, and the daily counts that follow from them.
+
+    A restated total is the smallest one that the county reports on that date
+    or any later one, so totals never fall and daily counts are never
+    negative. Windows run from the latest date back: the smallest total so far
+    and the row after it (the date before) then share one sort.
+    """
+    back = Window.partitionBy("UID").orderBy(F.desc("Date"))
+    totals, zero = {"Confirmed": "new_confirmed", "Deaths": "new_deaths"}, F.lit(0).cast("long")
+    from_here = back.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    restated = county_days(county).select("UID", "Date", *(F.min(c).over(from_here).alias(c) for c in totals))
+    return restated.select(
+        "UID", "Date", *totals, *((F.col(c) - F.coalesce(F.lead(c).over(back), zero)).alias(new) for c, new in totals.items())
+    )
+
+
 def state_daily_rollup(county: DataFrame) -> DataFrame:
     """Running totals per state and day, summed from one row per county and day.
 
@@ -105,15 +122,17 @@ def state_weekly_ranking(county: DataFrame) -> DataFrame:
     return ranked.select("Week_date", "Province_State", "new_confirmed", "new_deaths", "rn")
 
 
-def _latest_per_county(county: DataFrame) -> DataFrame:
-    """Each county's row on its latest date, from one partial/final aggregate per UID."""
-    latest = county.groupBy("UID").agg(
-        F.max_by(
-            F.struct("Province_State", "Combined_Key", "Admin2", "Lat", "Long_", "Confirmed", "Deaths"),
-            "Date",
-        ).alias("_row"),
-        F.max("Date").alias("Date"),
-    )
+def _latest_per_county(county: DataFrame, *named: str) -> DataFrame:
+    """Each county's latest totals, with its columns ``named`` on that date.
+
+    The raw rows are grouped by the county and these columns, so that only
+    numbers are aggregated: Spark hashes such groups, but would sort all rows
+    to carry texts in an aggregate. What is left, nearly one row per county,
+    is then reduced to the latest.
+    """
+    totals = ("Confirmed", "Deaths")
+    per_name = county.groupBy("UID", *named).agg(F.max("Date").alias("Date"), *(F.max_by(c, "Date").alias(c) for c in totals))
+    latest = per_name.groupBy("UID").agg(F.max_by(F.struct(*named, *totals), "Date").alias("_row"), F.max("Date").alias("Date"))
     return latest.select("UID", "Date", "_row.*")
 
 
@@ -122,15 +141,22 @@ def county_hotspots_14day(county: DataFrame, k: int = 5, days: int = 14) -> Data
 
     D is the latest date in the table (a scalar subquery). Per county, new
     cases are its latest Confirmed on or before D minus its latest Confirmed
-    on or before D - ``days`` (0 if none); both come from one aggregate per
-    UID. The top-k per state is a row-number filter, which Spark turns into a
+    on or before D - ``days`` (0 if none); both come from one pass over the
+    rows, grouped with their names as in ``_latest_per_county``. The top-k per state is a row-number filter, which Spark turns into a
     per-task group limit before the shuffle.
     """
     d_max = county.agg(F.max("Date")).scalar()
     cutoff = F.date_sub(d_max, days)
-    per_county = county.groupBy("UID").agg(
+    earlier = F.when(F.col("Date") <= cutoff, F.col("Date"))
+    per_name = county.groupBy("UID", "Province_State", "Combined_Key").agg(
+        F.max("Date").alias("Date"),
+        F.max_by("Confirmed", "Date").alias("Confirmed"),
+        F.max(earlier).alias("_earlier"),
+        F.max_by("Confirmed", earlier).alias("_then"),
+    )
+    per_county = per_name.groupBy("UID").agg(
         F.max_by(F.struct("Province_State", "Combined_Key", "Confirmed"), "Date").alias("_now"),
-        F.max_by(F.col("Confirmed"), F.when(F.col("Date") <= cutoff, F.col("Date"))).alias("_then"),
+        F.max_by("_then", "_earlier").alias("_then"),
     )
     scored = per_county.select(
         F.col("_now.Province_State").alias("Province_State"),
@@ -146,7 +172,7 @@ def county_hotspots_14day(county: DataFrame, k: int = 5, days: int = 14) -> Data
 
 def unassigned_share_by_state(county: DataFrame) -> DataFrame:
     """Share of each state's latest confirmed total not assigned to a county."""
-    latest = _latest_per_county(county)
+    latest = _latest_per_county(county, "Province_State", "Admin2")
     admin = F.col("Admin2")
     unassigned = (admin == F.lit("Unassigned")) | admin.startswith("Out of ")
     g = latest.groupBy("Province_State").agg(
@@ -164,7 +190,7 @@ def unassigned_share_by_state(county: DataFrame) -> DataFrame:
 
 def county_geo_grid(county: DataFrame) -> DataFrame:
     """Latest county totals summed on a one-degree grid; unplaced areas left out."""
-    latest = _latest_per_county(county).where(~((F.col("Lat") == 0) & (F.col("Long_") == 0)))
+    latest = _latest_per_county(county, "Lat", "Long_").where(~((F.col("Lat") == 0) & (F.col("Long_") == 0)))
     return latest.groupBy(
         F.floor("Lat").cast("int").alias("cell_lat"), F.floor("Long_").cast("int").alias("cell_lon")
     ).agg(
@@ -178,6 +204,8 @@ def county_first_case(county: DataFrame) -> DataFrame:
     """The first date each county reported a confirmed case, with that row's state."""
     return (
         county.where(F.col("Confirmed") > 0)
+        .groupBy("UID", "Province_State")
+        .agg(F.min("Date").alias("Date"))  # nearly one row per county, before any text is aggregated
         .groupBy("UID")
         .agg(F.min_by("Province_State", "Date").alias("Province_State"), F.min("Date").alias("first_case_date"))
         .select("UID", "Province_State", "first_case_date")
@@ -340,14 +368,10 @@ def state_hotspot_alerts(county: DataFrame, min_cases: int = 50, factor: int = 2
 def county_profile(county: DataFrame, population: DataFrame) -> DataFrame:
     """Each county's latest totals with its population, band and exact cases per head.
 
-    Rows are first reduced per county and its names, then to the latest of
-    them; counties without a population row have NULL there.
+    Counties without a population row have NULL there.
     """
-    named = county.groupBy("UID", "Province_State", "Combined_Key").agg(
-        F.max("Date").alias("Date"), F.max_by("Confirmed", "Date").alias("Confirmed"), F.max_by("Deaths", "Date").alias("Deaths")
-    )
-    latest = named.groupBy("UID").agg(F.max_by(F.struct("Province_State", "Combined_Key", "Confirmed", "Deaths"), "Date").alias("_l"))
-    return latest.select("UID", "_l.*").join(population.select("UID", "Population"), "UID", "left").select(
+    latest = _latest_per_county(county, "Province_State", "Combined_Key")
+    return latest.join(population.select("UID", "Population"), "UID", "left").select(
         "UID",
         "Province_State",
         "Combined_Key",

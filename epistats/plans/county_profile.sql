@@ -10,5 +10,5 @@ r AS (
 )
 SELECT UID, Province_State, Combined_Key, Population,
        CASE WHEN Population > 100000000 THEN 'Large' WHEN Population >= 1000000 THEN 'Medium' ELSE 'Small' END AS Population_Category,
-       Confirmed, Deaths, CAST(((nine + 5000) // 10000) AS DECIMAL(26, 5)) / 100000 AS Population_COVID_ratio
+       Confirmed, Deaths, CAST(CAST((nine + 5000) // 10000 AS DECIMAL(26, 0)) * 0.00001 AS DECIMAL(26, 5)) AS Population_COVID_ratio
 FROM r

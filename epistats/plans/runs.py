@@ -6,6 +6,9 @@ is idempotent, so a run that stopped anywhere can simply be started again.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +38,25 @@ def build_models(spark: SparkSession, daily: DataFrame, snapshot: DataFrame) ->
     return {"country_profile": profile, "country_weekly": weekly, "country_monthly": monthly}
 
 
+def column_tests(built: Mapping[str, DataFrame], unique: Sequence[tuple[str, str]] = ()) -> DataFrame:
+    """(model, column, test, failures, passed) for 'not_null' on every column and 'unique' on the (model, column) named.
+
+    One pass over each model counts the NULLs of all its columns. A failed
+    test is a row like any other and stops nothing.
+    """
+    results = [
+        checks.null_profile(df, name).select(F.col("table").alias("model"), "column", F.lit("not_null").alias("test"), F.col("nulls").alias("failures"))
+        for name, df in built.items()
+    ]
+    results += [
+        checks.test_failures(built[model], column, "unique").select(
+            F.lit(model).alias("model"), F.lit(column).alias("column"), F.lit("unique").alias("test"), "failures"
+        )
+        for model, column in unique
+    ]
+    return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)
+
+
 def run_models_and_tests(
     spark: SparkSession, daily: DataFrame, snapshot: DataFrame, starter_location: str
 ) -> DataFrame:

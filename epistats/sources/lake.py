@@ -13,7 +13,7 @@ from __future__ import annotations
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -166,15 +166,26 @@ def land_folder(spark: SparkSession, folder: str, lake: str, dataset: str, names
     """Land every CSV file of ``folder`` as its own Parquet table, once.
 
     Each CSV file becomes ``<lake>/<dataset>/<stem>`` with its own schema
-    (the files are never read as one table: their columns differ). Other
+    (the files are never read as one table: their columns differ). A subfolder
+    counts as one file whose parts it holds, as Spark writes them. Other
     files are reported as skipped. The inputs are only read. ``names`` maps
     stems to other table names; ``csv_options`` go to ``read_csv``.
     """
     out = f"{lake.rstrip('/')}/{dataset}"
     if (landed := _landed(spark, out)) is not None:
         return landed
-    listed = list_files(spark, folder).select("path", "name").collect()
-    return _land_members(spark, [(r["name"], r["path"]) for r in listed], out, names, csv_options)
+    members = [(r["name"], r["path"]) for r in list_files(spark, folder).select("path", "name").collect()]
+    members += [(name, f"{folder.rstrip('/')}/{name}") for name in subfolders(folder)]
+    return _land_members(spark, members, out, names, csv_options)
+
+
+def declared_sources(manifest: DataFrame, declared: Sequence[str]) -> DataFrame:
+    """(source, file, status, rows): what was landed or skipped, and 'missing' for each declared table that no file gave."""
+    landed = manifest.select(F.col("table").alias("source"), F.col("member").alias("file"), "status", "rows")
+    wanted = manifest.sparkSession.createDataFrame([(name,) for name in declared], "source string")
+    missing = wanted.join(landed, "source", "left_anti")
+    none = F.lit(None)
+    return landed.union(missing.select("source", none.cast("string"), F.lit("missing"), none.cast("long")))
 
 
 def land_archive(

@@ -217,3 +217,26 @@ def test_clean_daily_feed_merges_spellings_and_areas(spark):
     cleaned = clean_daily_feed(spark.createDataFrame(rows, DAILY_COUNTRY))
     found = cleaned.select("Country", "Province_State", "Confirmed", "WHO_Region").collect()
     assert sorted(map(tuple, found), key=str) == sorted([("Nyro", "A", 5, "Asia"), ("Nyro", None, 1, "Asia"), ("Nyro", None, 2, "Asia")], key=str)
+
+
+def test_restated_history_never_falls(spark):
+    from epistats.plans.county import restate_county_history
+
+    columns = "UID long, Date int, Province_State string, Confirmed long, Deaths long"
+    # made-up reports: a correction on day 4 lowers days 2 and 3, one row comes twice, day 5 comes first
+    rows = [(1, 5, "S", 9, 1), (1, 1, "S", 3, 0), (1, 2, "S", 8, 2), (1, 2, "S", 8, 2), (1, 3, "S", 10, 2), (1, 4, "S", 6, 1), (2, 1, "S", 4, 0)]
+    restated = restate_county_history(spark.createDataFrame(rows, columns))
+    expected = [(1, 1, 3, 0, 3, 0), (1, 2, 6, 1, 3, 1), (1, 3, 6, 1, 0, 0), (1, 4, 6, 1, 0, 0), (1, 5, 9, 1, 3, 0), (2, 1, 4, 0, 4, 0)]
+    assert sorted(map(tuple, restated.collect())) == expected
+    again = restate_county_history(restated.selectExpr("UID", "Date", "'S' AS Province_State", "Confirmed", "Deaths"))
+    assert sorted(map(tuple, again.collect())) == expected
+
+
+def test_column_tests_report_failures_and_passes(spark):
+    from epistats.plans.runs import column_tests
+
+    model = spark.createDataFrame([("A", 1), ("A", None), (None, 2), (None, 3), ("a", 4)], "Country string, n long")
+    assert sorted(map(tuple, column_tests({"m": model}, [("m", "Country")]).collect())) == [
+        ("m", "Country", "not_null", 2, False), ("m", "Country", "unique", 1, False), ("m", "n", "not_null", 1, False)
+    ]
+    assert [r["passed"] for r in column_tests({"m": model.where("n = 1")}).collect()] == [True, True]

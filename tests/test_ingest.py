@@ -284,3 +284,28 @@ def test_a_renamed_column_is_reported(spark, scratch):
         tables.world_daily(spark, out)
     stored = checks.null_profile(tables.stored_table(spark, out, "world_daily"), "world_daily")
     assert "Cases" in str(stored.collect())
+
+
+def test_schema_with_null_tokens_keeps_texts(spark, scratch):
+    from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+
+    schema = StructType([StructField("day", DateType()), StructField("name", StringType()), StructField("n", LongType()), StructField("none", LongType())])
+    folder = os.path.join(scratch, "typed")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "t.csv"), "w", encoding="utf-8") as f:
+        f.write('day,name,n,none\n2020-01-02," two\nlines ",5,NA\nNA,NA,N/A,NA\n,"",,N/A\n2020-01-03,,7,NA\n')
+    found = read_csv(spark, os.path.join(folder, "t.csv"), schema=schema, multiline=True, null_tokens=("NA", "N/A"))
+    assert [f.dataType for f in found.schema] == [f.dataType for f in schema]
+    rows = [(str(r["day"]), r["name"], r["n"], r["none"]) for r in found.collect()]
+    assert rows == [("2020-01-02", " two\nlines ", 5, None), ("None", "NA", None, None), ("None", "", None, None), ("2020-01-03", None, 7, None)]
+
+
+def test_folder_of_parts_lands_as_one_table_and_declared_sources_are_reported(spark, scratch):
+    folder = os.path.join(scratch, "in-parts")
+    spark.range(10).repartition(3).write.option("header", "true").csv(os.path.join(folder, "a.csv"))
+    spark.createDataFrame([("text",)], "value string").write.text(os.path.join(folder, "b.txt"))
+    manifest = lake.land_folder(spark, folder, os.path.join(scratch, "in-parts-lake"), "ds", names={"a": "first"})
+    report = lake.declared_sources(manifest, ["first", "second"])
+    assert sorted(map(tuple, report.collect()), key=str) == [
+        ("first", "a.csv", "loaded", 10), ("second", None, "missing", None), (None, "b.txt", "skipped", None)
+    ]

@@ -84,3 +84,13 @@ print("rows", jobs.doubling_time(spark, {data_root + "/sf0.001"!r}).count())
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", code], cwd=scratch, env=env, capture_output=True, text=True, timeout=300)
     assert "rows " in done.stdout, done.stderr[-2000:]
+
+
+@pytest.mark.parametrize("name", ["county_hotspots_14day", "unassigned_share_by_state", "county_geo_grid", "county_first_case", "county_profile"])
+def test_raw_county_rows_are_hashed_not_sorted(spark, folder, name):
+    """Going up from each scan, the first aggregate is a hash aggregate."""
+    lines = _plan(getattr(jobs, name)(spark, folder)).splitlines()
+    for at, line in enumerate(lines):
+        if "FileScan" in line and "UID" in line and "Date" in line:
+            above = [x for x in lines[:at] if "Aggregate" in x]
+            assert "HashAggregate" in above[-1], above[-1]
