@@ -1,10 +1,12 @@
 """Filters urls by written rules and by the reputation of their hosts.
 
 A host's share of bad pages is estimated from its labelled pages, shrunk by a
-beta-binomial prior towards its registered domain, which is shrunk towards its
-suffix, which is shrunk towards all pages. How strongly, the data say: the less
-hosts of a domain differ, the stronger the prior. A host is blocked only if the
-lower bound of its posterior is above a limit, so a few bad pages don't do it.
+beta-binomial prior towards the other hosts of its registered domain, which are
+shrunk towards the suffix's other domains, and those towards other suffixes. A
+host's own pages never count in its prior, so a lone host has that of the next
+level. How strong priors are, the data say: the less the hosts of a domain
+differ, the stronger. A host is blocked only if the lower bound of its posterior
+is above a limit, so a few bad pages don't do it.
 """
 
 from __future__ import annotations
@@ -62,16 +64,16 @@ def domains(host: Column, suffixes: Sequence[str] = ()) -> tuple[Column, Column]
     return F.when(rest == "", suffix).otherwise(F.concat_ws(".", F.substring_index(rest, ".", -1), suffix)), suffix
 
 
-def _strength(groups: DataFrame) -> float:
-    """How many labelled pages the prior counts for: from how far the groups (n, bad, expected) spread beyond chance."""
+def _strength(groups: DataFrame) -> float | None:
+    """How many labelled pages the prior counts for: from how far the groups (n, bad, expected) spread beyond chance. None if they are too few to say."""
     n, share = F.col("n"), F.col("bad") / F.col("n")
     s = groups.where("n > 0").agg(
-        F.count("*").alias("k"), F.sum(n).alias("n"), F.sum(n * n / 1.0).alias("nn"),
+        F.count("*").alias("k"), F.sum(n).alias("n"),
         F.sum(n * (share - F.col("expected")) ** 2).alias("between"), F.sum(n * share * (1 - share)).alias("within"),
     ).first()
     if s["k"] < 2 or s["n"] <= s["k"]:
-        return 10.0
-    between, within, size = s["between"] / (s["k"] - 1), s["within"] / (s["n"] - s["k"]), (s["n"] - s["nn"] / s["n"]) / (s["k"] - 1)
+        return None
+    between, within, size = s["between"] / s["k"], s["within"] / (s["n"] - s["k"]), s["n"] / s["k"]
     alike = (between - within) / max(between + (size - 1) * within, 1e-12)
     return min(max(1 / max(alike, 1e-6) - 1, 1.0), 1000.0)
 
@@ -89,16 +91,22 @@ def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = ()) -> DataFr
     hosts = outcomes.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).alias("bad"))
     hosts = hosts.withColumns({"domain": domain, "suffix": suffix}).checkpoint()
     total = hosts.agg(F.sum("n").alias("n"), F.sum("bad").alias("bad")).first()
-    above, level = F.lit(((total["bad"] or 0) + 0.5) / ((total["n"] or 0) + 1)), None
+    level = None
     for name, up in (("suffix", None), ("domain", "suffix"), ("host", "domain")):
-        keys = [k for k in (name, up) if k]
-        groups = hosts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
-        groups = groups.join(level, up) if level is not None else groups
-        groups = groups.withColumn("expected", above)
-        strength = _strength(groups)
-        alpha, beta = F.col("bad") + strength * F.col("expected"), F.col("n") - F.col("bad") + strength * (1 - F.col("expected"))
-        groups = groups.withColumns({"alpha": alpha, "beta": beta})
-        level, above = groups.select(name, (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("mean")), F.col("mean")
+        groups = hosts.groupBy(*(k for k in (name, up) if k)).agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
+        if level is None:
+            groups = groups.withColumns({"up_n": F.lit(total["n"] or 0), "up_bad": F.lit(total["bad"] or 0), "up_mean": F.lit(0.5), "up_strength": F.lit(10.0)})
+        else:
+            groups = groups.join(level, up)
+        # the prior is that of the parent's other groups; without labels there, it is the parent's own prior
+        others = F.col("up_n") - F.col("n")
+        groups = groups.withColumn("expected", (F.col("up_bad") - F.col("bad") + F.col("up_strength") * F.col("up_mean")) / (others + F.col("up_strength")))
+        own = F.lit(_strength(groups.where(others > 0))).cast("double")
+        groups = groups.withColumn("strength", F.coalesce(F.when(others > 0, own), "up_strength"))
+        level = groups.select(name, F.col("n").alias("up_n"), F.col("bad").alias("up_bad"), F.col("expected").alias("up_mean"), F.col("strength").alias("up_strength"))
+    alpha = F.col("bad") + F.col("strength") * F.col("expected")
+    beta = F.col("n") - F.col("bad") + F.col("strength") * (1 - F.col("expected"))
+    groups = groups.withColumns({"alpha": alpha, "beta": beta})
     mean, count = F.col("alpha") / (F.col("alpha") + F.col("beta")), F.col("alpha") + F.col("beta")
     margin = 1.645 * F.sqrt(mean * (1 - mean) / (count + 1))
     return groups.select("host", "n", "bad", "alpha", "beta", (mean - margin).alias("lower"), (mean + margin).alias("upper"))

@@ -162,3 +162,10 @@ def test_only_well_known_bad_hosts_are_blocked(spark):
     verdicts = {(r.host, r.verdict) for r in reputation.judge_urls(frame.drop("bad"), frame.drop("url"), []).collect()}
     assert ("bad.one.com", "block") in verdicts
     assert {h for h, v in verdicts if v == "allow"} >= {"good.two.com", "other.three.com", "quiet.two.com"}
+
+
+def test_one_bad_page_does_not_block_a_lone_host(spark):
+    shares = {f"h{i}.com": (10, 9 if i % 2 else 1) for i in range(20)} | {"new.com": (1, 1)}
+    outcomes = spark.createDataFrame([(h, int(i < bad)) for h, (n, bad) in shares.items() for i in range(n)], "host string, bad int")
+    lower = {r.host: r.lower for r in reputation.host_reputation(outcomes).collect()}
+    assert lower["new.com"] < 0.5 < lower["h1.com"] and lower["h0.com"] < 0.1
