@@ -76,7 +76,7 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's log10 probability under a word-pair model; a seventh of the documents is held out from training."""
+    """Every document's log10 probability under a model of three words; a seventh of the documents is held out from training."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = _fold("doc_id", 7) == 2
     model = ngrams.train(docs.where(~held_out))

@@ -39,6 +39,20 @@ def test_probabilities_after_every_context_sum_to_one(model):
         assert model.chances(np.full(len(following), before), following).sum() == pytest.approx(1)
 
 
+def test_probabilities_after_two_words_sum_to_one(model):
+    following = np.arange(-1, model.n_words)
+    for earlier in following:
+        for before in following:
+            assert model.chances(np.full(len(following), before), following, np.full(len(following), earlier)).sum() == pytest.approx(1)
+
+
+def test_phrases_count_beyond_the_word_before(spark):
+    texts = ["a x b", "c x d"] * 20  # x is followed by b and d alike; only the word before x tells which
+    model = ngrams.train(spark.createDataFrame([(t,) for t in texts], "text string"))
+    fits, mixed = (r["score"] for r in model.score(pa.array(["a x b", "a x d"])).to_pylist())
+    assert fits > mixed + 1
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumn("held", F.col("doc_id") % 5 == 0)
     score = ngrams.scorer(ngrams.train(docs.where("not held")))
