@@ -49,18 +49,18 @@ class NeighbourVote:
     vectors: np.ndarray
     labels: np.ndarray
     neighbours: int
+    mean: float  # of the labels of all labelled documents, for texts without words
 
     @classmethod
-    def fit(cls, counts: np.ndarray, labels: np.ndarray, dimensions: int, neighbours: int) -> NeighbourVote:
+    def fit(cls, counts: np.ndarray, labels: np.ndarray, dimensions: int, neighbours: int, mean: float) -> NeighbourVote:
         weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 0.05
         weights[-1] = max(weights[-1], 1)
         scaled = _unit(np.sqrt(counts) * weights.astype(np.float32))
         directions = np.linalg.eigh(scaled.T @ scaled)[1][:, -dimensions:].astype(np.float32)
-        return cls(weights.astype(np.float32), directions, _unit(scaled @ directions), labels.astype(np.float32), neighbours)
+        return cls(weights.astype(np.float32), directions, _unit(scaled @ directions), labels.astype(np.float32), neighbours, mean)
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        mean = self.labels.mean() if len(self.labels) else 0.5
-        out = np.full(len(texts), mean, np.float64)
+        mean, out = self.mean, np.full(len(texts), self.mean, np.float64)
         for at in range(0, len(texts) if len(self.labels) else 0, 1024):  # a block's products with all labelled vectors
             block = _unit(_unit(np.sqrt(features(texts[at : at + 1024])) * self.weights) @ self.directions)
             alike = block @ self.vectors.T
@@ -77,17 +77,24 @@ def quality_scorer(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text:
     It learns from at most ``sample`` labelled documents, those with the lowest
     hash of their id, so the vectors sent to every task stay below 3 MB at any
     size of the corpus. NULL labels, and labels without a document, are left
-    out. Only texts count. A text without words (or NULL) gets the sample's mean
-    label; without any labels, every text gets 0.5.
+    out. Of documents with the same id, it learns the text that sorts first.
+    Only texts count. A text without words (or NULL) gets the mean label of all
+    rows of the sample's documents; without any labels, every text gets 0.5.
     """
     labelled = labels.where(F.col(label).isNotNull()).select(F.col(id).alias("id"), F.col(label).cast("double").alias("label"))
     present = labelled.join(docs.select(F.col(id).alias("id")), "id", "left_semi")
     chosen = present.orderBy(F.xxhash64("id"), "id", "label").limit(sample)
     counts = text_udf(lambda: lambda texts: pa.array([row.tobytes() for row in features(texts)], pa.binary()), "binary")
-    rows = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(chosen), "id").select("id", "label", counts("text").alias("counts")).collect()
+    by_id = chosen.groupBy("id").agg(F.collect_list("label").alias("labels"))
+    found = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(F.broadcast(by_id), "id")
+    # an id may stand in any number of rows; one text of each is enough
+    found = found.groupBy("id").agg(F.min("text").alias("text"), F.first("labels").alias("labels"), F.count("*").alias("n"))
+    rows = found.select("id", "labels", "n", counts("text").alias("counts")).select("id", F.explode("labels").alias("label"), "n", "counts").collect()
     rows.sort(key=lambda r: (r["id"], r["label"], bytes(r["counts"])))
     matrix = np.frombuffer(b"".join(r["counts"] for r in rows), np.float32).reshape(len(rows), _COUNTS + 1)
-    model = NeighbourVote.fit(matrix, np.array([r["label"] for r in rows]), dimensions, neighbours)
+    given = np.array([r["label"] for r in rows])
+    mean = float(np.average(given, weights=[r["n"] for r in rows])) if rows else 0.5
+    model = NeighbourVote.fit(matrix, given, dimensions, neighbours, mean)
     sent = docs.sparkSession.sparkContext.broadcast(cloudpickle.dumps(model))
 
     def make():

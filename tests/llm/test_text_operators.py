@@ -150,3 +150,11 @@ def test_quality_of_odd_texts(spark):
     some = quality.quality_scorer(docs, spark.createDataFrame([(3, 1), (4, 0), (99, 1), (1, None)], "doc_id long, quality int"))
     scores = [r[0] for r in docs.select(some("text")).collect()]
     assert scores[0] == scores[1] == pytest.approx(2 / 3) and scores[2] == scores[3] > scores[4]
+
+
+def test_quality_learns_from_one_document_of_each_id(spark, monkeypatch):
+    learned, fit = [], quality.NeighbourVote.fit
+    monkeypatch.setattr(quality.NeighbourVote, "fit", lambda counts, labels, *rest: learned.append(sorted(labels)) or fit(counts, labels, *rest))
+    docs = spark.createDataFrame([(1, f"copy {i}") for i in range(50)] + [(2, "other words")], "doc_id long, text string")
+    quality.quality_scorer(docs, spark.createDataFrame([(1, 1), (2, 0), (2, 0)], "doc_id long, quality int"))
+    assert learned == [[0, 0, 1]]
