@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistats.llm import block_topk, chat, decontaminate, mixture, ngrams, quality, reputation, shards, simhash, token_counts
+from epistats.llm import block_topk, chat, decontaminate, divergence, mixture, ngrams, quality, repair, reputation, shards, simhash, token_counts
 
 # Written url rules: which hosts and paths are allowed or blocked whatever their reputation.
 URL_RULES = (
@@ -116,3 +116,22 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash over four words, and its group of those linked by four differing bits or fewer."""
     groups = simhash.near_duplicates(_table(spark, folder, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def repaired_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """For each of ``conversations`` the faults of its turns, the cheapest edits and what the repaired text reads."""
+    log = repair.repair_log(turns)
+    counts = [F.sum(F.when(F.col("fault") == f, F.col("times")).otherwise(0)).alias(f) for f in ("blank", "duplicate", "truncated")]
+    gaps = F.coalesce(F.max("turn") - F.min("turn") + 1 - F.size(F.collect_set("turn")), F.lit(0))
+    edits = F.sort_array(F.collect_list(F.struct("place", "edit", "times", F.when(F.col("edit") != "D", F.concat("role", F.lit(":"), "text")).alias("said"))))
+    found = log.groupBy("conv_id").agg(gaps.alias("gaps"), *counts, F.sum("illegal").alias("illegal"), F.sum("cost").alias("cost"), edits.alias("edits"))
+    letters = F.transform("edits", lambda e: F.repeat(e["edit"], e["times"].cast("int")))
+    found = found.select("*", F.array_join(letters, "").alias("audit"), F.sha2(F.array_join("edits.said", "\n"), 256).alias("repaired_sha256")).drop("edits")
+    none = dict.fromkeys(("gaps", "blank", "duplicate", "truncated", "illegal", "cost"), 0)
+    out = conversations.select("conv_id").distinct().join(found, "conv_id", "left")
+    return out.na.fill(none).na.fill({"audit": ""}).withColumn("repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)))
+
+
+def differing_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every source's words differ from those of the other sources in its language, and the terms that mark it."""
+    return divergence.source_divergence(_table(spark, folder, "documents"))
