@@ -90,7 +90,6 @@ def merged_prices(a: np.ndarray, p: np.ndarray, p0: int, b: np.ndarray, q: np.nd
 _SIDE = ("ids", "shares", "absent")
 
 
-@F.arrow_udf("struct<there: bigint, back: bigint>")
 def _merged(ids: pa.Array, shares: pa.Array, absent: pa.Array, ids2: pa.Array, shares2: pa.Array, absent2: pa.Array, size: pa.Array) -> pa.Array:
     def rows(lists: pa.Array) -> list[np.ndarray]:
         ends = lists.offsets.to_numpy()
@@ -146,7 +145,8 @@ def source_divergence(docs: DataFrame, of: str = "source", within: str = "lang",
     sides = sides.join(arrays, ["within", "of", "block"], "left").select("within", "block", "of", F.coalesce("all.id", F.array().cast("array<int>")).alias("ids"), F.coalesce("all.share", F.array().cast("array<bigint>")).alias("shares"), "absent")
     others = sides.join(sizes, ["within", "block"], "left").na.fill(0, "size").select("within", "block", "size", *(F.col(c).alias(f"{c}2") for c in ("of", *_SIDE)))
     pairs = sides.join(others, ["within", "block"]).where("of < of2")
-    pairs = pairs.select("within", "of", "of2", _merged(*_SIDE, *(f"{c}2" for c in _SIDE), "size").alias("sum"))
+    merged = F.arrow_udf(_merged, "there bigint, back bigint")
+    pairs = pairs.select("within", "of", "of2", merged(*_SIDE, *(f"{c}2" for c in _SIDE), "size").alias("sum"))
     pairs = pairs.groupBy("within", "of", "of2").agg(F.sum("sum.there").alias("there"), F.sum("sum.back").alias("back"))
     ways = F.array(F.struct("of", F.col("of2").alias("item"), F.col("there").alias("value")), F.struct(F.col("of2").alias("of"), F.col("of").alias("item"), F.col("back").alias("value")))
     pairs = pairs.select("within", F.inline(ways)).withColumn("part", F.lit("pair"))

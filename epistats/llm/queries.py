@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epistats.llm import block_topk, chat, decontaminate, divergence, mixture, ngrams, quality, repair, reputation, shards, simhash, token_counts
+from epistats.llm import block_topk, chat, decontaminate, divergence, html_text, mixture, ngrams, quality, repair, reputation, shards, simhash, token_counts
 
 # Written url rules: which hosts and paths are allowed or blocked whatever their reputation.
 URL_RULES = (
@@ -135,3 +135,10 @@ def repaired_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
 def differing_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far every source's words differ from those of the other sources in its language, and the terms that mark it."""
     return divergence.source_divergence(_table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text, without what surrounds it."""
+    extract = html_text.main_text(html_text.default_model(spark))
+    pages = _table(spark, folder, "pages").select("page_id", "url", extract("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
