@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from epistats.functions import month_start
 from epistats.plans import checks, county, models, quality, reports, runs, trends
 from epistats.session import work_folder
-from epistats.sources import lake, tables
+from epistats.sources import catalog, lake, tables
 
 
 def _view(df: DataFrame, name: str) -> DataFrame:
@@ -403,6 +403,15 @@ def country_day_totals(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select(*totals.columns)
 
 
+def publish_checked_models(spark: SparkSession, folder: str) -> DataFrame:
+    """The country models as catalog tables in a new namespace, rows without a key set apart; the tables' row counts."""
+    work = work_folder(spark, "publish")
+    namespace = f"models_{work[-12:]}"
+    catalog.create_namespace(spark, namespace, f"{work}/{namespace}.db")
+    built = runs.build_models(spark, tables.daily_country(spark, folder), tables.country_snapshot(spark, folder))
+    return runs.publish_models(built, runs.MODEL_KEYS, namespace, f"{work}/lake")
+
+
 def run_models_and_tests(spark: SparkSession, folder: str) -> DataFrame:
     """Build the models in dependency order, store the starter table, run the column tests."""
     location = f"{work_folder(spark, 'models')}/starter_first"

@@ -6,6 +6,8 @@ inspection; ``test_failures`` counts them for a run report.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,9 +31,10 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(F.col(column).isNull())
 
 
-def not_null_rows(df: DataFrame, column: str) -> DataFrame:
-    """Rows whose ``column`` is not NULL (the starter model's optional filter)."""
-    return df.where(F.col(column).isNotNull())
+def not_null_rows(df: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """The rows with a value in all of ``columns``, and the others; together they are all rows."""
+    present = reduce(lambda a, b: a & b, (F.col(c).isNotNull() for c in columns))
+    return df.where(present), df.where(~present)
 
 
 def test_failures(df: DataFrame, column: str, test: str) -> DataFrame:

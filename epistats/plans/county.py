@@ -414,3 +414,8 @@ def compare_loads(before: DataFrame, after: DataFrame) -> DataFrame:
     return reports.withColumn("change", change).where("change is not null").select(
         "UID", "Date", "change", "confirmed_before", "confirmed_after", "deaths_before", "deaths_after"
     )
+
+
+def monthly_reports(county: DataFrame, month: str = "Month_date") -> DataFrame:
+    """Rows and distinct counties of each ``month``, a column of the table; counts of a stored table's own partitions."""
+    return county.groupBy(month).agg(F.count(F.lit(1)).alias("rows"), F.countDistinct("UID").alias("counties"))

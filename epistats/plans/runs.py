@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistats.plans import checks, models
-from epistats.sources.catalog import materialize, register_dataset
+from epistats.session import shared_folder
+from epistats.sources.catalog import materialize, register_dataset, replace_rows
 from epistats.sources.lake import land_archive
 
 # The column tests declared on the starter models: (model, column, test).
@@ -38,6 +39,31 @@ def build_models(spark: SparkSession, daily: DataFrame, snapshot: DataFrame) ->
     return {"country_profile": profile, "country_weekly": weekly, "country_monthly": monthly}
 
 
+# The columns that identify a row of each model.
+MODEL_KEYS = {
+    "country_profile": ("WHO_Region", "Country", "Continent"),
+    "country_weekly": ("Week_date", "Country", "WHO_Region"),
+    "country_monthly": ("Month_date", "Country", "WHO_Region", "Population_Category", "New_Population", "Population_COVID_ratio"),
+}
+
+
+def publish_models(built: Mapping[str, DataFrame], keys: Mapping[str, Sequence[str]], namespace: str, folder: str) -> DataFrame:
+    """Store each model as the catalog table ``<namespace>.<model>``, and its rows without a key as ``<model>_rejected``.
+
+    A row is rejected when one of the model's ``keys`` is NULL; both tables have
+    the model's columns and values. Each model is computed once. Publishing again
+    replaces the rows of both tables, and readers of either find one whole load at
+    any time. Returns (model, stored, rejected) with the row counts of the tables.
+    """
+    counts = []
+    for model, df in built.items():
+        shared_folder(df.sparkSession)
+        parts = zip((model, f"{model}_rejected"), checks.not_null_rows(df.checkpoint(), *keys[model]))
+        stored, rejected = (replace_rows(rows, f"{namespace}.{name}", f"{folder.rstrip('/')}/{name}").agg(F.count("*")) for name, rows in parts)
+        counts.append(stored.toDF("stored").crossJoin(rejected.toDF("rejected")).select(F.lit(model).alias("model"), "stored", "rejected"))
+    return reduce(DataFrame.unionAll, counts)
+
+
 def column_tests(built: Mapping[str, DataFrame], unique: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """(model, column, test, failures, passed) for 'not_null' on every column and 'unique' on the (model, column) named.
 

@@ -1,14 +1,17 @@
 """Catalog: namespaces, external tables and stored models.
 
 Tables are unmanaged: the catalog records a location and the schema stored
-in the Parquet files, and dropping a table never deletes data. Models are
-session views by default; a model stored as a table is written to an
-explicit location, so a leftover warehouse folder can never block it.
+in the Parquet files, and dropping a table never deletes data. Of a table in
+folders, such as one a month, the catalog knows every folder, so a query that asks
+for one month lists and reads only that. Models are session views by default; a
+model stored as a table is written to an explicit location, so a leftover
+warehouse folder can never block it.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,13 +45,61 @@ def register_external(
 
     Without ``replace`` an existing name is an error;
     with it the old definition is dropped first (its data stays where it is).
+    Folders of a partitioned table are found; call ``refresh_partitions`` when
+    others have been added.
     """
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {_q(name)}")
     spark.catalog.createTable(name, path=location, source=source)
+    refresh_partitions(spark, name)
     return spark.table(name)
 
 
+def refresh_partitions(spark: SparkSession, name: str) -> None:
+    """Make the partitions that the catalog knows of table ``name`` those whose folders exist; does nothing if it has none."""
+    if any(c.isPartition for c in spark.catalog.listColumns(name)):
+        spark.sql(f"MSCK REPAIR TABLE {_q(name)} SYNC PARTITIONS")
+
+
+def refresh_session(spark: SparkSession, namespace: str) -> None:
+    """Make ``spark`` see what other sessions have stored in the tables of ``namespace``, also through views over them.
+
+    A session remembers the files of tables that it has read.
+    """
+    for table in spark.catalog.listTables(namespace):
+        if table.tableType != "VIEW" and not table.isTemporary:
+            spark.catalog.refreshTable(f"{_q(namespace)}.{_q(table.name)}")
+
+
+def replace_rows(df: DataFrame, name: str, folder: str) -> DataFrame:
+    """Full refresh of table ``name`` with the rows of ``df``, without a moment at which readers find less than one whole load.
+
+    Every load gets a folder of its own below ``folder``. The table points to
+    the one before until the new one is complete, then to that. A refresh that
+    stops leaves the table as it was, and the next one starts afresh. Earlier
+    loads stay, for queries that are still reading them; delete their folders
+    when none is. Other sessions that have read the table see the new load after ``refresh_session``.
+
+    ``df`` may read the table itself. An existing table must have the same columns
+    and no partitions. A name that is new is registered.
+    """
+    spark = df.sparkSession
+    load = f"{folder.rstrip('/')}/load-{uuid.uuid4().hex}"
+    exists = spark.catalog.tableExists(name)
+    if exists:
+        old = spark.table(name)
+        if [(f.name, f.dataType) for f in old.schema] != [(f.name, f.dataType) for f in df.schema]:
+            raise ValueError(f"{name} has columns {old.dtypes}, the new rows {df.dtypes}")
+        if any(c.isPartition for c in spark.catalog.listColumns(name)):
+            raise ValueError(f"{name} is partitioned; overwrite its partitions instead")
+    df.write.parquet(load)
+    if exists:
+        spark.sql(f"ALTER TABLE {_q(name)} SET LOCATION '{load}'")
+        spark.catalog.refreshTable(name)
+        return spark.table(name)
+    return register_external(spark, name, load)
+
+
 def register_dataset(
     spark: SparkSession,
     namespace: str,
@@ -76,7 +127,7 @@ def register_dataset(
             raise ValueError(f"{namespace}.{t} is registered at {kept}, not at {base}/{t}")
     for t in found:
         if t not in taken:
-            spark.catalog.createTable(f"{namespace}.{t}", path=f"{base}/{t}", source="parquet")
+            register_external(spark, f"{namespace}.{t}", f"{base}/{t}")
     counts = [
         spark.table(f"{namespace}.{t}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(namespace).alias("namespace"),

@@ -14,14 +14,15 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator, Mapping, Sequence
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, IntegerType, LongType, NumericType, StringType, StructField, StructType
 
 from epistats.sources.csv import read_csv
-from epistats.sources.files import copy_files, copy_stream, filesystem, list_files
+from epistats.sources.files import checksums, copy_files, copy_stream, filesystem, list_files
 
 MANIFEST_SCHEMA = StructType(
     [
@@ -179,6 +180,53 @@ def land_folder(spark: SparkSession, folder: str, lake: str, dataset: str, names
     return _land_members(spark, members, out, names, csv_options)
 
 
+def _delivered(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The checksum of every file of ``folder``; a subfolder counts as one file, whose parts it holds."""
+    inside = F.substring_index("path", f"{filesystem(folder)[1].rstrip('/')}/", -1)
+    files = list_files(spark, folder, recursive=True).select("path", "length")
+    parts = checksums(files).select(F.substring_index(inside, "/", 1).alias("file"), "path", "checksum")
+    every = F.transform(F.sort_array(F.collect_list(F.struct("path", "checksum"))), lambda part: part["checksum"])
+    return {r["file"]: r["checksum"] for r in parts.groupBy("file").agg(F.array_join(every, ",").alias("all")).select("file", F.sha2("all", 256).alias("checksum")).collect()}
+
+
+def land_changes(spark: SparkSession, folder: str, lake: str, dataset: str, names: Mapping[str, str] = {}, **csv_options) -> DataFrame:
+    """Land those CSV files of ``folder`` that are new, or whose bytes differ from what their table was landed from.
+
+    Returns (file, state, loaded, rows) for every file delivered or landed
+    before. States: 'new', 'changed', 'unchanged', 'missing' (not delivered
+    this time; its table stays) and 'skipped' (no CSV file). rows is the row
+    count of the file's table afterwards. Time stamps don't matter.
+
+    Files become tables as in ``land_folder``. Each table keeps the name and
+    checksum of its file inside its folder, written last. A load that stopped
+    has none there, so the next run lands that file again and no other.
+    """
+    out = f"{lake.rstrip('/')}/{dataset}"
+    delivered = _delivered(spark, folder)
+    check_table_names(list(delivered), names)
+    stamps = [f"{out}/{table}/{_SOURCE}" for table in subfolders(out) if path_exists(f"{out}/{table}/{_SOURCE}/_SUCCESS")]
+    landed = {r["file"]: r for r in spark.read.schema(_SOURCE_SCHEMA).parquet(*stamps).collect()} if stamps else {}
+    report = []
+    for file in sorted({*delivered, *landed}):
+        table = landed[file]["table"] if file in landed else csv_table_name(file)
+        if table is None:
+            report.append((file, "skipped", False, None))
+            continue
+        target = f"{out}/{names.get(table, table)}"
+        before, now = landed[file]["checksum"] if file in landed else None, delivered.get(file)
+        state = "missing" if now is None else "new" if before is None else "unchanged" if now == before else "changed"
+        if state in ("new", "changed"):
+            read_csv(spark, f"{folder.rstrip('/')}/{file}", **csv_options).write.mode("overwrite").parquet(target)
+            spark.createDataFrame([(file, table, now)], _SOURCE_SCHEMA).coalesce(1).write.parquet(f"{target}/{_SOURCE}")
+        report.append((file, state, state in ("new", "changed"), spark.read.parquet(target).count()))
+    return spark.createDataFrame(report, "file string, state string, loaded boolean, rows long")
+
+
+# Where a table keeps what it was landed from; readers don't see names with '_'.
+_SOURCE = "_source"
+_SOURCE_SCHEMA = "file string, table string, checksum string"
+
+
 def declared_sources(manifest: DataFrame, declared: Sequence[str]) -> DataFrame:
     """(source, file, status, rows): what was landed or skipped, and 'missing' for each declared table that no file gave."""
     landed = manifest.select(F.col("table").alias("source"), F.col("member").alias("file"), "status", "rows")
@@ -298,8 +346,38 @@ def write_table(df: DataFrame, location: str, mode: str = "overwrite", partition
     table is kept). ``partition_by`` lays the table out in folders so later
     filters on those columns skip whole partitions.
     """
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(location)
+    if partition_by:  # few files in each folder, and none too large
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode(mode).partitionBy(*partition_by).parquet(location)
     return df.sparkSession.read.parquet(location)
+
+
+def store_load(df: DataFrame, table: str, load: str) -> None:
+    """Store one load of a table whose columns may change from load to load; no other load is touched. Storing it again replaces it."""
+    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/{load}")
+
+
+def read_loads(spark: SparkSession, table: str) -> DataFrame:
+    """All loads below ``table`` as one table, each file read with the columns and types that it has.
+
+    Columns are matched by name, whatever their place or letter case. A load
+    that lacks a column has NULL there. Numbers of different types become the
+    wider one (whole numbers and fractions: double); other types must agree.
+    Loads that stopped before their end are left out. Loads with equal columns are
+    read together, so the plan grows with the changes, not with the loads.
+    """
+    alike: dict[str, list[str]] = {}
+    types: dict[str, tuple[str, DataType]] = {}
+    for load in subfolders(table):
+        path = f"{table.rstrip('/')}/{load}"
+        if not path_exists(f"{path}/_SUCCESS"):
+            continue
+        schema = spark.read.parquet(path).schema
+        alike.setdefault(schema.json(), []).append(path)
+        for field in schema:
+            other, kind = types.setdefault(field.name.lower(), (load, field.dataType))
+            if kind != field.dataType and not (isinstance(kind, NumericType) and isinstance(field.dataType, NumericType)):
+                raise ValueError(f"{field.name} is {kind.simpleString()} in {other} and {field.dataType.simpleString()} in {load}")
+    if not alike:
+        raise ValueError(f"{table} holds no complete load")
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), (spark.read.parquet(*paths) for paths in alike.values()))

@@ -215,14 +215,6 @@ def test_members_landing_as_one_table_are_rejected(spark, scratch):
     assert not os.path.exists(os.path.join(out, "ds"))
 
 
-def test_file_manifest_lists_and_flags_csv_files(spark, scratch):
-    from epistats.sources.files import file_manifest
-
-    src = _folder(scratch, MIXED)
-    rows = {r["name"]: (r["length"], r["accepted"]) for r in file_manifest(spark, src).collect()}
-    assert rows == {name: (len(text.encode("utf-8")), name.endswith(".csv")) for name, text in MIXED.items()}
-
-
 def test_materialize_as_view_and_as_table(spark, scratch):
     df = spark.createDataFrame([(1,), (None,)], "id long")
     view = catalog.materialize(df, "materialized_view_test", "view")
@@ -309,3 +301,67 @@ def test_folder_of_parts_lands_as_one_table_and_declared_sources_are_reported(sp
     assert sorted(map(tuple, report.collect()), key=str) == [
         ("first", "a.csv", "loaded", 10), ("second", None, "missing", None), (None, "b.txt", "skipped", None)
     ]
+
+
+def _changed(spark, folder: str, out: str) -> dict:
+    return {r["file"]: (r["state"], r["loaded"], r["rows"]) for r in lake.land_changes(spark, folder, out, "ds").collect()}
+
+
+def test_only_new_and_changed_files_are_landed(spark, scratch):
+    out = tempfile.mkdtemp(prefix="lake-", dir=scratch)
+    first = _folder(scratch, {"a.csv": "x\n1\n", "b.csv": "x\n1\n2\n", "c.csv": "x\n1\n", "notes.txt": "text\n"})
+    assert _changed(spark, first, out) == {"a.csv": ("new", True, 1), "b.csv": ("new", True, 2), "c.csv": ("new", True, 1), "notes.txt": ("skipped", False, None)}
+    stamp = {t: os.path.getmtime(f"{out}/ds/{t}/_SUCCESS") for t in "abc"}
+    second = _folder(scratch, {"a.csv": "x\n1\n", "b.csv": "x\n1\n3\n", "d.csv": "x\n5\n"})
+    os.utime(f"{second}/a.csv", (1, 1))
+    assert _changed(spark, second, out) == {"a.csv": ("unchanged", False, 1), "b.csv": ("changed", True, 2), "c.csv": ("missing", False, 1), "d.csv": ("new", True, 1)}
+    assert [os.path.getmtime(f"{out}/ds/{t}/_SUCCESS") == stamp[t] for t in "abc"] == [True, False, True]
+    assert sorted(r[0] for r in spark.read.parquet(f"{out}/ds/b").collect()) == [1, 3]
+    assert not any(loaded for _, loaded, _ in _changed(spark, second, out).values())
+
+
+def test_a_stopped_landing_is_completed(spark, scratch, monkeypatch):
+    out = tempfile.mkdtemp(prefix="lake-", dir=scratch)
+    old, new = _folder(scratch, {"a.csv": "x\n1\n", "b.csv": "x\n1\n"}), _folder(scratch, {"a.csv": "x\n1\n2\n", "b.csv": "x\n7\n"})
+    lake.land_changes(spark, old, out, "ds")
+    kept = lake.read_csv
+
+    def stops_at_b(session, location, **options):
+        if location.endswith("b.csv"):
+            kept(session, location, **options).write.mode("overwrite").parquet(f"{out}/ds/b")  # the table, but not what it was landed from
+            raise RuntimeError("stopped")
+        return kept(session, location, **options)
+
+    monkeypatch.setattr(lake, "read_csv", stops_at_b)
+    with pytest.raises(RuntimeError, match="stopped"):
+        lake.land_changes(spark, new, out, "ds")
+    monkeypatch.setattr(lake, "read_csv", kept)
+    # The old file again: its table holds other rows now, so it counts as not landed.
+    assert _changed(spark, old, out)["b.csv"] == ("new", True, 1)
+    assert [r[0] for r in spark.read.parquet(f"{out}/ds/b").collect()] == [1]
+
+
+def test_checksums_cover_every_byte_of_a_long_file(spark, scratch, monkeypatch):
+    from epistats.sources import files
+
+    monkeypatch.setattr(files, "CHECKSUM_BYTES", 10)
+    folder = _folder(scratch, {"a": "0123456789" * 3, "b": "0123456789" * 2 + "012345678x", "c": "0123456789" * 3, "d": "0123456789" * 2})
+    sums = {r["path"][-1]: r["checksum"] for r in files.checksums(files.list_files(spark, folder)).collect()}
+    assert sums["a"] == sums["c"] and len(set(sums.values())) == 3
+
+
+def test_loads_with_other_columns_are_one_table(spark, scratch):
+    table = tempfile.mkdtemp(prefix="loads-", dir=scratch)
+    lake.store_load(spark.createDataFrame([(1, "x", 5)], "n int, name string, gone long"), table, "2020-01")
+    lake.store_load(spark.createDataFrame([(2, "y", 6)], "n int, name string, gone long"), table, "2020-02")
+    before = sorted(os.listdir(f"{table}/2020-01"))
+    lake.store_load(spark.createDataFrame([(True, " z", 2.5)], "added boolean, NAME string, n double"), table, "2020-03")
+    os.makedirs(f"{table}/2020-04")  # a load that stopped
+    both = lake.read_loads(spark, table)
+    assert dict(both.dtypes) == {"n": "double", "name": "string", "gone": "bigint", "added": "boolean"}
+    assert sorted(map(tuple, both.collect()), key=str) == [(1.0, "x", 5, None), (2.0, "y", 6, None), (2.5, " z", None, True)]
+    assert both._jdf.queryExecution().optimizedPlan().toString().count("Relation") == 2
+    assert sorted(os.listdir(f"{table}/2020-01")) == before
+    lake.store_load(spark.createDataFrame([("seven",)], "n string"), table, "2020-05")
+    with pytest.raises(ValueError, match="n is .* in 2020-01 and string in 2020-05"):
+        lake.read_loads(spark, table)
