@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epistats.llm.columns import unused
 from epistats.llm.text import ALPHANUMERIC, LOW_BYTES, lanes, text_udf, words
 from epistats.session import shared_folder
 
@@ -130,7 +132,7 @@ def _pass(items: list[tuple[str, str | None]], size: int):
 
 
 def with_hits(docs: DataFrame, benchmark: DataFrame, name: str = "hits", text: str = "text", item_id: str = "item_id", item_text: str = "text", window: int = 13) -> DataFrame:
-    """``docs`` with a column ``name`` that tells which words stand in passages of benchmark items.
+    """``docs`` with a column ``name`` that tells which words stand in passages of benchmark items; it replaces one of that name.
 
     Words are runs of ASCII letters, digits and characters outside ASCII, with
     A-Z lower-cased. A passage is ``window`` consecutive words of an item, or
@@ -156,20 +158,43 @@ def with_hits(docs: DataFrame, benchmark: DataFrame, name: str = "hits", text: s
             names = pa.array(names, pa.string())
             return lambda texts: _hits(texts, *tables, names)
 
-        columns.append(f"{name}_{k}" if passes > 1 else name)
+        columns.append(unused([*docs.columns, name], f"pass_{k}")[0] if passes > 1 else name)
         docs = docs.withColumn(columns[-1], text_udf(make, _HITS)(F.col(text)))
         if passes > 1:  # else a task would hold the windows of all passes
             shared_folder(spark)
             docs = docs.checkpoint()
-    return docs if passes == 1 else docs.withColumn(name, _merged([F.col(c) for c in columns])).drop(*columns)
+    if passes == 1:
+        return docs
+    return docs.withColumn(name, _merged([F.col(c) for c in columns])).drop(*columns).withColumn(name, _with_n_hit(F.col(name)))
+
+
+def _joined_spans(n_words: pa.Array, spans: pa.Array) -> pa.Array:
+    """Each text's spans, in any order and overlapping, as stretches of hit words."""
+    many = pc.list_value_length(spans).to_numpy(zero_copy_only=False)
+    before = np.concatenate([[0], np.cumsum(n_words.to_numpy() + 1)])  # texts side by side, a word apart
+    text, flat = np.repeat(np.arange(len(many)), many), pc.list_flatten(spans)
+    begin, end = (flat.field(name).to_numpy() + before[text] for name in ("begin", "end"))
+    order = np.argsort(begin, kind="stable")
+    text, begin, end = text[order], begin[order], np.maximum.accumulate(end[order]) if len(order) else end
+    opens = np.ones(len(begin), bool)
+    opens[1:] = begin[1:] > end[:-1]
+    first = np.flatnonzero(opens)
+    last = np.concatenate([first[1:], [len(begin)]])[: len(first)] - 1
+    text, begin, end = text[first], begin[first] - before[text[first]], end[last] - before[text[first]]
+    joined = pa.StructArray.from_arrays([pa.array(begin), pa.array(end)], fields=list(_SPAN))
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(many) + 1)), pa.int32()), joined)
 
 
 def _merged(hits: list[Column]) -> Column:
-    """The hits of several passes as one; spans may then overlap."""
-    spans = F.array_sort(F.array_distinct(F.concat(*(h["spans"] for h in hits))))
-    hit = F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["begin"], s["end"] - 1))))
-    items = F.array_sort(F.array_distinct(F.concat(*(h["items"] for h in hits))))
-    return F.struct(hits[0]["n_words"].alias("n_words"), F.size(hit).cast("long").alias("n_hit"), items.alias("items"), spans.alias("spans"))
+    """The hits of several passes as one pass would give them."""
+    join = F.arrow_udf(_joined_spans, "array<struct<begin: long, end: long>>").asNondeterministic()
+    n_words, items = hits[0]["n_words"], F.array_sort(F.array_distinct(F.concat(*(h["items"] for h in hits))))
+    return F.struct(n_words.alias("n_words"), items.alias("items"), join(n_words, F.concat(*(h["spans"] for h in hits))).alias("spans"))
+
+
+def _with_n_hit(hits: Column) -> Column:
+    n_hit = F.aggregate(hits["spans"], F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["begin"])
+    return F.struct(hits["n_words"].alias("n_words"), n_hit.alias("n_hit"), hits["items"].alias("items"), hits["spans"].alias("spans"))
 
 
 def contaminated(hits: Column, one_in: int = 20) -> Column:

@@ -14,6 +14,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from epistats.llm.columns import unused
 from epistats.session import shared_folder
 
 Source = str | None
@@ -92,41 +93,48 @@ def _sources(column: Column) -> Column:
 
 
 def mix(docs: DataFrame, weights, share: float = 1.5, most: int = 2, seed: int = 0, id: str = "doc_id", sources: Column | str = "sources", size: Column | None = None, text: str = "text") -> tuple[DataFrame, dict[Source, tuple[int, float]]]:
-    """``docs`` with columns _size and _copies (how often the mix takes the document), and each source's (size, target).
+    """``docs`` with two more columns at the end, _size and _copies (how often the mix takes the document), and each source's (size, target).
 
     ``sources`` is the array of sources that a document belongs to; ``weights``
     gets their list (by code point, NULL last) and returns their weights. The
     mix has ``share`` times all words, at most ``most`` times a document.
     ``size`` is the number of words unless given. A document counts in full for
-    each of its sources' sizes, but its words go to one quota only.
+    each of its sources' sizes, but its words go to one quota only. NULL and
+    empty lists are no source, and such documents are never taken.
 
     Only totals reach the driver: one row for each set of sources that occurs.
     Documents are chosen in the order of a hash of id and text, up to where
     their words come nearest to the flow; the same seed chooses the same ones.
     Empty texts have size 0 and go with their neighbours by hash. Rows that
-    are alike are taken together.
+    are alike are taken together. If ``docs`` has a column of a new one's name,
+    the new ones begin with more underscores.
     """
     sources = F.col(sources) if isinstance(sources, str) else sources
+    sources = F.coalesce(sources, F.array().cast("array<string>"))
     shared_folder(docs.sparkSession)
+    size_name, copies_name, set_name, hash_name = unused(docs.columns, "size", "copies", "set", "hash")
     own = {"_set": _sources(sources), "_hash": F.xxhash64(F.lit(seed), F.col(id), F.col(text)), "_size": n_words(text) if size is None else size}
-    sized = docs.select(*(c.alias(name) for name, c in own.items()), sources.alias("_sources"))
-    sized = sized.groupBy("_set", "_hash").agg(F.sum("_size").alias("size"), F.first("_sources").alias("_sources")).checkpoint()
-    sets = {r["_set"]: (frozenset(r["_sources"]), r["size"]) for r in sized.groupBy("_set").agg(F.first("_sources").alias("_sources"), F.sum("size").alias("size")).collect()}
+    sized = docs.select(*(c.alias(name) for name, c in own.items()))
+    sized = sized.groupBy("_set", "_hash").agg(F.sum("_size").alias("size")).checkpoint()
+    members = F.from_json("_set", "s array<string>")["s"]
+    sets = {r["_set"]: (frozenset(r["members"]), r["size"]) for r in sized.groupBy("_set").agg(F.sum("size").alias("size")).withColumn("members", members).collect()}
     sizes: dict[Source, int] = {}
-    for members, words in sets.values():
-        for s in members:
+    for belongs, words in sets.values():
+        for s in belongs:
             sizes[s] = sizes.get(s, 0) + words
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
     aims = targets(sizes, dict(zip(order, weights(order))), share * sum(words for _, words in sets.values()), most)
     flow = route(dict(sets.values()), {s: round(t) for s, t in aims.items()}, most)
-    taken = {name: sum(flow[members].values()) for name, (members, _) in sets.items()}
+    taken = {name: sum(flow[belongs].values()) for name, (belongs, _) in sets.items()}
     rounds = {name: divmod(taken[name], words) if words else (0, 0) for name, (_, words) in sets.items()}
     cuts = _cuts(sized, {name: rest for name, (_, rest) in rounds.items() if rest})
     plan = [(name, whole, cuts.get(name)) for name, (whole, _) in rounds.items()]
-    plan = docs.sparkSession.createDataFrame(plan, "_set string, _whole int, _cut long")
-    copies = F.col("_whole") + F.when(F.col("_hash") <= F.col("_cut"), 1).otherwise(0)
-    mixed = docs.withColumns(own).join(F.broadcast(plan), "_set").withColumn("_copies", copies).drop("_set", "_hash", "_whole", "_cut")
-    return mixed, {s: (sizes[s], aims[s]) for s in order}
+    of, whole, cut = unused(docs.columns, "of", "whole", "cut")
+    plan = docs.sparkSession.createDataFrame(plan, f"{of} string, {whole} int, {cut} long")
+    copies = F.col(whole) + F.when(F.col(hash_name) <= F.col(cut), 1).otherwise(0)
+    mixed = docs.withColumns(dict(zip((set_name, hash_name, size_name), own.values())))
+    mixed = mixed.join(F.broadcast(plan), F.col(set_name) == F.col(of)).withColumn(copies_name, copies)
+    return mixed.drop(set_name, hash_name, of, whole, cut), {s: (sizes[s], aims[s]) for s in order}
 
 
 def _cuts(sized: DataFrame, words: Mapping[str, int]) -> dict[str, int]:
@@ -150,5 +158,6 @@ def _cuts(sized: DataFrame, words: Mapping[str, int]) -> dict[str, int]:
 
 
 def repeated(mixed: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """The mix itself: ``columns`` of each document as often as it is taken."""
-    return mixed.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*columns)
+    """The mix itself: ``columns`` of each document of ``mix`` as often as it is taken."""
+    copies, (copy,) = F.col(mixed.columns[-1]), unused(mixed.columns, "copy")
+    return mixed.where(copies > 0).withColumn(copy, F.explode(F.sequence(F.lit(1), copies))).select(*columns)

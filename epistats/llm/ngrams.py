@@ -475,7 +475,7 @@ def _count_triples(texts: DataFrame, model: PhraseModel, ranges: int) -> None:
     model.spare_words = float(np.array([of_counts[0], of_counts[1], sum(r["more"] for r in rows)]) @ model.off_words[1:] / model.n_pairs)
 
 
-def scorer(model: PairModel):
+def scorer(model: PhraseModel):
     """A function of a text column: n_tokens, n_known (tokens seen in training), base_score and score.
 
     score is the log10 probability of the text under the model, with its end;

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epistats.llm.columns import unused
 from epistats.llm.components import connected, joined_roots
 from epistats.llm.text import text_udf, words
 from epistats.session import shared_folder
@@ -35,21 +36,28 @@ TREE_SIZE = 16384
 _PAIRS = 1 << 22
 
 
+# Shingles of a text that are hashed and added up at a time.
+_SHINGLES = 1 << 18
+
+
 def _fingerprints(texts: pa.Array, shingle: int, seed: int) -> pa.Array:
     w = words(texts)
     n = w.counts
     shingles = np.where(n >= shingle, n - shingle + 1, np.minimum(n, 1))
     ends = np.cumsum(shingles)
-    text = np.repeat(np.arange(len(n)), shingles)
-    first = w.first[text] + np.arange(len(text)) - (ends - shingles)[text]
-    last = np.minimum(first + shingle, w.first[text + 1]) - 1
     data, digest = w.data.tobytes(), xxhash.xxh64_intdigest
-    hashed = np.fromiter((digest(data[a:b], seed) for a, b in zip(w.start[first].tolist(), w.end[last].tolist())), np.uint64, len(first))
-    bits = np.unpackbits(hashed.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    out = np.zeros((len(n), 64), bool)
-    for i in np.flatnonzero(shingles):
-        out[i] = 2 * bits[ends[i] - shingles[i] : ends[i]].sum(axis=0, dtype=np.int64) > shingles[i]
-    return pa.array(np.packbits(out, axis=1).view(">u8").ravel().astype(np.uint64).view(np.int64))
+    ones = np.zeros((len(n), 64), np.int64)
+    for begin in range(0, int(shingles.sum()), _SHINGLES):
+        place = np.arange(begin, min(begin + _SHINGLES, ends[-1]))
+        text = np.searchsorted(ends, place, side="right")
+        first = w.first[text] + place - (ends - shingles)[text]
+        last = np.minimum(first + shingle, w.first[text + 1]) - 1
+        hashed = np.fromiter((digest(data[a:b], seed) for a, b in zip(w.start[first].tolist(), w.end[last].tolist())), np.uint64, len(first))
+        bits = np.unpackbits(hashed.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
+        cuts = np.concatenate([[0], np.flatnonzero(np.diff(text)) + 1, [len(text)]])
+        for a, b in zip(cuts, cuts[1:]):
+            ones[text[a]] += bits[a:b].sum(axis=0, dtype=np.int64)
+    return pa.array(np.packbits(2 * ones > shingles[:, None], axis=1).view(">u8").ravel().astype(np.uint64).view(np.int64))
 
 
 def fingerprint(text: Column | str, shingle: int = 4, seed: int = 42) -> Column:
@@ -217,13 +225,14 @@ def without_near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "te
     """
     prints = _prints(docs, id, text, shingle)
     groups = _groups(prints, max_bits).checkpoint()
-    kept = groups.where("doc = component_id").select(F.col("doc").alias("_id"), F.col("fp").alias("_fp"))
-    unclear = prints.groupBy("doc").count().where("count > 1 or doc is null").select(F.col("doc").alias("_id"))
+    name, own, print_ = unused(docs.columns, "id", "fp", "print")
+    kept = groups.where("doc = component_id").select(F.col("doc").alias(name), F.col("fp").alias(own))
+    unclear = prints.groupBy("doc").count().where("count > 1 or doc is null").select(F.col("doc").alias(name))
     if unclear.isEmpty():
-        return docs.join(kept, docs[id] == kept["_id"], "left_semi")
+        return docs.join(kept, F.col(id) == F.col(name), "left_semi")
     unclear = unclear.checkpoint()
-    out = docs.join(kept.join(unclear, "_id", "left_anti"), F.col(id) == F.col("_id"), "left_semi")
-    nameless = prints.where("doc is null").select(F.col("doc").alias("_id"), F.col("fp").alias("_fp")).distinct().join(groups, F.col("_fp") == F.col("fp"), "left_anti")
-    rows = docs.join(unclear, F.col(id).eqNullSafe(F.col("_id")), "left_semi").withColumn("_print", fingerprint(F.col(text), shingle))
-    rows = rows.join(kept.union(nameless), F.col(id).eqNullSafe(F.col("_id")) & (F.col("_print") == F.col("_fp")), "left_semi")
-    return out.union(rows.dropDuplicates([id, "_print"]).drop("_print"))
+    out = docs.join(kept.join(unclear, name, "left_anti"), F.col(id) == F.col(name), "left_semi")
+    nameless = prints.where("doc is null").select(F.col("doc").alias(name), F.col("fp").alias(own)).distinct().join(groups, F.col(own) == F.col("fp"), "left_anti")
+    rows = docs.join(unclear, F.col(id).eqNullSafe(F.col(name)), "left_semi").withColumn(print_, fingerprint(F.col(text), shingle))
+    rows = rows.join(kept.union(nameless), F.col(id).eqNullSafe(F.col(name)) & (F.col(print_) == F.col(own)), "left_semi")
+    return out.union(rows.dropDuplicates([id, print_]).drop(print_))
