@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistats.llm import decontaminate, mixture, quality, shards, simhash
+from epistats.llm.columns import unused
 from epistats.session import work_folder
 
 
@@ -28,8 +29,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of whose words less than a twentieth stand in benchmark passages."""
-    hit = decontaminate.with_hits(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), name="_hits")
-    return hit.where(~decontaminate.contaminated(F.col("_hits"))).drop("_hits")
+    (hits,) = unused(docs.columns, "hits")
+    found = decontaminate.with_hits(docs, spark.read.parquet(f"{folder}/benchmark.parquet"), name=hits)
+    return found.where(~decontaminate.contaminated(F.col(hits))).drop(hits)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
