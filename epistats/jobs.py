@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 from epistats.functions import month_start
-from epistats.plans import checks, county, models, quality, reports, runs, trends
+from epistats.plans import checks, county, models, quality, reports, runs, summaries, trends
 from epistats.session import work_folder
 from epistats.sources import catalog, lake, tables
 
@@ -93,6 +93,11 @@ def ratio_by_band(spark: SparkSession, folder: str) -> DataFrame:
     return reports.ratio_by_band(_profile(spark, folder))
 
 
+def band_ratio_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean cases per head of each population band with a 95% interval."""
+    return reports.band_ratio_intervals(_profile(spark, folder))
+
+
 def top_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """The ten countries with the most cases per head."""
     return reports.top_ratio(_profile(spark, folder), 10)
@@ -386,6 +391,13 @@ def county_vs_country_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return county.county_vs_country_reconcile(_county(spark, folder), _daily(spark, folder))
 
 
+def county_activity_any_span(spark: SparkSession, folder: str) -> DataFrame:
+    """Active counties and cases a day for every span of whole months, from stored daily summaries."""
+    stored = lake.write_table(summaries.daily_summaries(_county(spark, folder)), f"{work_folder(spark, 'summaries')}/county_activity")
+    months = summaries.monthly_summaries(stored)
+    return summaries.activity(months, summaries.month_spans(stored)).withColumnsRenamed({"first": "first_month", "last": "last_month"})
+
+
 # --- stored results and whole runs ------------------------------------------------
 
 

@@ -8,6 +8,9 @@ the country profile (``models.country_profile``).
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,6 +88,29 @@ def ratio_by_band(profile: DataFrame) -> DataFrame:
     )
 
 
+# A Poisson variate with mean 1 is the number of these that lie below a uniform one.
+_POISSON = [sum(math.exp(-1) / math.factorial(k) for k in range(n + 1)) for n in range(16)]
+
+
+def band_ratio_intervals(profile: DataFrame, draws: int = 4000, level: float = 0.95) -> DataFrame:
+    """Mean cases per head of each population band, with the interval that holds ``level`` of its bootstrap means.
+
+    In every draw each country counts as often as a Poisson variate says, which
+    stands for drawing with replacement but needs no second pass. The variates
+    come from hashes of the country's key and the draw, so neither the order of
+    the rows nor their partitions matter. Countries without a ratio don't count.
+    """
+    rated = profile.where(F.col("Population_COVID_ratio").isNotNull()).select("Population_Category", F.col("Population_COVID_ratio").alias("ratio"), "WHO_Region", "Country", "Continent")
+    draw = rated.withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
+    uniform = F.shiftrightunsigned(F.xxhash64("WHO_Region", "Country", "Continent", "draw"), 11) / F.lit(float(1 << 53))
+    times = reduce(lambda a, b: a + b, (F.when(uniform >= below, 1).otherwise(0) for below in _POISSON))
+    sums = draw.withColumn("times", times).groupBy("Population_Category", "draw").agg(F.sum(F.col("ratio") * F.col("times")).alias("total"), F.sum("times").alias("n"))
+    means = sums.where("n > 0").withColumn("mean", F.col("total").cast("double") / F.col("n"))
+    ends = means.groupBy("Population_Category").agg(F.percentile("mean", F.lit((1 - level) / 2)).alias("low"), F.percentile("mean", F.lit((1 + level) / 2)).alias("high"))
+    bands = rated.groupBy("Population_Category").agg(F.count("*").alias("countries"), (F.sum("ratio").cast("double") / F.count("*")).alias("mean_ratio"))
+    return bands.join(ends, "Population_Category").select("Population_Category", "countries", "mean_ratio", "low", "high")
+
+
 def top_ratio(profile: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` countries with the most cases per head, numbered 1..k."""
     order = [
@@ -152,22 +178,6 @@ def ratio_population_regression(profile: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "approx_heavy_countries",
-    "approx_new_cases_quantiles",
-    "confirmed_share",
-    "continent_totals",
-    "death_ratio",
-    "global_trend",
-    "monthly_top_k",
-    "ratio_by_band",
-    "ratio_population_regression",
-    "region_continent_rollup",
-    "top_ratio",
-    "weekly_top_k",
-]
-
-
 QUANTILE_ACCURACY = 10_000
 
 
