@@ -9,11 +9,13 @@ location is given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epistats.functions import month_start
-from epistats.plans import checks, county, models, quality, reports, runs, summaries, trends
+from epistats.plans import checks, county, forecast, history, models, outbreaks, quality, reports, runs, summaries, trends
 from epistats.session import work_folder
 from epistats.sources import catalog, lake, tables
 
@@ -398,6 +400,29 @@ def county_activity_any_span(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.activity(months, summaries.month_spans(stored)).withColumnsRenamed({"first": "first_month", "last": "last_month"})
 
 
+def weekly_outbreak_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Neighbouring counties with high incidence, grouped week by week."""
+    return outbreaks.weekly_outbreak_groups(_county(spark, folder), tables.county_population(spark, folder))
+
+
+def forecast_county_cases(spark: SparkSession, folder: str, days: int = 14) -> DataFrame:
+    """New cases of every county for the last ``days`` of the feed, forecast from the rows before them."""
+    rows = _county(spark, folder)
+    last = rows.agg(F.max("Date")).first()[0]
+    return forecast.forecast_new_cases(rows, (last or dt.date.today()) - dt.timedelta(days), days)
+
+
+def county_load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of the county extract over its weekly loads, stored in the lake; the last load is applied to the stored history, twice."""
+    work = work_folder(spark, "history")
+    loads = lake.write_table(history.weekly_loads(_county(spark, folder)), f"{work}/loads", partition_by=["load"])
+    last = loads.agg(F.max("load")).first()[0]
+    stored = lake.write_table(history.history_of(loads.where(F.col("load") < F.lit(last))), f"{work}/history-0")
+    for run in (1, 2):
+        stored = lake.write_table(history.with_load(stored, loads.where(F.col("load") == F.lit(last)), last), f"{work}/history-{run}")
+    return stored
+
+
 # --- stored results and whole runs ------------------------------------------------
 
 

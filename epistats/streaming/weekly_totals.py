@@ -37,9 +37,11 @@ def start_weekly_totals(stream: DataFrame, store: str, checkpoint: str, availabl
         lake_sink.store_batch(batch, batch_id, f"{store}/{REPORTS}", None, "Date")
         weeks = [r[0] for r in batch.select(week_start("Date")).distinct().collect()]
         months = {f"{day:%Y-%m}" for week in weeks if week for day in (week, week + _WEEK)}
-        landed = batch.sparkSession.read.parquet(f"{store}/{REPORTS}").where(F.col(lake_sink.MONTH).cast("string").isin(*months))
+        landed = lake_sink.landed(batch.sparkSession, f"{store}/{REPORTS}", months)
+        if landed is None:
+            return
         totals = weekly_sums(landed.where(week_start("Date").isin(*weeks))).withColumn(WEEK, F.date_format("Week_date", "yyyyMMdd"))
-        totals.repartition(WEEK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(WEEK).parquet(f"{store}/{TOTALS}")
+        totals.hint("rebalance", WEEK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(WEEK).parquet(f"{store}/{TOTALS}")
 
     return lake_sink.start(stream, refresh, checkpoint, available_now)
 

@@ -203,3 +203,16 @@ def test_a_county_silent_for_months_raises_no_false_alert(spark, scratch):
     log = f"{work}/alerts"
     _two_legs(spark, COUNTY_DAILY, _write_batches(work, COUNTY_DAILY, batches), f"{work}/inbox", lambda s: surge_alerts.start_surge_alerts(s, log, f"{work}/cp"))
     assert [(r.UID, r.Date) for r in surge_alerts.current_alerts(spark, log).collect()] == [(1, D0)]
+
+
+def test_a_batch_reads_only_the_months_that_it_touches(spark, scratch):
+    table = tempfile.mkdtemp(prefix="months-", dir=scratch) + "/lake"
+    rows = spark.range(120).select(F.date_add(F.lit(D0), F.col("id").cast("int")).alias("Date"), F.col("id").alias("UID"))
+    lake_sink.store_batch(rows, 0, table, ["UID"], "Date")
+    may = lake_sink.landed(spark, table, {"2020-05", "2031-01"})
+    assert may.count() == 31 and {os.path.basename(os.path.dirname(os.path.dirname(f))) for f in may.inputFiles()} == {f"{lake_sink.MONTH}=2020-05"}
+    # The other months can't even be read now, and need not be.
+    os.rename(f"{table}/{lake_sink.MONTH}=2020-03", f"{table}/_{lake_sink.MONTH}")
+    lake_sink.store_batch(rows.where("Date >= '2020-05-30'").union(rows.where("UID = 119")), 1, table, ["UID"], "Date")
+    assert lake_sink.read_lake(spark, table).count() == 120 - 31
+    assert lake_sink.landed(spark, table, {"2031-01"}) is None
