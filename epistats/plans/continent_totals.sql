@@ -1,27 +1,3 @@
--- Continents by summed profile TotalCases, fewest first.
-WITH profile AS (
-  SELECT WHO_Region, Country, Continent, Population,
-         CASE WHEN Population > 100000000 THEN 'Large'
-              WHEN Population >= 1000000 THEN 'Medium'
-              ELSE 'Small' END AS Population_Category,
-         TotalCases, NewCases, TotalDeaths, NewDeaths, TotalRecovered, NewRecovered, ActiveCases,
-         CAST(CAST(sign(TotalCases) * (((2 * abs(CAST(TotalCases AS HUGEINT)) * 1000000000 + Population)
-              // (2 * NULLIF(Population, 0)) + 5000) // 10000) AS DECIMAL(26,0)) * 0.00001 AS DECIMAL(26,5)) AS Population_COVID_ratio
-  FROM (
-    SELECT WHO_Region, Country_region AS Country, Continent,
-           CAST(SUM(Population) AS BIGINT) AS Population,
-           CAST(SUM(TotalCases) AS BIGINT) AS TotalCases,
-           CAST(SUM(NewCases) AS BIGINT) AS NewCases,
-           CAST(SUM(TotalDeaths) AS BIGINT) AS TotalDeaths,
-           CAST(SUM(NewDeaths) AS BIGINT) AS NewDeaths,
-           CAST(SUM(TotalRecovered) AS BIGINT) AS TotalRecovered,
-           CAST(SUM(NewRecovered) AS BIGINT) AS NewRecovered,
-           CAST(SUM(ActiveCases) AS BIGINT) AS ActiveCases
-    FROM country_snapshot
-    GROUP BY 1, 2, 3
-  ) g
-)
-SELECT CAST(row_number() OVER (ORDER BY TotalCases ASC NULLS LAST, Continent ASC NULLS LAST) AS BIGINT) AS rank,
-       Continent, TotalCases
-FROM (SELECT Continent, CAST(SUM(TotalCases) AS BIGINT) AS TotalCases
-      FROM profile WHERE Continent IS NOT NULL GROUP BY 1) c
+-- Continents by total cases, fewest first.
+SELECT row_number() OVER (ORDER BY sum(TotalCases) NULLS LAST, Continent) AS rank, Continent, CAST(sum(TotalCases) AS BIGINT) AS TotalCases
+FROM country_snapshot WHERE Continent IS NOT NULL GROUP BY Continent

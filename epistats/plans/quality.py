@@ -255,15 +255,16 @@ def clean_daily_feed(daily: DataFrame) -> DataFrame:
     largest value of each measure. Rows without an area may be different areas,
     so only exact repeats of them are dropped.
     """
-    normal = normal_name("Country_region")
-    counts = daily.groupBy(normal.alias("_normal"), "Country_region", "WHO_Region").agg(F.count(F.lit(1)).alias("_rows"))
+    # Names are few, so only they are normalised; rows meet theirs by the exact spelling.
+    counts = daily.groupBy("Country_region", "WHO_Region").agg(F.count(F.lit(1)).alias("_rows")).withColumn("_normal", normal_name("Country_region"))
 
     def most_common(value: str, name: str) -> DataFrame:
         rows = counts.where(F.col(value).isNotNull()).groupBy("_normal", value).agg(F.sum("_rows").alias("_rows"))
         return rows.groupBy("_normal").agg(F.min(F.struct(-F.col("_rows"), value))[value].alias(name))
 
     names = most_common("Country_region", "Country").join(most_common("WHO_Region", "_region"), "_normal", "left")
-    repaired = daily.withColumn("_normal", normal).join(names, "_normal").select(
+    spelled = counts.select("_normal", F.col("Country_region").alias("_spelling")).distinct().join(names, "_normal")
+    repaired = daily.join(spelled, F.col("Country_region") == F.col("_spelling")).select(
         "Date", "Country", "Province_State", *DAILY_MEASURES, F.col("_region").alias("WHO_Region")
     )
     areas = repaired.where("Province_State is not null").groupBy("Date", "Country", "Province_State", "WHO_Region")
