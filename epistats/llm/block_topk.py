@@ -24,6 +24,8 @@ from epistats.session import shared_folder
 
 # Vectors in a block, blocks that a task holds at a time, and queries sent to all tasks in one pass.
 BLOCK, HELD, QUERIES = 256, 64, 16384
+# Blocks that are searched first, for every query's floor.
+FIRST_BLOCKS = 16
 _NONE = -np.iinfo(np.int64).max  # below any score
 
 
@@ -73,10 +75,10 @@ class BestSoFar:
 
 
 def _search(sent, k: int):
-    """Rows (query_id, vec_id, score): what the blocks of one task have for every query."""
+    """Rows (query_id, vec_id, score): what the blocks of one task have for every query, but for scores below the query's floor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, queries = cloudpickle.loads(sent.value)
+        query_ids, queries, floors = cloudpickle.loads(sent.value)
         best = BestSoFar(len(queries), k)
         dimensions = queries.shape[1]
         rows = (tuple(np.frombuffer(c[i].as_py(), np.int64) for c in batch.columns) for batch in batches for i in range(batch.num_rows))
@@ -90,19 +92,34 @@ def _search(sent, k: int):
             order = np.argsort(-bounds, axis=1)
             live = np.arange(len(queries))
             for turn in range(len(held)):
-                live = live[bounds[live, order[live, turn]] >= best.scores[live, -1]]
+                live = live[bounds[live, order[live, turn]] >= np.maximum(best.scores[live, -1], floors[live])]
                 for b in np.unique(order[live, turn]):
                     own = live[order[live, turn] == b]
                     ids, vectors = held[b][0], held[b][1].reshape(-1, dimensions)
                     scores = (q[own] @ vectors.T.astype(kind)).astype(np.int64)
                     scores[query_ids[own][:, None] == ids] = _NONE  # a query is no candidate of its own
                     best.offer(own, scores, ids)
-        query, place = np.nonzero(best.scores > _NONE)
+        query, place = np.nonzero((best.scores > _NONE) & (best.scores >= floors[:, None]))
         yield pa.RecordBatch.from_arrays([pa.array(query_ids[query]), pa.array(best.ids[query, place]), pa.array(best.scores[query, place])], ["query_id", "vec_id", "score"])
 
     return run
 
 
+def _best(found: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
+def _floors(spark: SparkSession, some: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
+    """Each query's kth score among the vectors of ``some`` blocks, which its kth score among all can't be below."""
+    floors = np.full(len(ids), _NONE)
+    sent = spark.sparkContext.broadcast(cloudpickle.dumps((ids, queries, floors)))
+    found = _best(some.mapInArrow(_search(sent, k), "query_id long, vec_id long, score long"), k).where(F.col("rank") == k).select("query_id", "score").toArrow()
+    place = np.argsort(ids)
+    floors[place[np.searchsorted(ids, found["query_id"].to_numpy(), sorter=place)]] = found["score"].to_numpy()
+    return floors
+
+
 def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id: str = "vec_id", vector: str = "vector") -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` largest inner products of each query with the other rows, ties to the smaller id.
 
@@ -110,7 +127,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id: str = "vec_id",
     with NULL in either take no part. Shorter vectors count as ending in zeros.
     Rows with a query's id are not its candidates; repeated queries are asked
     once. Scores must fit a bigint. All rows are searched for ``QUERIES``
-    queries at a time, so what a task holds doesn't grow with the table.
+    queries at a time, so what a task holds doesn't grow with the table. A few
+    blocks are searched first; the kth scores found there spare all tasks the
+    blocks, and the shuffle the rows, that can't reach them.
     """
     spark = vectors.sparkSession
     shared_folder(spark)
@@ -120,13 +139,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, id: str = "vec_id",
     strongest = F.slice(F.array_sort(F.transform("vector", lambda x, i: F.struct((-F.abs(x)).alias("by"), i.alias("term"), (x > 0).alias("sign")))), 1, 2)
     index = rows.withColumn("near", strongest).repartitionByRange("near", "id").sortWithinPartitions("near", "id")
     index = index.select("id", "vector").mapInArrow(_blocks(dimensions), _INDEX).checkpoint()
+    some = index.sample(min(1.0, FIRST_BLOCKS / max(index.count(), 1)), seed=0).checkpoint()
     passes, found = max(1, -(-size["queries"] // QUERIES)), None
     for i in range(passes):
         asked = rows.where(F.col("asks") & (F.pmod(F.xxhash64("id"), F.lit(passes)) == i)).select("id", "vector").dropDuplicates(["id"]).toArrow()
         asked = asked.combine_chunks().to_batches()
         ids, queries = (asked[0].column(0).to_numpy(), _matrix(asked[0].column(1), dimensions)) if asked else (np.zeros(0, np.int64), np.zeros((0, dimensions), np.int64))
-        sent = spark.sparkContext.broadcast(cloudpickle.dumps((ids, queries)))
+        sent = spark.sparkContext.broadcast(cloudpickle.dumps((ids, queries, _floors(spark, some, ids, queries, k))))
         part = index.mapInArrow(_search(sent, k), "query_id long, vec_id long, score long")
         found = part if found is None else found.union(part)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return _best(found, k).select("query_id", "rank", "vec_id", "score")
