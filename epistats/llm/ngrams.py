@@ -5,7 +5,9 @@ hashes. A pair is (id of the first word, id of the second) in one number, a trip
 (place of its first two words among all pairs, id of the third). Both lie in sorted
 arrays, one for each range. Tasks count the keys of their own texts first and send
 each range its sorted keys and counts, packed, so a frequent word or passage is
-spread over ranges by its share of the corpus.
+spread over ranges by its share of the corpus. A large corpus has many ranges: its
+keys go to groups of ranges first and from there to each range, so that what is
+packed together stays large and its number grows with the text.
 
 The arrays are files below the session's shared folder. Workers map them into
 memory and load only the pages they look at, so the model may be larger than
@@ -14,8 +16,10 @@ their memory. The folder must be mounted on every machine.
 
 from __future__ import annotations
 
+import math
 import os
 import re
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -33,6 +37,8 @@ from epistats.session import shared_folder, work_folder
 END = np.uint64(1)
 # Tokens that a task counts before it sends them on, and bytes of text for each range of keys.
 _COUNTED, _RANGE_BYTES = 1 << 22, 16 << 20
+# Ranges up to which keys go straight to their range.
+_STRAIGHT = 1024
 _PACKED = "range long, keys binary, counts binary"
 _LOW = np.uint64(2**32 - 1)
 # What is known of a pair or word: how many different words follow it once, twice and more often, how many come before it, and how often it is followed.
@@ -65,18 +71,32 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[heads], np.add.reduceat(counts[order], heads, axis=0) if len(heads) else counts
 
 
-def _ranges(keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
-    """One packed row for each range of the sorted keys; ``bounds`` are where the second and later ranges begin."""
+def _group_size(bounds: np.ndarray) -> int:
+    """How many ranges are sent their keys together: one, or as many as there are groups."""
+    return 1 if len(bounds) < _STRAIGHT else math.isqrt(len(bounds)) + 1
+
+
+def _ranges(keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray, first: int = 0) -> pa.RecordBatch:
+    """One packed row for each range of the sorted keys, numbered from ``first``; ``bounds`` are where the second and later ranges begin."""
     cuts = np.concatenate([[0], np.searchsorted(keys, bounds), [len(keys)]])
     used = np.flatnonzero(np.diff(cuts))
     step = [np.diff(keys[cuts[i] : cuts[i + 1]], prepend=np.zeros(1, keys.dtype)) for i in used]
     return pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int64()), pa.array(map(_pack, step), pa.binary()), pa.array([_pack(counts[cuts[i] : cuts[i + 1]].ravel(order="F")) for i in used], pa.binary())],
+        [pa.array(used + first, pa.int64()), pa.array(map(_pack, step), pa.binary()), pa.array([_pack(counts[cuts[i] : cuts[i + 1]].ravel(order="F")) for i in used], pa.binary())],
         ["range", "keys", "counts"],
     )
 
 
+def _grouped(bounds: np.ndarray) -> np.ndarray:
+    """Where the second and later groups of ranges begin."""
+    size = _group_size(bounds)
+    return bounds[size - 1 :: size]
+
+
 def _counted(texts: DataFrame, keys_of: Callable[[], Callable[[Words], np.ndarray]], bounds: np.ndarray) -> DataFrame:
+    """The keys of all texts with their counts, packed for each group of ranges."""
+    bounds = _grouped(bounds)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys_in, held = keys_of(), []
         for part in chain((p for b in batches for p in parts(b.column(0))), [None]):
@@ -90,21 +110,43 @@ def _counted(texts: DataFrame, keys_of: Callable[[], Callable[[Words], np.ndarra
     return texts.mapInArrow(run, _PACKED)
 
 
-def _by_range(packed: DataFrame, ranges: int, work: Callable[[int, np.ndarray, np.ndarray], pa.RecordBatch], schema: str, width: int = 1) -> DataFrame:
-    """``work(range, keys, counts)`` for each range, with its keys summed up."""
+def _unpacked(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    for b in batches:
+        for i in range(b.num_rows):
+            number, keys, counts = (c[i].as_py() for c in b.columns)
+            yield number, np.cumsum(_unpack(keys, np.uint64), dtype=np.uint64), _unpack(counts, np.uint32).reshape(-1, width, order="F")
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        for b in batches:
-            for i in range(b.num_rows):
-                number, keys, counts = (c[i].as_py() for c in b.columns)
-                yield number, np.cumsum(_unpack(keys, np.uint64), dtype=np.uint64), _unpack(counts, np.uint32).reshape(-1, width, order="F")
+
+def _dealt(packed: DataFrame, bounds: np.ndarray, size: int, width: int) -> DataFrame:
+    """What came packed for groups of ``size`` ranges, packed for each range. Many tasks share a group."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, own in groupby(_unpacked(batches, width), lambda r: r[0]):
+            first, held = group * size, []
+            for row in chain(own, [None]):
+                if row is not None:
+                    held.append(row[1:])
+                if held and (row is None or sum(len(keys) for keys, _ in held) >= _COUNTED):
+                    keys, counts = zip(*held)
+                    keys, counts = _summed(np.concatenate(keys), np.concatenate(counts).astype(np.int64))
+                    yield _ranges(keys, counts.astype(np.uint32), bounds[first : first + size - 1], first)
+                    held = []
+
+    share = F.pmod(F.xxhash64("keys", "counts"), F.lit(size))
+    return packed.repartition(len(bounds) + 1, "range", share).sortWithinPartitions("range").mapInArrow(run, _PACKED)
+
+
+def _by_range(packed: DataFrame, bounds: np.ndarray, work: Callable[[int, np.ndarray, np.ndarray], pa.RecordBatch], schema: str, width: int = 1) -> DataFrame:
+    """``work(range, keys, counts)`` for each range, with its keys summed up."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, own in groupby(rows(batches), lambda r: r[0]):
+        for number, own in groupby(_unpacked(batches, width), lambda r: r[0]):
             _, keys, counts = zip(*own)
             yield work(number, *_summed(np.concatenate(keys), np.concatenate(counts).astype(np.int64)))
 
-    return packed.repartitionById(ranges, F.col("range").cast("int")).sortWithinPartitions("range").mapInArrow(run, schema)
+    if (size := _group_size(bounds)) > 1:
+        packed = _dealt(packed, bounds, size, width)
+    return packed.repartitionById(len(bounds) + 1, F.col("range").cast("int")).sortWithinPartitions("range").mapInArrow(run, schema)
 
 
 def discounts(of_counts: np.ndarray) -> np.ndarray:
@@ -118,12 +160,15 @@ def _of_counts(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)[1:5].tolist()
 
 
-def _lower(first: np.ndarray, second: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
-    """Packed ``_STATS`` of what different keys begin and end with, ``first`` and ``second``; ``counts`` are the keys' own."""
+def _lower(first: np.ndarray, second: np.ndarray, counts: np.ndarray, bounds: np.ndarray, ends: np.ndarray | int = 1) -> pa.RecordBatch:
+    """Packed ``_STATS`` of what different keys begin and end with, ``first`` and ``second``; ``counts`` are the keys' own, ``ends`` what each adds to its ending.
+
+    ``bounds`` are those of groups of ranges.
+    """
     stats = np.zeros((2 * len(counts), _STATS), np.uint32)
     stats[np.arange(len(counts)), np.minimum(counts, 3) - 1] = 1
     stats[: len(counts), 4] = counts
-    stats[len(counts) :, 3] = 1
+    stats[len(counts) :, 3] = ends
     keys, sums = _summed(np.concatenate([first, second]), stats)
     return _ranges(keys, sums.astype(np.uint32), bounds)
 
@@ -283,7 +328,7 @@ class PhraseModel:
 
 def _write(path: str, values: np.ndarray) -> None:
     """A whole file at once: a task that is run again puts the same one in its place."""
-    with open(own := f"{path}.{os.getpid()}", "wb") as f:
+    with open(own := f"{path}.{uuid.uuid4().hex}", "wb") as f:
         f.write(values.tobytes())
     os.replace(own, path)
 
@@ -331,7 +376,7 @@ def train(docs: DataFrame, text: str = "text", folder: str | None = None) -> Phr
         _write(f"{folder}/counts-{number}", counts[:, 0])
         return pa.RecordBatch.from_pylist([{"range": number, "n": len(keys), "tokens": int(counts.sum())}])
 
-    found = _by_range(_counted(texts, lambda: token_hashes, even), ranges, keep_words, "range long, n long, tokens long").collect()
+    found = _by_range(_counted(texts, lambda: token_hashes, even), even, keep_words, "range long, n long, tokens long").collect()
     found.sort(key=lambda r: r["range"])
     n_words = sum(r["n"] for r in found)
     if n_words >= 1 << 32:
@@ -415,7 +460,7 @@ def _find_pairs(texts: DataFrame, model: PhraseModel, ranges: int) -> None:
             first, last = (np.append(0, x) for x in _cuts(counts, np.arange(1, pieces) * (counts.sum() / pieces), known))
         return pa.RecordBatch.from_pylist([{"range": number, "n": len(keys), "first": first.tolist(), "last": last.tolist()}])
 
-    found = _by_range(_counted(texts, pairs_of, model.bounds), len(model.bounds) + 1, keep, "range long, n long, first array<long>, last array<long>").collect()
+    found = _by_range(_counted(texts, pairs_of, model.bounds), model.bounds, keep, "range long, n long, first array<long>, last array<long>").collect()
     sizes = np.zeros(len(model.bounds) + 1, np.int64)
     for r in found:
         sizes[r["range"]] = r["n"]
@@ -431,6 +476,8 @@ def _count_triples(texts: DataFrame, model: PhraseModel, ranges: int) -> None:
     folder, bits = model.folder, model.word_bits
     known = PhraseModel(folder, model.bounds, model.n_tokens, model.n_words, model.firsts, model.triple_bounds)
     id_bounds = np.array([i * model.n_words // ranges for i in range(1, ranges)], np.uint64)
+    pair_groups, id_groups = _grouped(known.bounds), _grouped(id_bounds)
+    end = known.ids(np.array([END]))[0]
 
     def triples(w: Words) -> np.ndarray:
         ids, _, _, context, _ = known.in_texts(w, 0)
@@ -447,14 +494,15 @@ def _count_triples(texts: DataFrame, model: PhraseModel, ranges: int) -> None:
         at, head = context - known.firsts[of], known._map(f"pairs-{of}.starts", np.int64)
         first = (np.searchsorted(head[1:], at, side="right") - 1 + head[0]).astype(np.uint64)
         second = known._map(f"pairs-{of}", np.uint32)[at].astype(np.uint64)
-        return _lower(first << np.uint64(32) | second, second << np.uint64(32) | last, counts, known.bounds)
+        # Different words before a pair tell how freely it is used. Nothing but the start comes before a text's first word, so there all texts count.
+        return _lower(first << np.uint64(32) | second, second << np.uint64(32) | last, counts, pair_groups, np.where(second == end, counts, 1))
 
     def keep_pairs(number: int, keys: np.ndarray, stats: np.ndarray) -> pa.RecordBatch:
         # every pair begins or ends a triple, so these are the range's pairs in order
         _write_counts(f"{folder}/pairs_counts-{number}", stats.ravel())
         _write(f"{folder}/of_pairs-{number}", np.array(_of_counts(stats[:, 3])))
         keys, left = keys[stats[:, 3] > 0], stats[stats[:, 3] > 0, 3]
-        return _lower(keys >> np.uint64(32), keys & _LOW, left, id_bounds)
+        return _lower(keys >> np.uint64(32), keys & _LOW, left, id_groups)
 
     def keep_words(number: int, ids: np.ndarray, stats: np.ndarray) -> pa.RecordBatch:
         # every word of the range has a pair before it, so the ids have no gaps
@@ -462,9 +510,9 @@ def _count_triples(texts: DataFrame, model: PhraseModel, ranges: int) -> None:
         left = stats[:, 3]
         return pa.RecordBatch.from_pylist([{"of_counts": _of_counts(left), "more": int((left >= 3).sum()), "pairs": int(left.sum())}])
 
-    pairs = _by_range(_counted(texts, lambda: triples, model.triple_bounds), len(model.triple_bounds) + 1, keep_triples, _PACKED)
-    of_words = _by_range(pairs, len(model.bounds) + 1, keep_pairs, _PACKED, _STATS)
-    rows = _by_range(of_words, ranges, keep_words, "of_counts array<long>, more long, pairs long", _STATS).collect()
+    pairs = _by_range(_counted(texts, lambda: triples, model.triple_bounds), model.triple_bounds, keep_triples, _PACKED)
+    of_words = _by_range(pairs, model.bounds, keep_pairs, _PACKED, _STATS)
+    rows = _by_range(of_words, id_bounds, keep_words, "of_counts array<long>, more long, pairs long", _STATS).collect()
 
     def all_of(name: str, bounds: np.ndarray) -> np.ndarray:
         return sum((x for i in range(len(bounds) + 1) if len(x := model._map(f"{name}-{i}", np.int64))), np.zeros(4, np.int64))

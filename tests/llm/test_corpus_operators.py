@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from epistats.llm import block_topk, chat, mixture, ngrams, reputation, shards
+from epistats.llm.text import words
 
 TEXTS = ["a b a b c", "A b", "b c c a", None, "", "a b c a b d", "d " * 400]
 
@@ -53,6 +54,56 @@ def test_phrases_count_beyond_the_word_before(spark):
     assert fits > mixed + 1
 
 
+def test_first_words_of_texts_count_by_texts(spark):
+    """Nothing comes before a start, so the number of different words before it says nothing."""
+    model = ngrams.train(spark.createDataFrame([("a x",)] * 90 + [("b x",)] * 3, "text string"))
+    end, a, b = model.ids(ngrams.token_hashes(words(pa.array(["a b"])))[[2, 0, 1]])
+    common, rare = model.chances(np.array([end, end]), np.array([a, b]))
+    assert common > 0.9 and rare < 0.1
+
+
+def _plain_chance(texts, text):
+    """log10 probability of a text by interpolated modified Kneser-Ney, written from its definition."""
+    triples = Counter()
+    for t in texts:
+        w = ["<", "<", *t.split(), "<"]
+        triples.update(tuple(w[i : i + 3]) for i in range(len(w) - 2))
+    pairs, singles = Counter(), Counter()
+    for (_, b, c), n in triples.items():
+        pairs[b, c] += n if b == "<" else 1
+    for _, c in pairs:
+        singles[(c,)] += 1
+    levels = [singles, pairs, triples]
+
+    def off(level, n):
+        of = [max(sum(v == k for v in level.values()), 1) for k in (1, 2, 3, 4)]
+        k, y = min(n, 3), of[0] / (of[0] + 2 * of[1])
+        return min(max(k - (k + 1) * y * of[k] / of[k - 1], 0.05), (0.95, 1.9, 2.85)[k - 1]) if n else 0
+
+    def chance(gram):
+        if not gram:
+            return 1 / (len(singles) + 1)
+        level = levels[len(gram) - 1]
+        same = [n for g, n in level.items() if g[:-1] == gram[:-1]]
+        if not same:
+            return chance(gram[1:])
+        n = level[gram]
+        return (n - off(level, n) + sum(off(level, m) for m in same) * chance(gram[1:])) / sum(same)
+
+    w = ["<", "<", *text.split(), "<"]
+    return sum(math.log10(chance(tuple(w[i : i + 3]))) for i in range(len(w) - 2))
+
+
+@pytest.mark.parametrize("straight", [1024, 2])  # keys go straight to their ranges, or over groups of them
+def test_scores_equal_the_definition(spark, monkeypatch, straight):
+    monkeypatch.setattr(ngrams, "_STRAIGHT", straight)
+    dice = random.Random(4)
+    texts = [" ".join(dice.choices("abcdefgh", [9, 7, 5, 3, 2, 1, 1, 1], k=dice.randint(0, 9))) for _ in range(120)]
+    model = ngrams.train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(5))
+    asked = [*texts[:30], "a new word", "h h h h", ""]
+    assert [r["score"] for r in model.score(pa.array(asked)).to_pylist()] == pytest.approx([_plain_chance(texts, t) for t in asked])
+
+
 def test_language_model_beats_word_counts_on_held_out_texts(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").withColumn("held", F.col("doc_id") % 5 == 0)
     score = ngrams.scorer(ngrams.train(docs.where("not held")))
