@@ -10,8 +10,11 @@ blocks, agree in two blocks at least. Every fingerprint therefore goes to one
 shard for each pair of blocks, keyed by what it holds there, and only members of
 a shard are compared, through a BK-tree of the shard: children stand under their
 parent by their integer Hamming distance to it, and a search follows only edges
-within the radius. A shard too large for one tree is cut into parts; each part's
-tree then meets every other part in a task of its own.
+within the radius. The members of a shard too large for one tree go to finer
+shards: the bits that they need not share are cut into ``max_bits + 1`` blocks, of
+which two near fingerprints agree in one at least. Only a finer shard that is still
+too large is cut into parts; each part's tree then meets every other part in a task
+of its own.
 """
 
 from __future__ import annotations
@@ -135,7 +138,7 @@ def _found(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 
 
 def _search(radius: int, tree_size: int):
-    """Turns rows (tables, held, fp, doc), sorted by shard, into links, and shards beyond ``tree_size`` into packed parts."""
+    """Turns rows (mask, held, fp, doc), sorted by shard, into links, and shards beyond ``tree_size`` into packed parts."""
 
     def packed(rows: np.ndarray, part: int) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist([{"shard": rows[:2, 0].tobytes(), "part": part, "fps": rows[2].tobytes(), "docs": rows[3].tobytes()}], schema=_FOUND)
@@ -176,20 +179,62 @@ def _search_parts(radius: int):
     return run
 
 
+def _bits(low: int, high: int) -> int:
+    return (1 << high) - (1 << low)
+
+
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
+
+
+def shard_masks(max_bits: int) -> list[int]:
+    """The bits that members of a shard share: two of ``max_bits + 2`` blocks."""
+    bounds = [64 * k // (max_bits + 2) for k in range(max_bits + 3)]
+    return [a | b for a, b in combinations((_bits(*ends) for ends in zip(bounds, bounds[1:])), 2)]
+
+
+def finer_masks(mask: int, max_bits: int) -> list[int]:
+    """``mask`` with each of ``max_bits + 1`` blocks of the other bits."""
+    free = [bit for bit in range(64) if not mask >> bit & 1]
+    return [mask | sum(1 << bit for bit in free[k :: max_bits + 1]) for k in range(max_bits + 1)]
+
+
+def _finer(max_bits: int):
+    """Turns packed parts of shards into rows (mask, held, fp, doc) of finer shards."""
+    masks = np.array([finer_masks(m, max_bits) for m in shard_masks(max_bits)], np.uint64).view(np.int64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                shard, fps, docs = (np.frombuffer(c[row].as_py(), np.int64) for c in batch.columns)
+                for k, mask in enumerate(masks[shard[0]]):
+                    number = np.full(len(fps), shard[0] * (max_bits + 1) + k)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (number, fps & mask, fps, docs)], ["mask", "held", "fp", "doc"])
+
+    return run
+
+
+def _searched(rows: DataFrame, max_bits: int, tree_size: int) -> tuple[DataFrame, DataFrame]:
+    """Links (a, b) within the shards (mask, held), and the packed parts of those that are too large."""
+    rows = rows.repartition("mask", "held").sortWithinPartitions("mask", "held")
+    found = rows.mapInArrow(_search(max_bits, tree_size), "a long, b long, shard binary, part int, fps binary, docs binary").checkpoint()
+    return found.where("shard is null").select("a", "b"), found.where("shard is not null").select("shard", "part", "fps", "docs")
+
+
 def near_links(prints: DataFrame, max_bits: int = 4, tree_size: int = TREE_SIZE) -> DataFrame:
     """Links (a, b) that join the documents of distinct fingerprints (fp, doc) as all pairs within ``max_bits`` bits would."""
-    blocks = max_bits + 2
-    bounds = [64 * k // blocks for k in range(blocks + 1)]
-    held = [F.shiftrightunsigned("fp", a).bitwiseAND(F.lit((1 << b - a) - 1)) for a, b in zip(bounds, bounds[1:])]
-    shards = F.posexplode(F.array(*(F.shiftleft(held[i], 32).bitwiseOR(held[j]) for i, j in combinations(range(blocks), 2))))
-    rows = prints.select(shards.alias("pair", "held"), "fp", "doc").repartition("pair", "held").sortWithinPartitions("pair", "held")
-    found = rows.select(F.col("pair").cast("long"), "held", "fp", "doc").mapInArrow(_search(max_bits, tree_size), "a long, b long, shard binary, part int, fps binary, docs binary")
     shared_folder(prints.sparkSession)
-    found = found.checkpoint()
-    parts = found.where("shard is not null").select("shard", "part", "fps", "docs")
+    shards = F.posexplode(F.array(*(F.col("fp").bitwiseAND(F.lit(_signed(m)).cast("long")) for m in shard_masks(max_bits))))
+    rows = prints.select(shards.alias("mask", "held"), "fp", "doc").select(F.col("mask").cast("long"), "held", "fp", "doc")
+    links, large = _searched(rows, max_bits, tree_size)
+    if large.isEmpty():
+        return links
+    rows = large.select("shard", "fps", "docs").mapInArrow(_finer(max_bits), "mask long, held long, fp long, doc long")
+    more, parts = _searched(rows, max_bits, tree_size)
     other = parts.select("shard", *(F.col(c).alias(f"other_{c}") for c in ("part", "fps", "docs")))
     pairs = parts.join(other, "shard").where("part < other_part or (part = 0 and other_part = 0)").select("fps", "docs", "other_fps", "other_docs")
-    return found.where("shard is null").select("a", "b").union(pairs.repartition(F.xxhash64("docs", "other_docs")).mapInArrow(_search_parts(max_bits), "a long, b long"))
+    across = pairs.repartition(F.xxhash64("docs", "other_docs")).mapInArrow(_search_parts(max_bits), "a long, b long")
+    return links.union(more).union(across)
 
 
 def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 4, max_bits: int = 4) -> DataFrame:

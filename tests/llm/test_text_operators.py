@@ -111,8 +111,16 @@ def test_near_duplicates_match_all_pairs(spark, data_root):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+@pytest.fixture
+def small_batches(spark):
+    """Tasks get rows in small batches, so that a shard of a test's size spans many."""
+    spark.conf.set(name := "spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    yield
+    spark.conf.unset(name)
+
+
 @pytest.mark.parametrize("tree_size", [16384, 20])
-def test_links_of_large_shards_join_the_same_groups(spark, tree_size):
+def test_links_of_large_shards_join_the_same_groups(spark, small_batches, tree_size):
     dice = random.Random(7)
     centres = [dice.getrandbits(64) for _ in range(4)]
     values = {c for c in centres} | {centres[i % 4] ^ 1 << dice.randrange(64) ^ 1 << dice.randrange(64) ^ 1 << dice.randrange(64) for i in range(300)}
@@ -122,6 +130,30 @@ def test_links_of_large_shards_join_the_same_groups(spark, tree_size):
     assert {i: root.get(i, i) for i in prints} == _components(prints, 4)
 
 
+def test_large_shards_fall_apart_into_finer_ones(spark, small_batches, monkeypatch):
+    """Fingerprints that share two blocks and little else meet in finer shards; none is cut into parts that all meet."""
+    dice, left = random.Random(3), []
+    shared = simhash.shard_masks(4)[4]
+    values = {dice.getrandbits(64) & ~shared for _ in range(2500)}
+    values |= {v ^ (1 << dice.randrange(64) | 1 << dice.randrange(64)) & ~shared for v in sorted(values)[:500]}
+    searched = simhash._searched
+    monkeypatch.setattr(simhash, "_searched", lambda *given: left.append(searched(*given)) or left[-1])
+    prints = dict(enumerate(sorted(values)))
+    frame = spark.createDataFrame([(v - (v >> 63 << 64), i) for i, v in prints.items()], "fp long, doc long")
+    root = {r.node: r.root for r in simhash.connected(simhash.near_links(frame, 4, 256)).collect()}
+    assert {i: root.get(i, i) for i in prints} == _components(prints, 4)
+    assert [parts.isEmpty() for _, parts in left] == [False, True]
+
+
+@pytest.mark.parametrize("max_bits", [0, 1, 4, 7])
+def test_near_fingerprints_share_a_finer_shard_of_every_shard_they_share(max_bits):
+    dice = random.Random(max_bits)
+    for _ in range(200):
+        differing = sum(1 << bit for bit in dice.sample(range(64), max_bits))
+        together = [m for m in simhash.shard_masks(max_bits) if not m & differing]
+        assert together and all(any(not f & differing for f in simhash.finer_masks(m, max_bits)) for m in together)
+
+
 def test_near_duplicates_without_ids_and_with_repeated_rows(spark):
     rows = [(4, "a b c d e"), (2, "a b c d e"), (2, "a b c d e"), (7, None), (8, ""), (None, "only here"), (None, "only here"), (None, "a b c d e")]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, fingerprint string")
