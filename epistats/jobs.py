@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistats.functions import month_start
+from epistats.operators import repeats
 from epistats.plans import checks, county, forecast, history, models, outbreaks, quality, reports, runs, summaries, trends
 from epistats.session import work_folder
 from epistats.sources import catalog, lake, tables
@@ -133,6 +134,11 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_unique(tables.country_snapshot(spark, folder), "Country_region")
 
 
+def repeated_county_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Counties and days that were reported more than once, with their number of rows."""
+    return repeats.repeated_keys(tables.county_daily(spark, folder), "UID", "Date")
+
+
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Snapshot rows whose population is NULL."""
     return checks.check_not_null(tables.country_snapshot(spark, folder), "Population")
