@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,10 +22,39 @@ def _distance_km(lat: Column, lon: Column, lat2: Column, lon2: Column) -> Column
     return 2 * EARTH_KM * F.asin(F.least(F.sqrt(half), F.lit(1.0)))
 
 
-def _cell(km: float) -> list[Column]:
-    """The cube of side ``km`` in which a place on the globe lies. Places at most that far apart lie in the same or in touching cubes."""
+def _with_cells(hot: DataFrame, km: float) -> tuple[DataFrame, float, float]:
+    """``hot`` with each place as a point ``at`` in space and the cube ``cell`` that it lies in; also the cubes' side and the chord of ``km``.
+
+    Cubes are so small that any two places in one are at most ``km`` apart. A county without a place has a cell of its own.
+    """
     lat, lon = F.radians("Lat"), F.radians("Long_")
-    return [F.floor(EARTH_KM / km * x).cast("int") for x in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+    chord = 2 * EARTH_KM * math.sin(min(km / (2 * EARTH_KM), math.pi / 2))
+    side = chord / math.sqrt(3) * (1 - 1e-6)
+    at = F.array(*(EARTH_KM * x for x in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))))
+    hot = hot.withColumn("at", F.when(~F.isnan(F.col("Lat") + F.col("Long_")), at))
+    cell = F.array(*(F.floor(F.col("at")[axis] / side) for axis in range(3)))
+    return hot.withColumn("cell", F.when(F.col("at").isNotNull(), cell).otherwise(F.array("UID"))), side, chord
+
+
+def _linked_cells(hot: DataFrame, side: float, chord: float, km: float) -> DataFrame:
+    """Links (a, b) between cells of a week that hold two counties at most ``km`` apart.
+
+    Each county asks only the cells that its circle touches, and each of them only until one county there is near enough.
+    """
+    steps = [step for step in itertools.product(range(-2, 3), repeat=3) if step > (0, 0, 0)]
+    asked = hot.where("at is not null").withColumn("step", F.explode(F.array(*(F.array(*map(F.lit, step)) for step in steps))))
+    asked = asked.withColumn("other", F.array(*(F.col("cell")[axis] + F.col("step")[axis] for axis in range(3))))
+    gap, middle = F.lit(0.0), F.lit(0.0)
+    for axis in range(3):
+        low, place = F.col("other")[axis] * side, F.col("at")[axis]
+        gap += F.pow(F.greatest(low - place, place - low - side, F.lit(0.0)), 2)
+        middle += F.pow(low + side / 2, 2)
+    # cubes that the globe's surface doesn't cross hold no county
+    asked = asked.where((gap <= chord**2 * (1 + 1e-6)) & (F.abs(F.sqrt(middle) - EARTH_KM) <= side))
+    asked = asked.select("Week_date", "cell", "other", "Lat", "Long_").alias("l")
+    near = _distance_km(*map(F.col, ("l.Lat", "l.Long_", "r.Lat", "r.Long_"))) <= km
+    found = asked.join(hot.alias("r"), (F.col("l.Week_date") == F.col("r.Week_date")) & (F.col("l.other") == F.col("r.cell")) & near, "left_semi")
+    return found.select(F.struct("Week_date", "cell").alias("a"), F.struct("Week_date", F.col("other").alias("cell")).alias("b"))
 
 
 def hot_counties(county: DataFrame, population: DataFrame, per_100k: int) -> DataFrame:
@@ -36,20 +68,16 @@ def hot_counties(county: DataFrame, population: DataFrame, per_100k: int) -> Dat
 def weekly_outbreak_groups(county: DataFrame, population: DataFrame, per_100k: int = 100, km: float = 50.0) -> DataFrame:
     """Hot counties of each week, joined to groups where they are at most ``km`` apart, directly or over others.
 
-    Each county looks only into the cubes around its own, so counties are never all
-    compared. A county without a hot neighbour is a group of its own. Columns:
+    Counties of one small cell always belong together, so that links are sought
+    between cells, and their number follows the area and not the square of the
+    counties in it. A county without a hot neighbour is a group of its own. Columns:
     Week_date, UID, new_cases, group_id (the group's smallest UID), counties and
     group_cases (the group's totals).
     """
-    hot = hot_counties(county, population, per_100k).withColumn("cell", F.array(*_cell(km))).checkpoint()
-    near = F.array(*(F.lit(d) for d in (-1, 0, 1)))
-    cells = hot.select("Week_date", F.col("UID").alias("UID2"), F.col("Lat").alias("Lat2"), F.col("Long_").alias("Long2"), "cell")
-    for axis in range(3):
-        cells = cells.withColumn(f"step{axis}", F.explode(near))
-    cells = cells.withColumn("cell", F.array(*(F.col("cell")[axis] + F.col(f"step{axis}") for axis in range(3))))
-    pairs = hot.join(cells, ["Week_date", "cell"]).where("UID < UID2").where(_distance_km(*map(F.col, ("Lat", "Long_", "Lat2", "Long2"))) <= km)
-    node = lambda uid: F.struct("Week_date", F.col(uid).alias("UID"))
-    groups = linked_groups(pairs.select(node("UID").alias("a"), node("UID2").alias("b"))).select("node.*", F.col("group.UID").alias("group_id"))
-    rows = hot.select("Week_date", "UID", "new_cases").join(groups, ["Week_date", "UID"], "left").withColumn("group_id", F.coalesce("group_id", "UID"))
-    totals = rows.groupBy("Week_date", "group_id").agg(F.count("*").alias("counties"), F.sum("new_cases").alias("group_cases"))
-    return rows.join(totals, ["Week_date", "group_id"]).select("Week_date", "UID", "new_cases", "group_id", "counties", "group_cases")
+    hot, side, chord = _with_cells(hot_counties(county, population, per_100k), km)
+    hot = hot.checkpoint()
+    groups = linked_groups(_linked_cells(hot, side, chord, km)).select("node.*", "group")
+    rows = hot.select("Week_date", "UID", "new_cases", "cell").join(groups, ["Week_date", "cell"], "left")
+    rows = rows.withColumn("group", F.coalesce("group", F.struct("Week_date", "cell")))
+    totals = rows.groupBy("group").agg(F.min("UID").alias("group_id"), F.count("*").alias("counties"), F.sum("new_cases").alias("group_cases"))
+    return rows.join(totals, "group").select("Week_date", "UID", "new_cases", "group_id", "counties", "group_cases")

@@ -49,6 +49,13 @@ def test_linked_groups_of_chains_stars_and_pairs(spark):
     assert linked_groups(rows.limit(0)).count() == 0
 
 
+def test_a_long_chain_in_any_order_is_one_group(spark):
+    """Its many rounds used to end in ever larger size estimates, which filled the driver's memory."""
+    node = lambda i: F.struct(F.lit("w"), F.expr(f"pmod({i} * 7919, 3001)").alias("n"))
+    groups = linked_groups(spark.range(3000).select(node("id").alias("a"), node("(id + 1)").alias("b")))
+    assert groups.select("group.n").distinct().collect() == [(0,)] and groups.count() == 3001
+
+
 def test_history_follows_returns_and_corrections(spark):
     day = [dt.date(2020, 1, 5) + dt.timedelta(days=7 * i) for i in range(4)]
     loads = [{1: 5, 2: 7, 3: None}, {1: 5, 2: 8, 3: None}, {1: 5, 3: 4}, {1: 6, 2: 8, 3: 4}]
