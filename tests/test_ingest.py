@@ -11,9 +11,11 @@ import tempfile
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from epistats.sources import catalog, lake
 from epistats.sources.csv import read_csv
+from epistats.sources.files import copy_files, list_files
 
 SNAPSHOT_CSV = """Country_region,Continent,WHO_Region,Population,TotalCases
 Alpha,Asia,R1,100000001,5000
@@ -365,3 +367,11 @@ def test_loads_with_other_columns_are_one_table(spark, scratch):
     lake.store_load(spark.createDataFrame([("seven",)], "n string"), table, "2020-05")
     with pytest.raises(ValueError, match="n is .* in 2020-01 and string in 2020-05"):
         lake.read_loads(spark, table)
+
+
+def test_few_files_are_copied_by_a_task_each(spark, tmp_path):
+    for name in "abc":
+        (tmp_path / name).write_text(name)
+    files = list_files(spark, str(tmp_path)).withColumn("target", F.concat(F.lit(f"{tmp_path}/copies/"), "name"))
+    copied = copy_files(files).select("bytes", F.spark_partition_id().alias("task")).collect()
+    assert [r["bytes"] for r in copied] == [1, 1, 1] and len({r["task"] for r in copied}) == 3
