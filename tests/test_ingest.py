@@ -6,6 +6,7 @@ All files here are small invented extracts written by the tests themselves.
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import os
 import tempfile
 import zipfile
@@ -375,3 +376,10 @@ def test_few_files_are_copied_by_a_task_each(spark, tmp_path):
     files = list_files(spark, str(tmp_path)).withColumn("target", F.concat(F.lit(f"{tmp_path}/copies/"), "name"))
     copied = copy_files(files).select("bytes", F.spark_partition_id().alias("task")).collect()
     assert [r["bytes"] for r in copied] == [1, 1, 1] and len({r["task"] for r in copied}) == 3
+
+
+def test_compressed_files_are_copied_byte_for_byte(spark, tmp_path):
+    packed = gzip.compress(b"a,b\n1,2\n" * 99, compresslevel=1, mtime=7)
+    (tmp_path / "rows.csv.gz").write_bytes(packed)
+    copy_files(list_files(spark, str(tmp_path)).withColumn("target", F.lit(f"{tmp_path}/copies/rows.csv.gz"))).collect()
+    assert (tmp_path / "copies/rows.csv.gz").read_bytes() == packed
