@@ -1,15 +1,13 @@
 """Weekly new cases and deaths per country, kept current from the daily feed stream.
 
-Each micro-batch lands its distinct rows in a lake table (see ``lake_sink``),
-then the weeks that it touches are summed anew from there and replace what was
-stored for them. The stored totals are one partition for each week, however long
-the stream runs, and a batch that runs again after a stop gives the same ones.
+Each micro-batch lands those rows in a lake table that it lacks (see ``lake_sink``),
+and stores their sums per week and country under the batch's number. Readers add
+these up, so no earlier report is summed again. A batch that runs again after a
+stop replaces its own sums.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,8 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from epistats.functions import week_start
 from epistats.streaming import lake_sink
 
-REPORTS, TOTALS, WEEK = "reports", "totals", "week"
-_WEEK = dt.timedelta(days=6)
+REPORTS, TOTALS = "reports", "totals"
 
 
 def weekly_sums(reports: DataFrame) -> DataFrame:
@@ -34,18 +31,17 @@ def start_weekly_totals(stream: DataFrame, store: str, checkpoint: str, availabl
     """Start the query that keeps the weekly totals under ``store`` current."""
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        lake_sink.store_batch(batch, batch_id, f"{store}/{REPORTS}", None, "Date")
-        weeks = [r[0] for r in batch.select(week_start("Date")).distinct().collect()]
-        months = {f"{day:%Y-%m}" for week in weeks if week for day in (week, week + _WEEK)}
+        months = lake_sink.store_batch(batch, batch_id, f"{store}/{REPORTS}", None, "Date")
         landed = lake_sink.landed(batch.sparkSession, f"{store}/{REPORTS}", months)
         if landed is None:
             return
-        totals = weekly_sums(landed.where(week_start("Date").isin(*weeks))).withColumn(WEEK, F.date_format("Week_date", "yyyyMMdd"))
-        totals.hint("rebalance", WEEK).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(WEEK).parquet(f"{store}/{TOTALS}")
+        sums = weekly_sums(landed.where(F.col(lake_sink.BATCH) == batch_id)).withColumn(lake_sink.BATCH, F.lit(batch_id))
+        sums.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(lake_sink.BATCH).parquet(f"{store}/{TOTALS}")
 
     return lake_sink.start(stream, refresh, checkpoint, available_now)
 
 
 def weekly_totals(spark: SparkSession, store: str) -> DataFrame:
     """The current weekly totals."""
-    return spark.read.parquet(f"{store}/{TOTALS}").drop(WEEK)
+    sums = spark.read.parquet(f"{store}/{TOTALS}").groupBy("Week_date", "Country")
+    return sums.agg(*(F.sum(c).alias(c) for c in ("new_cases", "new_deaths", "rows")))

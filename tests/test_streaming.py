@@ -142,6 +142,20 @@ def test_weekly_totals_stream_matches_batch(spark, scratch):
     assert all(r["new_deaths"] is None for r in bravo)
 
 
+def test_later_batches_leave_stored_sums_alone(spark, scratch):
+    # Invented reports of one week: the second batch repeats a row of the first and brings one of its own.
+    store = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+    one, other = ((D0, "Alpha", area, 1, 0, 0, 1, 5, None, 0, "Europe") for area in ("North", "South"))
+    stored = []
+    for rows in ([one], [one, other]):
+        _as_df(spark, DAILY_COUNTRY, [rows]).write.mode("append").parquet(f"{store}/inbox")
+        stream = spark.readStream.schema(DAILY_COUNTRY).parquet(f"{store}/inbox")
+        weekly_totals.start_weekly_totals(stream, store, f"{store}/cp").awaitTermination()
+        stored.append(set(spark.read.parquet(f"{store}/{weekly_totals.TOTALS}").inputFiles()))
+    assert stored[0] < stored[1]
+    assert [tuple(r)[1:] for r in weekly_totals.weekly_totals(spark, store).collect()] == [("Alpha", 10, None, 2)]
+
+
 def test_surge_alerts_stream_matches_batch_and_retracts(spark, scratch):
     work = tempfile.mkdtemp(prefix="stream-", dir=scratch)
     batches = _county_feed()
