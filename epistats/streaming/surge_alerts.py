@@ -11,13 +11,14 @@ looked up "as of" a date:
 
 where C_asof(x) is the total of the latest report on or before x (0 if none).
 
-Each county is a group of ``applyInPandasWithState``. Its state holds one
-(day, total) pair for each day reported, the days currently alerting and a
-version counter. A batch that brings new days recomputes every alert from its
-earliest new day on and emits each alert that holds, plus a retraction for
-each earlier alert that no longer does. Nothing expires: a county that was
-silent for months goes on from its last total, and a report may come however
-late. The state grows by twelve bytes for each county and day.
+Counties are dealt over ``BLOCKS`` groups of ``applyInPandasWithState``, since a
+call for each county would take far longer than its few numbers. A group's state
+holds the day, total and alert mark of every report of its counties and a
+version counter. A batch that brings new days recomputes every alert of their
+county from its earliest new day on and emits each alert that holds, plus a
+retraction for each earlier alert that no longer does. Nothing expires: a county
+that was silent for months goes on from its last total, and a report may come
+however late. The state grows by 21 bytes for each county and day.
 
 The sink is an append-only alert log; ``current_alerts`` keeps the newest
 version per county-day, which drops retracted alerts.
@@ -38,7 +39,10 @@ MIN_CASES = 50
 FACTOR = 2
 
 LOG_SCHEMA = "UID long, day int, new_7d long, prev_7d long, is_alert boolean, version long"
-STATE_SCHEMA = "days array<int>, totals array<long>, alerting array<int>, version long"
+STATE_SCHEMA = "counties binary, days binary, totals binary, alerting binary, version long"
+BLOCKS = 1024
+# Numbers kept free for each county's days when the days of many counties stand in one order.
+_SPAN = 1 << 34
 
 
 def _asof(days: np.ndarray, totals: np.ndarray, x: np.ndarray) -> np.ndarray:
@@ -59,44 +63,37 @@ def alert_values(days: np.ndarray, totals: np.ndarray, targets: np.ndarray) -> t
 
 
 def _surge_state_fn(min_cases: int, factor: int):
+    kinds = (np.int64, np.int32, np.int64, np.bool_)
+
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        uid = int(key[0])
-        if state.exists:
-            days_s, totals_s, alerting_s, version = state.get
-            known = dict(zip(days_s or [], totals_s or []))
-            alerting = set(alerting_s or [])
-        else:
-            known, alerting, version = {}, set(), 0
-        new_days = []
-        for pdf in batches:
-            for day, total in zip(pdf["day"].tolist(), pdf["Confirmed"].tolist()):
-                if day not in known:
-                    known[day] = total
-                    new_days.append(day)
-        if new_days:
-            version += 1
-            days = np.array(sorted(known), dtype=np.int64)
-            totals = np.array([known[d] for d in days], dtype=np.int64)
-            targets = days[days >= min(new_days)]
-            new_7d, prev_7d = alert_values(days, totals, targets)
-            is_alert = (new_7d >= min_cases) & (new_7d >= factor * prev_7d)
-            was = np.array([int(t) in alerting for t in targets], dtype=bool)
-            emit = is_alert | was
-            for t, a in zip(targets.tolist(), is_alert.tolist()):
-                (alerting.add if a else alerting.discard)(t)
-            if emit.any():
-                yield pd.DataFrame(
-                    {
-                        "UID": np.full(int(emit.sum()), uid, dtype=np.int64),
-                        "day": targets[emit].astype(np.int32),
-                        "new_7d": new_7d[emit],
-                        "prev_7d": prev_7d[emit],
-                        "is_alert": is_alert[emit],
-                        "version": np.full(int(emit.sum()), version, dtype=np.int64),
-                    }
-                )
-        ordered = sorted(known)
-        state.update((ordered, [int(known[d]) for d in ordered], sorted(alerting), version))
+        *stored, version = state.get if state.exists else (b"", b"", b"", b"", 0)
+        known = [np.frombuffer(bytes(column), kind) for column, kind in zip(stored, kinds)]
+        came = pd.concat([pdf[["UID", "day", "Confirmed"]] for pdf in batches])
+        came = [came[column].astype(kind).to_numpy() for column, kind in zip(came.columns, kinds)] + [np.zeros(len(came), np.bool_)]
+        columns = [np.concatenate(both) for both in zip(known, came)]
+        # Reports by county and day; of copies the first to come stays.
+        order = np.lexsort((columns[1], columns[0]))
+        uid, day = columns[0][order], columns[1][order]
+        first = np.append(True, (np.diff(uid) != 0) | (np.diff(day) != 0))
+        uid, day, total, alerting = (column[order][first] for column in columns)
+        new = order[first] >= len(known[0])
+        if not new.any():
+            return
+        begins = np.flatnonzero(np.append(True, np.diff(uid) != 0))
+        county = np.repeat(np.arange(len(begins)), np.diff(np.append(begins, len(uid))))
+        earliest = np.minimum.reduceat(np.where(new, day, np.iinfo(np.int32).max), begins)
+        due = (day >= earliest[county]) & np.logical_or.reduceat(new, begins)[county]
+        # All counties in one order, each with a total of 0 before its first day.
+        place = county * _SPAN + day
+        places, totals = np.insert(place, begins, np.arange(len(begins)) * _SPAN - _SPAN // 2), np.insert(total, begins, 0)
+        new_7d, prev_7d = alert_values(places, totals, place[due])
+        is_alert = (new_7d >= min_cases) & (new_7d >= factor * prev_7d)
+        emit, version = is_alert | alerting[due], version + 1
+        alerting[due] = is_alert
+        state.update((*(column.tobytes() for column in (uid, day, total, alerting)), version))
+        if emit.any():
+            changed = {"UID": uid[due], "day": day[due], "new_7d": new_7d, "prev_7d": prev_7d, "is_alert": is_alert}
+            yield pd.DataFrame({name: values[emit] for name, values in changed.items()}).assign(version=np.int64(version))
 
     return update
 
@@ -110,8 +107,9 @@ def start_surge_alerts(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the query that appends alert versions for the county ``stream`` to ``log_table``."""
-    reports = stream.select("UID", F.unix_date("Date").alias("day"), "Confirmed")
-    alerts = reports.groupBy("UID").applyInPandasWithState(
+    block = F.pmod(F.xxhash64("UID"), F.lit(BLOCKS)).alias("block")
+    reports = stream.select(block, "UID", F.unix_date("Date").alias("day"), "Confirmed")
+    alerts = reports.groupBy("block").applyInPandasWithState(
         _surge_state_fn(min_cases, factor),
         LOG_SCHEMA,
         STATE_SCHEMA,

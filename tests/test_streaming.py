@@ -174,6 +174,19 @@ def test_surge_alerts_stream_matches_batch_and_retracts(spark, scratch):
     assert got.where((F.col("UID") == 1) & (F.col("Date") == F.lit(day14))).count() == 0
 
 
+def test_counties_of_one_group_keep_apart(monkeypatch, spark, scratch):
+    # Invented totals of forty counties, all in one group, over three batches with late days and copies.
+    monkeypatch.setattr(surge_alerts, "BLOCKS", 1)
+    work = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+    template = _county_feed()[0][0]
+    rows = [(uid, *template[1:11], D0 + dt.timedelta(days=d), uid * 9 + d * d * (uid % 7), 0) for uid in range(1, 41) for d in range(0, 40, 1 + uid % 3)]
+    batches = [[r for i, r in enumerate(rows) if i * i % 7 in some] for some in ({0, 1}, {2, 1}, {4})]
+    log = f"{work}/alerts"
+    _two_legs(spark, COUNTY_DAILY, _write_batches(work, COUNTY_DAILY, batches), f"{work}/inbox", lambda s: surge_alerts.start_surge_alerts(s, log, f"{work}/cp"))
+    got, expected = surge_alerts.current_alerts(spark, log), county_plans.county_surge_alerts(spark.createDataFrame(rows, COUNTY_DAILY))
+    assert sorted(got.collect()) == sorted(expected.collect()) and got.count() > 40
+
+
 def test_alert_values_telescoping():
     import numpy as np
 
