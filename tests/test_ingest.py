@@ -383,3 +383,32 @@ def test_compressed_files_are_copied_byte_for_byte(spark, tmp_path):
     (tmp_path / "rows.csv.gz").write_bytes(packed)
     copy_files(list_files(spark, str(tmp_path)).withColumn("target", F.lit(f"{tmp_path}/copies/rows.csv.gz"))).collect()
     assert (tmp_path / "copies/rows.csv.gz").read_bytes() == packed
+
+
+def test_types_of_first_lines_hold_only_if_every_value_fits(spark, scratch, monkeypatch):
+    from epistats.sources import csv
+
+    texts = {
+        "same.csv": "n,x,day,t\n1,1.5,2020-01-02,a\n2,NaN,2020-01-03, 5\n3,-inf,2020-01-04,\n",
+        "wider.csv": "n,day,t\n1,2020-01-02,a\n2,2020-01-03,b\n2.5,soon,c\n",
+        "empty_at_first.csv": "n,t\n,a\n,b\n7,c\n",
+    }
+    kept, reads = lake.read_csv, {name: [] for name in texts}
+
+    def noted(session, location, **options):
+        reads[os.path.basename(location)].append("schema" in options)
+        return kept(session, location, **options)
+
+    monkeypatch.setattr(csv, "FIRST_LINES", 3)
+    monkeypatch.setattr(lake, "read_csv", noted)
+    out = tempfile.mkdtemp(prefix="lake-", dir=scratch)
+    manifest = lake.land_folder(spark, _folder(scratch, texts), out, "ds").collect()
+    assert {r["rows"] for r in manifest} == {3}
+    types = {r["table"]: dict(spark.read.parquet(f"{out}/ds/{r['table']}").dtypes) for r in manifest}
+    assert types == {
+        "same": {"n": "bigint", "x": "double", "day": "date", "t": "string"},
+        "wider": {"n": "double", "day": "string", "t": "string"},
+        "empty_at_first": {"n": "bigint", "t": "string"},
+    }
+    assert reads == {"same.csv": [True], "wider.csv": [True, False], "empty_at_first.csv": [False]}
+    assert sorted(r["n"] for r in spark.read.parquet(f"{out}/ds/wider").collect()) == [1.0, 2.0, 2.5]
