@@ -15,6 +15,7 @@ import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from epistats.functions import week_start
@@ -243,3 +244,27 @@ def test_a_batch_reads_only_the_months_that_it_touches(spark, scratch):
     lake_sink.store_batch(rows.where("Date >= '2020-05-30'").union(rows.where("UID = 119")), 1, table, ["UID"], "Date")
     assert lake_sink.read_lake(spark, table).count() == 120 - 31
     assert lake_sink.landed(spark, table, {"2031-01"}) is None
+
+
+@pytest.mark.parametrize("short_list", [0, 1000])
+def test_reports_that_share_a_digest_are_compared_in_full(monkeypatch, spark, scratch, short_list):
+    # Invented reports. Digests skip missing values, so the first two share one although they differ.
+    monkeypatch.setattr(lake_sink, "SHORT_LIST", short_list)
+    table = tempfile.mkdtemp(prefix="stream-", dir=scratch) + "/lake"
+    deaths, recovered, other, late = ((D0, "Alpha", None, 9, *rest, None, 1, 0, 0, "Europe") for rest in ((7, None), (None, 7), (1, 1), (2, 2)))
+    for batch_id, rows in enumerate([[deaths, other, other], [recovered, recovered, other, late], [deaths, recovered]]):
+        lake_sink.store_batch(_as_df(spark, DAILY_COUNTRY, [rows]), batch_id, table, None, "Date")
+    assert sorted(map(repr, map(tuple, lake_sink.read_lake(spark, table).collect()))) == sorted(map(repr, (deaths, recovered, other, late)))
+
+
+def test_only_possible_copies_are_shuffled_in_full(capsys, spark, scratch):
+    # Invented rows: one of the second batch is stored already.
+    table = tempfile.mkdtemp(prefix="stream-", dir=scratch) + "/lake"
+    rows = _as_df(spark, DAILY_COUNTRY, _daily_feed())
+    lake_sink.store_batch(rows.where("Country_region = 'Alpha'"), 0, table, None, "Date")
+    stored = spark.read.parquet(table)
+    lake_sink.unseen(rows, stored, rows.columns).explain()
+    plan = [line.lstrip(" :+-") for line in capsys.readouterr().out.splitlines()]
+    moved = [i for i, line in enumerate(plan) if line.startswith("Exchange hashpartitioning")]
+    # Below each shuffle of whole rows they are first matched with the short list.
+    assert moved and all(any("BroadcastHashJoin" in line and "LeftSemi" in line for line in plan[i : i + 5]) for i in moved)
