@@ -266,5 +266,6 @@ def test_only_possible_copies_are_shuffled_in_full(capsys, spark, scratch):
     lake_sink.unseen(rows, stored, rows.columns).explain()
     plan = [line.lstrip(" :+-") for line in capsys.readouterr().out.splitlines()]
     moved = [i for i, line in enumerate(plan) if line.startswith("Exchange hashpartitioning")]
-    # Below each shuffle of whole rows they are first matched with the short list.
-    assert moved and all(any("BroadcastHashJoin" in line and "LeftSemi" in line for line in plan[i : i + 5]) for i in moved)
+    # Between a scan and the shuffle of its rows they are matched with the short list.
+    scans = [next(k for k in range(i, len(plan)) if plan[k].startswith(("Scan", "FileScan"))) for i in moved]
+    assert moved and all(any("BroadcastHashJoin" in line and "LeftSemi" in line for line in plan[i:k]) for i, k in zip(moved, scans))
